@@ -270,3 +270,37 @@ def rule_reference_member_detail(caseload: DataFrame, crosswalk: DataFrame) -> D
         .groupBy("agency_code", "county_name")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("report_month").alias("months"))
     )
+
+
+def reconcile_view_totals(processing: DataFrame, caseload: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Fact and semantic-view row counts and measure sums side by side, one row per agency.
+
+    The views add attributes and ratios only, so each pair must be equal; the
+    caseload fact is keyed by county code and reaches its agency through the crosswalk.
+    """
+    fp = star.fact_processing(processing).groupBy("agency_code").agg(
+        F.count(F.lit(1)).alias("processing_fact_rows"), F.sum("disposed_count").alias("fact_disposed")
+    )
+    vp = star.processing_metrics(processing).groupBy("agency_code").agg(
+        F.count(F.lit(1)).alias("processing_view_rows"), F.sum("disposed_count").alias("view_disposed")
+    )
+    owner = crosswalk.select("county_fips", "agency_code")
+    fc = (
+        star.fact_caseload(caseload, crosswalk)
+        .join(owner, "county_fips")
+        .groupBy("agency_code")
+        .agg(F.count(F.lit(1)).alias("caseload_fact_rows"), F.sum("case_count").alias("fact_cases"))
+    )
+    vc = star.caseload_metrics(caseload, crosswalk).groupBy("agency_code").agg(
+        F.count(F.lit(1)).alias("caseload_view_rows"), F.sum("case_count").alias("view_cases")
+    )
+    both = fp.join(vp, "agency_code", "full").join(fc, "agency_code", "full").join(vc, "agency_code", "full")
+    counts = ["processing_fact_rows", "processing_view_rows", "caseload_fact_rows", "caseload_view_rows"]
+    return both.select(
+        "agency_code",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        "fact_disposed",
+        "view_disposed",
+        "fact_cases",
+        "view_cases",
+    )

@@ -256,3 +256,17 @@ def expected_population_gaps(caseload: DataFrame, processing: DataFrame, crosswa
     return both.withColumn("state", state).filter(F.col("state").isNotNull()).select(
         "agency_code", "month", "kind", "member", "state", "rows"
     )
+
+
+def approx_entity_counts(caseload: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """Approximate distinct reported county names per agency and month, beside the exact count.
+
+    HyperLogLog++ with a 1% relative standard deviation keeps every group far
+    inside a 5% error band while using a fixed-size sketch per group, so the
+    screening cost does not grow with the number of distinct names.
+    """
+    key = name_key("county_name")
+    return caseload.groupBy("agency_code", "report_month").agg(
+        F.approx_count_distinct(key, rsd=relative_sd).cast("bigint").alias("approx_counties"),
+        F.count_distinct(key).alias("exact_counties"),
+    )

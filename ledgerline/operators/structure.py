@@ -20,6 +20,7 @@ from ..functions import periods as P
 from ..functions import presets
 from ..functions.text import collapse_ws, strip_ws
 from ..functions.parsing import count_value
+from ..sources.storage import cut_lineage
 
 KEY = ["source_path", "sheet_idx", "row_idx"]
 _BIG = 1 << 62
@@ -273,7 +274,14 @@ def section_bounds(flags: DataFrame) -> DataFrame:
     ``SECTION_TITLES``; ``e`` is the other section's start when it comes later,
     else open. Only marker, header and TOTAL rows take part.
     """
-    markers = flags.filter(F.col("_is0") | F.col("_is1")).groupBy("source_path").agg(
+    # The few marker, header and TOTAL rows are materialised once (reliable checkpoint),
+    # so the three dependent aggregates below read them instead of rescanning every cell.
+    special = cut_lineage(
+        flags.filter(F.col("_is0") | F.col("_is1") | F.col("_is_header") | F.col("_is_total")).select(
+            "source_path", "row_idx", "_is0", "_is1", "_is_header", "_is_total"
+        )
+    )
+    markers = special.filter(F.col("_is0") | F.col("_is1")).groupBy("source_path").agg(
         *[_min_row_where(F.col(f"_is{i}")).alias(f"s{i}") for i in range(2)],
         *[F.count_if(F.col(f"_is{i}")).alias(f"n{i}") for i in range(2)],
     )
@@ -284,9 +292,7 @@ def section_bounds(flags: DataFrame) -> DataFrame:
             for i in range(2)
         ],
     )
-    special = flags.filter(F.col("_is_header") | F.col("_is_total")).select(
-        "source_path", "row_idx", "_is_header", "_is_total"
-    )
+    special = special.filter(F.col("_is_header") | F.col("_is_total"))
     with_marks = special.join(markers, "source_path")
 
     def inside(i: int, lower: Column) -> Column:

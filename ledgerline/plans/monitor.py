@@ -86,6 +86,11 @@ def expected_population_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.expected_population_gaps(t.caseload_reports, t.processing_reports, t.county_crosswalk)
 
 
+def approx_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct county names per agency-month, for cheap completeness screening."""
+    return M.approx_entity_counts(tables(spark, data_dir).caseload_reports)
+
+
 # ---------------------------------------------------------------- the health-check run
 
 

@@ -150,6 +150,12 @@ def reconcile_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.reconcile_by_grain(*_cl(spark, data_dir))
 
 
+def reconcile_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact and semantic-view counts and sums side by side per agency."""
+    t = tables(spark, data_dir)
+    return checks.reconcile_view_totals(t.processing_reports, t.caseload_reports, t.county_crosswalk)
+
+
 def check_benchmark_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-Applications rows carrying a benchmark."""
     return checks.check_benchmark_scope(tables(spark, data_dir).processing_reports)

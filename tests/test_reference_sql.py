@@ -1,5 +1,7 @@
 """Every query with reference SQL returns exactly what the SQL returns (as multisets), at two sizes."""
 
+import os
+
 import pytest
 
 from ledgerline.plans import gold, landing, monitor, pipelines, quality, reports, streams, workbooks
@@ -17,9 +19,12 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def data_dir(request, data_root):
-    return f"{data_root}/{request.param}"
+    path = f"{data_root}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables under TEST_DATA_DIR")
+    return path
 
 
 @pytest.mark.parametrize("name", sorted(SQL))

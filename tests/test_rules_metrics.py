@@ -165,3 +165,13 @@ def test_last_success_overdue(spark):
     as_of = int(datetime(2025, 1, 20, tzinfo=timezone.utc).timestamp())
     got = {r["agency_code"]: r["overdue"] for r in monitoring.last_success_overdue(df, as_of).collect()}
     assert got == {"A": False, "B": True}
+
+
+def test_approx_entity_counts_within_five_percent(spark):
+    rows = [("A", f"County {i} ", i, 1, "1.00", "2024-01") for i in range(3000)]
+    rows += [("A", f"COUNTY {i}", i, 1, "1.00", "2024-01") for i in range(100)]
+    rows += [("B", None, 1, 1, "1.00", "2024-01"), ("B", "x", 1, 1, "1.00", "2024-01")]
+    got = {r["agency_code"]: (r["approx_counties"], r["exact_counties"])
+           for r in monitoring.approx_entity_counts(caseload(spark, rows)).collect()}
+    assert got["A"][1] == 3000 and abs(got["A"][0] - 3000) <= 150
+    assert got["B"] == (1, 1)
