@@ -24,43 +24,67 @@ def _is_decimal(c: Column) -> Column:
     return F.coalesce(c.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-def parse_count(raw) -> Column:
-    """Whole number from count text: commas removed; a non-zero fraction is an error.
+def count_text(raw) -> Column:
+    """Count text prepared for parsing: stripped, commas removed."""
+    return F.regexp_replace(strip_ws(raw), ",", "")
 
-    Returns ``struct(value bigint, error boolean)``. Blank and non-numeric text
-    ('N/A', '-', '*', '<10') give NULL without an error.
-    """
-    text = F.regexp_replace(strip_ws(raw), ",", "")
+
+def count_from_text(text) -> Column:
+    """:func:`parse_count` on text already prepared by :func:`count_text`."""
+    text = col_of(text)
     number = text.try_cast(_WIDE_DECIMAL)
     numeric = _is_decimal(text)
     whole = numeric & (number == F.floor(number))
     value = F.when(whole, F.floor(number).try_cast("bigint"))
-    error = F.when(col_of(raw).isNull(), F.lit(False)).otherwise(numeric & ~F.coalesce(whole, F.lit(False)))
+    error = F.when(text.isNull(), F.lit(False)).otherwise(numeric & ~F.coalesce(whole, F.lit(False)))
     return F.struct(value.alias("value"), error.alias("error"))
 
 
+def parse_count(raw) -> Column:
+    """Whole number from count text: commas removed; a non-zero fraction is an error.
+
+    Returns ``struct(value bigint, error boolean)``. Blank and non-numeric text
+    ('N/A', '-', '*', '<10') give NULL without an error.
+    """
+    return count_from_text(count_text(raw))
+
+
 def count_value(raw) -> Column:
     """Integer count from text with commas removed; anything else is NULL."""
     return parse_count(raw)["value"]
 
 
+def money_from_text(stripped, cleaned) -> Column:
+    """:func:`parse_money` on the stripped text and that text without '$' and ','."""
+    stripped, cleaned = col_of(stripped), col_of(cleaned)
+    numeric = _is_decimal(cleaned)
+    value = F.when(numeric, F.bround(cleaned.try_cast(_WIDE_DECIMAL), 2).try_cast("decimal(18,2)"))
+    error = F.coalesce((stripped != "") & ~numeric, F.lit(False))
+    return F.struct(value.alias("value"), error.alias("error"))
+
+
 def parse_money(raw) -> Column:
     """Exact cents from payment text, ties to even; non-numeric, non-blank text is an error.
 
     Returns ``struct(value decimal(18,2), error boolean)``.
     """
     stripped = strip_ws(raw)
-    text = F.regexp_replace(stripped, r"[$,]", "")
-    numeric = _is_decimal(text)
-    value = F.when(numeric, F.bround(text.try_cast(_WIDE_DECIMAL), 2).try_cast("decimal(18,2)"))
-    error = F.coalesce((stripped != "") & ~numeric, F.lit(False))
-    return F.struct(value.alias("value"), error.alias("error"))
+    return money_from_text(stripped, F.regexp_replace(stripped, r"[$,]", ""))
+
+
+def float_text(raw) -> Column:
+    """Average-payment text prepared for parsing: '$' and ',' removed, stripped."""
+    return strip_ws(F.regexp_replace(col_of(raw), r"[$,]", ""))
+
+
+def float_from_text(text) -> Column:
+    text = col_of(text)
+    return F.when(F.coalesce(text.rlike(FLOAT_PATTERN), F.lit(False)), text.try_cast("double"))
 
 
 def parse_float(raw) -> Column:
     """Double from average-payment text; junk, NaN, infinity and blank give NULL."""
-    text = strip_ws(F.regexp_replace(col_of(raw), r"[$,]", ""))
-    return F.when(F.coalesce(text.rlike(FLOAT_PATTERN), F.lit(False)), text.try_cast("double"))
+    return float_from_text(float_text(raw))
 
 
 def parse_percent(raw) -> Column:

@@ -13,6 +13,7 @@ from ..functions import parsing
 from ..functions import periods as P
 from ..functions import presets
 from ..functions.text import standardize_county_name, strip_ws
+from ..sources.storage import cut_lineage
 from . import structure as S
 
 ELIGIBILITY_TEXT_COLUMNS = presets.ELIGIBILITY_COLUMNS
@@ -23,6 +24,47 @@ def workbook_files(cells: DataFrame) -> DataFrame:
     return cells.select("agency_code", "source_path").distinct().filter(S.is_workbook("source_path"))
 
 
+def eligibility_file_plan(cells: DataFrame) -> DataFrame:
+    """One row per workbook: chosen sheet, where its data ends, its month, and why it is rejected.
+
+    Built from a single aggregate over the cells (one row per sheet), then a
+    per-file aggregate over those few rows; the result is small and is
+    materialised once so the row extraction and the reject list both read it.
+    """
+    rows = cells.filter(S.is_workbook("source_path"))
+    sentinel = (F.col("row_idx") >= 2) & F.coalesce(S.cell(0).startswith(presets.SENTINEL_PREFIX), F.lit(False))
+    per_sheet = rows.groupBy("source_path", "sheet_idx").agg(
+        F.min("agency_code").alias("agency_code"),
+        F.min("sheet_name").alias("sheet_name"),
+        F.min(F.when(sentinel, F.col("row_idx"))).alias("total_row_idx"),
+    )
+    norm = F.regexp_replace(F.upper(strip_ws("sheet_name")), " ", "")
+    matched = norm == presets.CANONICAL_SHEET
+    per_file = per_sheet.groupBy("source_path").agg(
+        F.min("agency_code").alias("agency_code"),
+        F.count(F.lit(1)).alias("sheet_count"),
+        F.min(F.when(matched, F.col("sheet_idx"))).alias("_match"),
+        F.min("sheet_idx").alias("_any"),
+        F.min_by("total_row_idx", F.when(matched, F.col("sheet_idx"))).alias("_match_total"),
+        F.min_by("total_row_idx", "sheet_idx").alias("_any_total"),
+    )
+    chosen = F.coalesce(F.col("_match"), F.when(F.col("sheet_count") == 1, F.col("_any")))
+    total = F.when(F.col("_match").isNotNull(), F.col("_match_total")).when(F.col("sheet_count") == 1, F.col("_any_total"))
+    plan = per_file.select(
+        "source_path",
+        "agency_code",
+        chosen.cast("int").alias("sheet_idx"),
+        total.alias("total_row_idx"),
+        P.period_from_name(P.base_name("source_path")).alias("report_month"),
+    ).withColumn(
+        "reason",
+        F.when(F.col("sheet_idx").isNull(), F.lit("NO_SHEET"))
+        .when(F.col("total_row_idx").isNull(), F.lit("NO_STATE_TOTAL"))
+        .when(F.col("report_month").isNull(), F.lit("NO_PERIOD")),
+    )
+    return cut_lineage(plan)
+
+
 def eligibility_bronze(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bronze eligibility rows and the rejected files with their reason.
 
@@ -30,28 +72,9 @@ def eligibility_bronze(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     row 2 through the first 'State Total' row, month from the file name. Values
     are kept verbatim by position.
     """
-    files = workbook_files(cells)
-    chosen = sheet_select_for(cells, files)
-    picked = cells.join(
-        chosen.filter(F.col("chosen_sheet_idx").isNotNull()).select(
-            "source_path", F.col("chosen_sheet_idx").alias("sheet_idx")
-        ),
-        ["source_path", "sheet_idx"],
-    )
-    bounds = S.sentinel_rows(picked)
-    period = P.period_from_name(P.base_name("source_path"))
-    status = (
-        chosen.join(bounds, "source_path", "left")
-        .withColumn("report_month", period)
-        .withColumn(
-            "reason",
-            F.when(F.col("chosen_sheet_idx").isNull(), F.lit("NO_SHEET"))
-            .when(F.col("total_row_idx").isNull(), F.lit("NO_STATE_TOTAL"))
-            .when(F.col("report_month").isNull(), F.lit("NO_PERIOD")),
-        )
-    )
-    accepted = status.filter(F.col("reason").isNull()).select("source_path", "total_row_idx", "report_month")
-    rows = picked.join(accepted, "source_path").filter(
+    plan = eligibility_file_plan(cells)
+    accepted = plan.filter(F.col("reason").isNull()).select("source_path", "sheet_idx", "total_row_idx", "report_month")
+    rows = cells.join(accepted, ["source_path", "sheet_idx"]).filter(
         (F.col("row_idx") >= 2) & (F.col("row_idx") <= F.col("total_row_idx"))
     )
     bronze = rows.select(
@@ -61,14 +84,10 @@ def eligibility_bronze(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
         "report_month",
         *[S.cell(i).alias(c) for i, c in enumerate(ELIGIBILITY_TEXT_COLUMNS)],
     )
-    rejected = status.filter(F.col("reason").isNotNull()).select("agency_code", "source_path", "reason")
+    rejected = plan.filter(F.col("reason").isNotNull()).select("agency_code", "source_path", "reason")
     return bronze, rejected
 
 
-def sheet_select_for(cells: DataFrame, files: DataFrame) -> DataFrame:
-    return S.sheet_select(cells.join(files.select("source_path"), "source_path")).join(files, "source_path")
-
-
 def timeliness_bronze(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bronze timeliness rows (sheet 0, positional cells kept) and files rejected for an unreadable month."""
     files = workbook_files(cells).withColumn("report_month", P.period_from_name(P.base_name("source_path")))
@@ -104,26 +123,41 @@ def convert_eligibility(rows: DataFrame) -> DataFrame:
 
     Adds ``conversion_errors``: the columns whose text could not be converted
     without guessing (a fractional count, non-numeric money).
+
+    Runs as three projections: prepared texts, parsed structs, final columns.
+    Catalyst does not merge a projection into the next when that would repeat a
+    costly expression, so each regex runs once per cell.
     """
-    counts = {c: parsing.parse_count(c) for c in presets.COUNT_COLUMNS}
-    money = parsing.parse_money("total_snap_payments")
+    counts = presets.COUNT_COLUMNS
+    money, average = "total_snap_payments", "avg_payment_per_case"
+    others = [c for c in rows.columns if c not in (*counts, money, average)]
+    prepared = rows.select(
+        *others,
+        *[parsing.count_text(c).alias(f"_t_{c}") for c in counts],
+        strip_ws(money).alias("_s_money"),
+        parsing.float_text(average).alias("_t_avg"),
+    ).withColumn("_t_money", F.regexp_replace("_s_money", r"[$,]", ""))
+    parsed = prepared.select(
+        *others,
+        *[parsing.count_from_text(f"_t_{c}").alias(f"_p_{c}") for c in counts],
+        parsing.money_from_text("_s_money", "_t_money").alias("_p_money"),
+        parsing.float_from_text("_t_avg").alias(average),
+    )
     errors = F.array_compact(
         F.array(
-            *[F.when(s["error"], F.lit(c)) for c, s in counts.items()],
-            F.when(money["error"], F.lit("total_snap_payments")),
+            *[F.when(F.col(f"_p_{c}.error"), F.lit(c)) for c in counts],
+            F.when(F.col("_p_money.error"), F.lit(money)),
         )
     )
-    typed = []
+    out = []
     for c in rows.columns:
         if c in counts:
-            typed.append(counts[c]["value"].alias(c))
-        elif c == "total_snap_payments":
-            typed.append(money["value"].alias(c))
-        elif c == "avg_payment_per_case":
-            typed.append(parsing.parse_float(c).alias(c))
+            out.append(F.col(f"_p_{c}.value").alias(c))
+        elif c == money:
+            out.append(F.col("_p_money.value").alias(c))
         else:
-            typed.append(F.col(c))
-    return rows.select(*typed, errors.alias("conversion_errors"))
+            out.append(F.col(c))
+    return parsed.select(*out, errors.alias("conversion_errors"))
 
 
 def is_blank_text(c) -> Column:

@@ -265,8 +265,8 @@ def approx_entity_counts(caseload: DataFrame, relative_sd: float = 0.01) -> Data
     inside a 5% error band while using a fixed-size sketch per group, so the
     screening cost does not grow with the number of distinct names.
     """
-    key = name_key("county_name")
-    return caseload.groupBy("agency_code", "report_month").agg(
-        F.approx_count_distinct(key, rsd=relative_sd).cast("bigint").alias("approx_counties"),
-        F.count_distinct(key).alias("exact_counties"),
+    keyed = caseload.select("agency_code", "report_month", name_key("county_name").alias("_key"))
+    return keyed.groupBy("agency_code", "report_month").agg(
+        F.approx_count_distinct("_key", rsd=relative_sd).cast("bigint").alias("approx_counties"),
+        F.count_distinct("_key").alias("exact_counties"),
     )

@@ -187,20 +187,24 @@ def normalize_column_names(cells: DataFrame, mapping=presets.ELIGIBILITY_HEADERS
 def layout_detect(cells: DataFrame) -> DataFrame:
     """Per file, whether its text looks like the sectioned timeliness layout.
 
-    The test is whether any stripped, upper-cased cell contains a section word and
-    at least three header words occur. Words hold no spaces, so this equals
-    searching the whole sheet text joined with spaces, without ever building it.
+    The test is whether the sheet text (stripped cells joined with spaces,
+    upper-cased) contains a section word and at least three header words. The
+    words hold no spaces, so stripping cannot change a match and no word can span
+    two cells: each row is tested on its own joined text, and the file's answer is
+    the OR over its rows, without ever building the file's text.
     """
-    def seen(word: str) -> Column:
-        return F.max(F.exists("cells", lambda x: F.upper(strip_ws(x)).contains(word)).cast("int"))
-
-    agg = cells.groupBy("source_path").agg(
-        *[seen(w).alias(f"_m{i}") for i, w in enumerate(presets.LAYOUT_MARKERS)],
-        *[seen(w).alias(f"_h{i}") for i, w in enumerate(presets.LAYOUT_HEADER_WORDS)],
-    )
-    marker = sum(F.coalesce(F.col(f"_m{i}"), F.lit(0)) for i in range(len(presets.LAYOUT_MARKERS))) > 0
-    words = sum(F.coalesce(F.col(f"_h{i}"), F.lit(0)) for i in range(len(presets.LAYOUT_HEADER_WORDS))) >= 3
-    return agg.select("source_path", (marker & words).alias("sectioned"))
+    text = F.upper(F.array_join("cells", " "))
+    rows = cells.select(
+        "source_path",
+        *[text.contains(w).cast("int").alias(f"_m{i}") for i, w in enumerate(presets.LAYOUT_MARKERS)],
+        *[text.contains(w).cast("int").alias(f"_h{i}") for i, w in enumerate(presets.LAYOUT_HEADER_WORDS)],
+    )
+    marks = [f"_m{i}" for i in range(len(presets.LAYOUT_MARKERS))]
+    words = [f"_h{i}" for i in range(len(presets.LAYOUT_HEADER_WORDS))]
+    agg = rows.groupBy("source_path").agg(*[F.max(c).alias(c) for c in marks + words])
+    marker = sum(F.coalesce(F.col(c), F.lit(0)) for c in marks) > 0
+    enough = sum(F.coalesce(F.col(c), F.lit(0)) for c in words) >= 3
+    return agg.select("source_path", (marker & enough).alias("sectioned"))
 
 
 def bronze_profile(cells: DataFrame, dataset: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.tables import Tables, read_table
+from ..sources.tables import Tables, read_table, spread
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -16,6 +16,7 @@ def cell_grid(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
     The decoded tables hold each (file, sheet, row) once, so no de-duplication
     shuffle is needed; a source without that guarantee goes through
-    :func:`ledgerline.operators.structure.dedupe_rows` first.
+    :func:`ledgerline.operators.structure.dedupe_rows` first. String parsing of
+    the cells is CPU-bound, so a scan with few partitions is spread over all cores.
     """
-    return read_table(spark, data_dir, f"{dataset}_cells")
+    return spread(read_table(spark, data_dir, f"{dataset}_cells"))

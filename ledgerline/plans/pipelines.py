@@ -232,14 +232,15 @@ def incremental_month_refresh(spark: SparkSession, data_dir: str, since_epoch_se
     try:
         spark.read.parquet(path).limit(1).collect()
     except Exception:
-        rows.write.mode("overwrite").partitionBy(*BATCH_KEYS).parquet(path)
+        # One file per agency-month: cluster the rows by the partition columns first.
+        rows.repartition(*BATCH_KEYS).write.mode("overwrite").partitionBy(*BATCH_KEYS).parquet(path)
     files = L.workbook_months(t.landing_files).filter(F.col("dataset") == "eligibility")
     if since_epoch_seconds is None:
         latest = files.agg(F.unix_seconds(F.max("modification_time")).alias("t")).first()["t"]
         since_epoch_seconds = (latest // 86400 - 30) * 86400 if latest is not None else 0
     touched = files.filter(F.col("modification_time") >= F.timestamp_seconds(F.lit(since_epoch_seconds)))
     touched = touched.select("agency_code", "report_month").distinct()
-    fresh = rows.join(touched, BATCH_KEYS, "left_semi")
+    fresh = rows.join(touched, BATCH_KEYS, "left_semi").repartition(*BATCH_KEYS)
     (
         fresh.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -259,3 +260,26 @@ def dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'export')}/caseload_by_region"
     extract.write.mode("overwrite").option("header", "true").csv(path)
     return extract
+
+
+def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the Silver tables and load the histories and crosswalk into them, cast by name.
+
+    Returns each loaded table with its row count, read back from the catalog.
+    """
+    from ..sources import catalog
+    from ..sources.tables import SILVER_ELIGIBILITY_TYPES, SILVER_TIMELINESS_TYPES, typed_load as cast_by_name
+
+    t = tables(spark, data_dir)
+    catalog.declare_layer_tables(spark)
+    loads = {
+        "silver.snap_eligibility": cast_by_name(t.caseload_reports, SILVER_ELIGIBILITY_TYPES, keep=["agency_code"]),
+        "silver.snap_timeliness": cast_by_name(t.processing_reports, SILVER_TIMELINESS_TYPES, keep=["agency_code"]),
+        "silver.county_region_reference": t.county_crosswalk.select("agency_code", "county_name", "county_fips", "region_code"),
+    }
+    out = None
+    for name, df in loads.items():
+        catalog.load_table(df, name)
+        c = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        out = c if out is None else out.unionByName(c)
+    return out

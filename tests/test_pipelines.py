@@ -73,3 +73,22 @@ def test_late_arrivals_counted_however_late(spark):
     stream.run_late_arrivals(spark, src, sink, ckpt)
     got = sorted((str(r["arrival_date"]), r["files"], r["late_files"]) for r in spark.read.parquet(sink).collect())
     assert got == [("2024-02-15", 2, 1), ("2024-02-16", 1, 1)]
+
+
+def test_typed_load_and_csv_crosswalk(spark, tmp_path):
+    from decimal import Decimal
+
+    from ledgerline.sources.tables import read_crosswalk_csv, stack_frames, typed_load
+
+    (tmp_path / "xw.csv").write_text("county_name,county_fips,region_code\nAnderson,48001,04\nAndrews,48003,09\n")
+    xw = read_crosswalk_csv(spark, str(tmp_path / "xw.csv"))
+    assert [tuple(r) for r in xw.orderBy("county_fips").collect()] == [("Anderson", "48001", "04"), ("Andrews", "48003", "09")]
+    a = spark.createDataFrame([("x", "12", "3.456")], "county_name string, case_count string, avg_payment_per_case string")
+    b = spark.createDataFrame([("y", "n/a")], "county_name string, case_count string")
+    stacked = stack_frames([a, b])
+    typed = typed_load(stacked, {"county_name": "string", "case_count": "bigint", "avg_payment_per_case": "decimal(18,2)",
+                                 "report_month": "string"})
+    assert [tuple(r) for r in typed.orderBy("county_name").collect()] == [
+        ("x", 12, Decimal("3.46"), None), ("y", None, None, None),
+    ]
+    assert stack_frames([], "a int").count() == 0
