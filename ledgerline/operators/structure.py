@@ -233,14 +233,12 @@ def bronze_profile(cells: DataFrame, dataset: str) -> DataFrame:
 
 
 def period_cross_check(cells: DataFrame) -> DataFrame:
-    """Month in the file name against the month written in the title row."""
-    files = cells.select("source_path").distinct()
-    titles = first_sheet(cells).filter(F.col("row_idx") == 0).select(
-        "source_path", P.period_from_name(cell(0)).alias("title_month")
-    )
-    both = files.join(titles, "source_path", "left").withColumn(
-        "file_month", P.period_from_name(P.base_name("source_path"))
-    )
+    """Month in the file name against the month written in the title row (one pass per table)."""
+    title = F.when((F.col("sheet_idx") == 0) & (F.col("row_idx") == 0), cell(0))
+    per_file = cells.groupBy("source_path").agg(F.max(title).alias("_title"))
+    file_month = P.period_from_name(P.base_name("source_path"))
+    title_month = P.period_from_name("_title")
+    both = per_file.select("source_path", file_month.alias("file_month"), title_month.alias("title_month"))
     agrees = F.when(
         F.col("file_month").isNotNull() & F.col("title_month").isNotNull(), F.col("file_month") == F.col("title_month")
     )
@@ -350,62 +348,79 @@ def sections(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flags, section_bounds(flags)
 
 
-def section_detail_extract(cells: DataFrame) -> DataFrame:
-    """Region detail rows of both sections of every well-formed timeliness sheet, by cell position."""
+def section_rows(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-file section bounds, and the sheet rows of well-formed files tagged with their section.
+
+    ``_sec`` is the section whose detail range holds the row; ``_tsec`` the
+    section whose TOTAL row it is. Both NULL for every other row.
+    """
     flags, bounds = sections(cells)
     good = bounds.filter(_valid_file())
-    rows = flags.join(good, "source_path").withColumn("_sec", _section_of_row())
-    detail = rows.filter(F.col("_sec").isNotNull() & ~_skip_detail())
+    rows = flags.join(good, "source_path")
+    tsec = F.when(F.col("row_idx") == F.col("t0"), F.lit(0)).when(F.col("row_idx") == F.col("t1"), F.lit(1))
+    return bounds, rows.withColumn("_sec", _section_of_row()).withColumn("_tsec", tsec)
+
 
-    def val(i: int) -> Column:
-        return F.when(F.col(f"_v{i}") != "", F.col(f"_v{i}"))
+def _val(i: int) -> Column:
+    return F.when(F.col(f"_v{i}") != "", F.col(f"_v{i}"))
 
+
+def _detail(rows: DataFrame) -> DataFrame:
+    detail = rows.filter(F.col("_sec").isNotNull() & ~_skip_detail())
     return detail.select(
         "source_path",
         "row_idx",
         _type_of(F.col("_sec")).alias("processing_type"),
         F.col("_v0").alias("region"),
-        val(1).alias("disposed"),
-        val(2).alias("timely"),
-        val(3).alias("percent"),
+        _val(1).alias("disposed"),
+        _val(2).alias("timely"),
+        _val(3).alias("percent"),
     )
 
 
+def section_detail_extract(cells: DataFrame) -> DataFrame:
+    """Region detail rows of both sections of every well-formed timeliness sheet, by cell position."""
+    return _detail(section_rows(cells)[1])
+
+
 def control_totals(cells: DataFrame) -> DataFrame:
     """Each section's TOTAL row as text, kept apart from the detail."""
-    flags, bounds = sections(cells)
-    good = bounds.filter(_valid_file())
-    joined = flags.join(good, "source_path")
-    parts = []
-    for i in range(2):
-        parts.append(
-            joined.filter(F.col("row_idx") == F.col(f"t{i}")).select(
-                "source_path",
-                F.lit(_TYPES[i][1]).alias("processing_type"),
-                "row_idx",
-                *[F.when(F.col(f"_v{k}") != "", F.col(f"_v{k}")).alias(n) for k, n in ((1, "disposed"), (2, "timely"), (3, "percent"))],
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    rows = section_rows(cells)[1]
+    return rows.filter(F.col("_tsec").isNotNull()).select(
+        "source_path",
+        _type_of(F.col("_tsec")).alias("processing_type"),
+        "row_idx",
+        _val(1).alias("disposed"),
+        _val(2).alias("timely"),
+        _val(3).alias("percent"),
+    )
 
 
 def control_total_reconcile(cells: DataFrame) -> DataFrame:
-    """Detail sums of each section against its TOTAL row; differences are reported, never blocking."""
-    detail = section_detail_extract(cells)
-    sums = detail.groupBy("source_path", "processing_type").agg(
-        F.sum(count_value("disposed")).alias("detail_disposed"),
-        F.sum(count_value("timely")).alias("detail_timely"),
-    )
-    totals = control_totals(cells).select(
+    """Detail sums of each section against its TOTAL row; differences are reported, never blocking.
+
+    Detail and TOTAL rows are aggregated together in one pass, grouped by file
+    and section.
+    """
+    rows = section_rows(cells)[1]
+    is_detail = F.col("_sec").isNotNull() & ~_skip_detail()
+    keyed = rows.filter(is_detail | F.col("_tsec").isNotNull()).select(
         "source_path",
-        "processing_type",
-        count_value("disposed").alias("total_disposed"),
-        count_value("timely").alias("total_timely"),
-    )
-    joined = totals.join(sums, ["source_path", "processing_type"], "left")
-    return joined.select(
+        F.when(is_detail, F.col("_sec")).otherwise(F.col("_tsec")).alias("_s"),
+        is_detail.alias("_d"),
+        count_value(_val(1)).alias("_disposed"),
+        count_value(_val(2)).alias("_timely"),
+    )
+    agg = keyed.groupBy("source_path", "_s").agg(
+        F.sum(F.when(F.col("_d"), F.col("_disposed"))).alias("detail_disposed"),
+        F.sum(F.when(F.col("_d"), F.col("_timely"))).alias("detail_timely"),
+        F.max(F.when(~F.col("_d"), F.col("_disposed"))).alias("total_disposed"),
+        F.max(F.when(~F.col("_d"), F.col("_timely"))).alias("total_timely"),
+        F.count_if(~F.col("_d")).alias("_has_total"),
+    )
+    return agg.filter(F.col("_has_total") > 0).select(
         "source_path",
-        "processing_type",
+        _type_of(F.col("_s")).alias("processing_type"),
         F.col("detail_disposed").cast("bigint").alias("detail_disposed"),
         "total_disposed",
         (F.col("total_disposed") - F.col("detail_disposed")).cast("bigint").alias("diff_disposed"),
@@ -417,7 +432,7 @@ def control_total_reconcile(cells: DataFrame) -> DataFrame:
 
 def timeliness_structure_errors(cells: DataFrame) -> DataFrame:
     """Why a timeliness workbook cannot be parsed: repeated or missing sections, missing headers, no detail."""
-    flags, bounds = sections(cells)
+    bounds, rows = section_rows(cells)
     files = cells.select("source_path").distinct()
     b = files.join(bounds, "source_path", "left")
     reasons = []
@@ -427,7 +442,7 @@ def timeliness_structure_errors(cells: DataFrame) -> DataFrame:
         reasons.append(F.when(n == 0, F.lit(f"SECTION_MISSING:{label}")))
         reasons.append(F.when((n == 1) & F.col(f"h{i}").isNull(), F.lit(f"HEADER_MISSING:{label}")))
     per_file = b.select("source_path", F.explode(F.array_compact(F.array(*reasons))).alias("reason"))
-    detail_files = section_detail_extract(cells).select("source_path").distinct().withColumn("_has", F.lit(True))
+    detail_files = _detail(rows).select("source_path").distinct()
     no_detail = (
         bounds.filter(_valid_file())
         .select("source_path")

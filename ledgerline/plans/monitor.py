@@ -192,7 +192,7 @@ def append_history(spark: SparkSession, seed: DataFrame, new_rows: DataFrame) ->
     try:
         spark.read.parquet(path).limit(1).collect()
     except Exception:
-        seed.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(path)
+        seed.select(*HISTORY_COLUMNS).write.parquet(path)
     new_rows.select(*HISTORY_COLUMNS).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

@@ -19,7 +19,7 @@ from ..operators import conform, quality, star
 from ..operators import structure as S
 from ..operators.metrics import regional_extract
 from ..sources import landing as L
-from ..sources.storage import output_path, publish, run_folder
+from ..sources.storage import new_version, output_path, publish, run_folder
 from .common import cell_grid, tables
 
 BATCH_KEYS = ["agency_code", "report_month"]
@@ -31,14 +31,14 @@ BATCH_KEYS = ["agency_code", "report_month"]
 def ingest_eligibility_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligibility workbooks → Bronze rows; rejected files are recorded with their reason."""
     bronze, rejected = conform.eligibility_bronze(cell_grid(spark, data_dir, "eligibility"))
-    rejected.write.mode("overwrite").parquet(output_path(spark, "bronze", "eligibility_rejected"))
+    publish(rejected, output_path(spark, "bronze", "eligibility_rejected"))
     return publish(bronze, output_path(spark, "bronze", "eligibility"))
 
 
 def ingest_timeliness_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timeliness workbooks → Bronze rows with positional cells; unreadable months are recorded."""
     bronze, rejected = conform.timeliness_bronze(cell_grid(spark, data_dir, "timeliness"))
-    rejected.write.mode("overwrite").parquet(output_path(spark, "bronze", "timeliness_rejected"))
+    publish(rejected, output_path(spark, "bronze", "timeliness_rejected"))
     return publish(bronze, output_path(spark, "bronze", "timeliness"))
 
 
@@ -47,7 +47,7 @@ def ingest_timeliness_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_report(df: DataFrame, path: str) -> None:
     """JSON evidence; NULL fields are written, not dropped."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.option("ignoreNullFields", "false").json(path)
 
 
 def gate_and_publish(
@@ -135,9 +135,7 @@ def publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     for dataset, rows in (("eligibility", caseload), ("timeliness", processing)):
         failed = report.filter((F.col("dataset") == dataset) & (F.col("status") == "FAIL")).select("agency_code")
         passing = rows.join(failed, "agency_code", "left_anti")
-        passing.write.mode("overwrite").partitionBy("agency_code").parquet(
-            output_path(spark, "silver", f"{dataset}_published")
-        )
+        publish(passing, output_path(spark, "silver", f"{dataset}_published"), partition_by=["agency_code"])
     caseload.unpersist()
     processing.unpersist()
     return report.select(
@@ -154,7 +152,7 @@ def validate_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'validation')}/reports"
     (
         summary.withColumn("_agency", F.col("agency_code")).withColumn("_dataset", F.col("dataset"))
-        .write.mode("overwrite").option("ignoreNullFields", "false")
+        .write.option("ignoreNullFields", "false")
         .partitionBy("_agency", "_dataset").json(path)
     )
     return spark.read.json(path).select(*summary.columns).select(
@@ -170,9 +168,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "report_month", "source_file",
     ]
     split = quality.quarantine_split(t.caseload_reports, t.county_crosswalk).persist(StorageLevel.MEMORY_AND_DISK)
-    split.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(
-        output_path(spark, "silver", "caseload_clean")
-    )
+    publish(split.filter(F.size("reasons") == 0).drop("reasons"), output_path(spark, "silver", "caseload_clean"))
     quarantined = publish(split.filter(F.size("reasons") > 0), output_path(spark, "silver", "caseload_quarantine"))
     split.unpersist()
     return quarantined.select(*cols, "reasons")
@@ -219,35 +215,67 @@ def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_month_refresh(spark: SparkSession, data_dir: str, since_epoch_seconds: int | None = None) -> DataFrame:
     """Rebuild only the agency-months touched by newly landed eligibility files in the published caseload fact.
 
-    The fact is published partitioned by agency and month. Files that arrived
-    after ``since`` (default: 30 days before the latest arrival) name the
-    agency-months to rebuild; those partitions are overwritten dynamically and
-    every other partition is left as it was.
+    The fact is kept as partition folders (agency × month) plus an append-only
+    manifest naming, for each partition, the version folder that holds it. A
+    refresh writes the rebuilt partitions into a new version folder and appends
+    their manifest rows; every other partition keeps pointing at the files it had.
+
+    Newly landed files are those that arrived at or after ``since``; without it,
+    the revised workbooks (a later arrival for an agency and month that already
+    had one) are the new files, since the first build used the first versions.
+    Returns the refreshed partitions as now published.
     """
     t = tables(spark, data_dir)
-    path = output_path(spark, "gold", "fact_caseload_by_month")
+    root = output_path(spark, "gold", "fact_caseload_by_month")
     rows = star.matched_caseload(t.caseload_reports, t.county_crosswalk).select(
         "agency_code", "report_month", "county_fips", "month_key", *star.COUNT_AND_MONEY
     )
+    if current_manifest(spark, root) is None:
+        write_partitions(rows, root)
+    if since_epoch_seconds is None:
+        files = L.file_versions(t.landing_files).filter((F.col("dataset") == "eligibility") & (F.col("version") > 1))
+    else:
+        files = L.workbook_months(t.landing_files).filter(
+            (F.col("dataset") == "eligibility")
+            & (F.col("modification_time") >= F.timestamp_seconds(F.lit(since_epoch_seconds)))
+        )
+    touched = files.select("agency_code", "report_month").distinct()
+    write_partitions(rows.join(touched, BATCH_KEYS, "left_semi"), root)
+    return read_partitioned(spark, root).join(touched, BATCH_KEYS, "left_semi")
+
+
+def write_partitions(rows: DataFrame, root: str) -> None:
+    """Write rows as agency × month partitions of a new version and record them in the manifest."""
+    version = new_version()
+    folder = f"{root}/v_{version}"
+    # One file per agency-month: cluster the rows by the partition columns first.
+    rows.repartition(*BATCH_KEYS).write.partitionBy(*BATCH_KEYS).parquet(folder)
+    written = rows.select(*BATCH_KEYS).distinct().withColumn("version", F.lit(version))
+    written.write.mode("append").parquet(f"{root}/_manifest")
+
+
+def current_manifest(spark: SparkSession, root: str) -> DataFrame | None:
+    """Latest version per agency-month partition, or None before the first write."""
     try:
-        spark.read.parquet(path).limit(1).collect()
+        manifest = spark.read.parquet(f"{root}/_manifest")
+        manifest.limit(1).collect()
     except Exception:
-        # One file per agency-month: cluster the rows by the partition columns first.
-        rows.repartition(*BATCH_KEYS).write.mode("overwrite").partitionBy(*BATCH_KEYS).parquet(path)
-    files = L.workbook_months(t.landing_files).filter(F.col("dataset") == "eligibility")
-    if since_epoch_seconds is None:
-        latest = files.agg(F.unix_seconds(F.max("modification_time")).alias("t")).first()["t"]
-        since_epoch_seconds = (latest // 86400 - 30) * 86400 if latest is not None else 0
-    touched = files.filter(F.col("modification_time") >= F.timestamp_seconds(F.lit(since_epoch_seconds)))
-    touched = touched.select("agency_code", "report_month").distinct()
-    fresh = rows.join(touched, BATCH_KEYS, "left_semi").repartition(*BATCH_KEYS)
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*BATCH_KEYS)
-        .parquet(path)
-    )
-    return spark.read.parquet(path).join(touched, BATCH_KEYS, "left_semi")
+        return None
+    return manifest.groupBy(*BATCH_KEYS).agg(F.max("version").alias("version"))
+
+
+def read_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """The published partitions: each agency-month read from the version the manifest names."""
+    current = current_manifest(spark, root)
+    versions = [r[0] for r in current.select("version").distinct().collect()]
+    parts = [
+        spark.read.option("basePath", f"{root}/v_{v}").parquet(f"{root}/v_{v}").withColumn("version", F.lit(v))
+        for v in sorted(versions)
+    ]
+    data = parts[0]
+    for p in parts[1:]:
+        data = data.unionByName(p)
+    return data.join(F.broadcast(current), [*BATCH_KEYS, "version"], "left_semi").drop("version")
 
 
 # ---------------------------------------------------------------- extracts
@@ -258,7 +286,7 @@ def dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     extract = regional_extract(t.caseload_reports, t.county_crosswalk, "2023-01", "2023-06", None, "region")
     path = f"{run_folder(spark, 'export')}/caseload_by_region"
-    extract.write.mode("overwrite").option("header", "true").csv(path)
+    extract.write.option("header", "true").csv(path)
     return extract
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.storage import run_folder
+from ..sources.storage import read_published, run_folder
 from ..streaming import landing as stream
 
 # The listing table's files inside the data folder.
@@ -24,4 +24,4 @@ def late_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "late_arrivals")
     for _ in range(2):
         stream.run_late_arrivals(spark, data_dir, f"{run}/counts", f"{run}/checkpoint", LISTING_FILES)
-    return spark.read.parquet(f"{run}/counts")
+    return read_published(spark, f"{run}/counts")

@@ -1,14 +1,15 @@
 """Layer schemas and tables in the session catalog, declared idempotently.
 
 Tables are external Parquet tables under the shared storage folder, so their
-data outlives the session; re-running the declaration changes nothing.
+data outlives the session; re-running the declaration changes nothing. Loading
+publishes a new version folder and points the table at it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .storage import output_path
+from .storage import current_version, output_path, publish
 from .tables import SILVER_ELIGIBILITY_TYPES, SILVER_TIMELINESS_TYPES
 
 LAYER_TABLES = {
@@ -26,13 +27,23 @@ def declare_layer_tables(spark: SparkSession, tables=LAYER_TABLES) -> list[str]:
     for (schema, table), columns in tables.items():
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{output_path(spark, 'catalog', schema)}'")
         cols = ", ".join(f"`{c}` {t}" for c, t in columns.items())
-        location = output_path(spark, "catalog", schema, table)
+        location = output_path(spark, "catalog", schema, table, "v_empty")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {schema}.{table} ({cols}) USING parquet LOCATION '{location}'")
         names.append(f"{schema}.{table}")
     return names
 
 
 def load_table(df: DataFrame, name: str) -> None:
-    """Replace a declared table's rows; columns are matched by position after a by-name select."""
-    target = df.sparkSession.table(name)
-    df.select(*target.columns).write.insertInto(name, overwrite=True)
+    """Point a declared table at a freshly published version of ``df`` (columns picked by name, cast to the table's types).
+
+    The earlier version's files stay where they are; the table switches once the
+    new files are complete.
+    """
+    spark = df.sparkSession
+    target = spark.table(name)
+    typed = df.select(*[df[c].cast(f.dataType).alias(c) for c, f in zip(target.columns, target.schema.fields)])
+    schema, table = name.split(".")
+    root = output_path(spark, "catalog", schema, table)
+    publish(typed, root)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{root}/v_{current_version(spark, root)}'")
+    spark.catalog.refreshTable(name)

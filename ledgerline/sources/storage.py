@@ -8,9 +8,11 @@ back to a fresh temporary folder, which is then also used as checkpoint folder.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STORAGE_CONF = "spark.ledgerline.storage.dir"
 
@@ -59,16 +61,46 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 def run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh folder for one run, so runs never clean up after each other."""
-    return output_path(spark, "runs", kind, uuid.uuid4().hex)
+    return output_path(spark, "runs", kind, new_version())
+
+
+def new_version() -> str:
+    """Sortable, unique version name: milliseconds since the epoch plus a random suffix."""
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` in full and return it read back (lineage cut)."""
-    writer = df.write.mode("overwrite")
+    """Publish ``df`` as the new current version of the table at ``path``; returns it read back.
+
+    Each publish writes a fresh ``v_<version>`` folder and then appends the version
+    to the table's ``_versions`` log, so readers switch only after the data is
+    complete and earlier versions are never touched (their retention is an
+    operations decision, not this job's).
+    """
+    version = new_version()
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(f"{path}/v_{version}")
+    spark = df.sparkSession
+    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{path}/_versions")
+    return spark.read.schema(df.schema).parquet(f"{path}/v_{version}")
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Latest published version of the table at ``path`` (one tiny aggregate), or None."""
+    try:
+        return spark.read.parquet(f"{path}/_versions").agg(F.max("version")).first()[0]
+    except Exception:
+        return None
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written by :func:`publish`."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"nothing published at {path}")
+    return spark.read.parquet(f"{path}/v_{version}")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

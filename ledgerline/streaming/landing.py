@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import periods as P
 from ..operators.structure import is_workbook
+from ..sources.storage import publish
 
 LANDING_SCHEMA = (
     "file_id bigint, path string, agency_code string, dataset string, length bigint, modification_time timestamp"
@@ -73,12 +74,14 @@ def arrival_counts(listing: DataFrame) -> DataFrame:
 def run_late_arrivals(spark: SparkSession, source: str, sink: str, checkpoint: str, pattern: str | None = None) -> None:
     """Maintain arrival counts as files stream in; no watermark, so late files are always counted.
 
-    The state holds one row per dataset and day. Each micro-batch rewrites the
-    full (small) result, so a replayed batch after a restart leaves the same table.
+    The state holds one row per dataset and day. Each micro-batch writes the full
+    (small) result as a new version of the sink (see
+    :func:`ledgerline.sources.storage.read_published`); a batch replayed after a
+    restart writes the same rows again, so the latest version is always whole.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        publish(batch, sink)
 
     query = (
         arrival_counts(landing_stream(spark, source, pattern=pattern))

@@ -71,7 +71,9 @@ def test_late_arrivals_counted_however_late(spark):
     _listing_file(spark, src, "b", [(2, "x/snap-jan-2024-v2.xls", "A", "eligibility", 1, datetime(2024, 2, 16, tzinfo=timezone.utc)),
                                    (3, "x/snap-jan-2023.xls", "A", "eligibility", 1, datetime(2024, 2, 15, 1, tzinfo=timezone.utc))])
     stream.run_late_arrivals(spark, src, sink, ckpt)
-    got = sorted((str(r["arrival_date"]), r["files"], r["late_files"]) for r in spark.read.parquet(sink).collect())
+    from ledgerline.sources.storage import read_published
+
+    got = sorted((str(r["arrival_date"]), r["files"], r["late_files"]) for r in read_published(spark, sink).collect())
     assert got == [("2024-02-15", 2, 1), ("2024-02-16", 1, 1)]
 
 
