@@ -238,7 +238,13 @@ def expected_population_gaps(caseload: DataFrame, processing: DataFrame, crosswa
         .groupBy("agency_code", F.col("report_month").alias("month"), F.col("county_fips").alias("member"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    expected_c = months_c.join(crosswalk.select("agency_code", F.col("county_fips").alias("member")), "agency_code")
+    # Each county is paired with its agency's reported months by exploding a per-agency
+    # month list (bounded by the calendar), so a very large agency is spread over the
+    # crosswalk's partitions instead of meeting its months in one join task.
+    month_lists = months_c.groupBy("agency_code").agg(F.collect_set("month").alias("_months"))
+    expected_c = crosswalk.select("agency_code", F.col("county_fips").alias("member")).join(
+        month_lists, "agency_code"
+    ).select("agency_code", F.explode("_months").alias("month"), "member")
     county = expected_c.join(matched, ["agency_code", "month", "member"], "left").withColumn("kind", F.lit("county"))
 
     months_p = processing.select("agency_code", F.col("reporting_month").alias("month")).filter(P.is_valid_month("month")).distinct()
