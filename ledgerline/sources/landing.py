@@ -83,7 +83,7 @@ def freshness_sla(
         F.min("modification_time").alias("arrived")
     )
     months = F.array(*[F.lit(m) for m in month_range(first, last)])
-    expected = files.select("agency_code", "dataset").distinct().select(
+    expected = source_discovery(listing).select("agency_code", "dataset").distinct().select(
         "agency_code", "dataset", F.explode(months).alias("report_month")
     )
     due = P.due_instant("report_month")

@@ -94,3 +94,54 @@ def test_typed_load_and_csv_crosswalk(spark, tmp_path):
         ("x", 12, Decimal("3.46"), None), ("y", None, None, None),
     ]
     assert stack_frames([], "a int").count() == 0
+
+
+def test_publish_keeps_earlier_versions(spark):
+    from ledgerline.sources.storage import publish, read_published
+
+    root = tempfile.mkdtemp(prefix="pub-") + "/table"
+    first = publish(spark.createDataFrame([(1,)], "x int"), root)
+    publish(spark.createDataFrame([(2,), (3,)], "x int"), root)
+    assert sorted(r["x"] for r in read_published(spark, root).collect()) == [2, 3]
+    assert [r["x"] for r in first.collect()] == [1]
+
+
+def test_partition_refresh_repoints_only_rebuilt_months(spark):
+    from ledgerline.plans.pipelines import current_manifest, read_partitioned, write_partitions
+
+    root = tempfile.mkdtemp(prefix="refresh-") + "/fact"
+    schema = "agency_code string, report_month string, cases long"
+    write_partitions(spark.createDataFrame([("A", "2024-01", 1), ("A", "2024-02", 2), ("B", "2024-01", 3)], schema), root)
+    before = {r["report_month"] + r["agency_code"]: r["version"] for r in current_manifest(spark, root).collect()}
+    write_partitions(spark.createDataFrame([("A", "2024-02", 20), ("A", "2024-02", 21)], schema), root)
+    after = {r["report_month"] + r["agency_code"]: r["version"] for r in current_manifest(spark, root).collect()}
+    assert after["2024-01A"] == before["2024-01A"] and after["2024-01B"] == before["2024-01B"]
+    assert after["2024-02A"] != before["2024-02A"]
+    got = sorted((r["agency_code"], r["report_month"], r["cases"]) for r in read_partitioned(spark, root).collect())
+    assert got == [("A", "2024-01", 1), ("A", "2024-02", 20), ("A", "2024-02", 21), ("B", "2024-01", 3)]
+
+
+def test_health_checks_give_seven_rows_per_agency_month(spark):
+    from decimal import Decimal
+
+    from ledgerline.functions.presets import EXPECTED_CHECKS
+    from ledgerline.plans.monitor import health_checks, stamp_run
+
+    case = ("agency_code string, county_name string, case_count long, eligible_individual_count long, "
+            "total_snap_payments decimal(18,2), report_month string, source_file string")
+    cl = spark.createDataFrame([("A", "X", 5, 9, Decimal("1.00"), "2024-01", "f"), ("A", "Y", 5, 9, Decimal("1.00"), "2024-02", "f")], case)
+    proc = spark.createDataFrame([("A", "Applications", "01", 10, 9, 0.9, "2024-01", "f")],
+                                 "agency_code string, processing_type string, region string, disposed_count long, "
+                                 "timely_count long, source_percent double, reporting_month string, source_file string")
+    xw = spark.createDataFrame([("1", "A", "X", "01"), ("2", "A", "Y", "02")], "county_fips string, agency_code string, county_name string, region_code string")
+    rows = stamp_run(health_checks(cl, proc, xw), "RUN-T").collect()
+    by_month = {}
+    for r in rows:
+        by_month.setdefault(str(r["reporting_month"]), set()).add(r["check_name"])
+    # A month without timeliness rows has no timeliness completeness or anomaly row; its arrival check fails.
+    timeliness_only = {"TIMELINESS_REGION_TYPE_COMPLETENESS", "APPLICATION_TIMELINESS_ANOMALY"}
+    assert by_month == {"2024-01-01": set(EXPECTED_CHECKS), "2024-02-01": set(EXPECTED_CHECKS) - timeliness_only}
+    feb = {r["check_name"]: r["status"] for r in rows if str(r["reporting_month"]) == "2024-02-01"}
+    assert feb["TIMELINESS_MONTH_ARRIVAL"] == "FAIL" and feb["ELIGIBILITY_MONTH_ARRIVAL"] == "PASS"
+    assert feb["ELIGIBILITY_COUNTY_COMPLETENESS"] == "FAIL"
+    assert {r["severity"] for r in rows if r["status"] == "FAIL"} == {"HIGH"}
