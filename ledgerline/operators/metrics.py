@@ -22,6 +22,25 @@ def ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
+def round_ratio_half_up(p, q, digits: int) -> Column:
+    """p / q rounded half up (away from zero) to ``digits`` decimals, computed exactly on integers.
+
+    Rounding a binary double can put an exact tie on the wrong side; this works on
+    the integer numerator and denominator instead:
+    ``sign · ((|p|·2·10^d + |q|) div 2|q|) / 10^d``. NULL when q is 0 or either is NULL.
+    """
+    p = F.col(p) if isinstance(p, str) else p
+    q = F.col(q) if isinstance(q, str) else q
+    scale = 10 ** digits
+    big_p, big_q = F.abs(p.cast("decimal(38,0)")), F.abs(q.cast("decimal(38,0)"))
+    numerator = (big_p * F.lit(2 * scale).cast("decimal(38,0)") + big_q).cast("decimal(38,0)")
+    denominator = (big_q * 2).cast("decimal(38,0)")
+    # Subtracting the remainder first makes the division exact, so no rounding creeps in.
+    steps = ((numerator - numerator % denominator) / denominator).cast("decimal(38,0)")
+    sign = F.signum(p.cast("double")) * F.signum(q.cast("double"))
+    return F.when(q != 0, sign * steps.cast("double") / scale)
+
+
 def money_sum(c) -> Column:
     return F.sum(F.col(c) if isinstance(c, str) else c).cast("decimal(28,2)")
 
@@ -60,15 +79,17 @@ def annual_kpi(processing: DataFrame) -> DataFrame:
         F.sum("disposed_count").alias("disposed"),
         F.sum("timely_count").alias("timely"),
     )
-    rate = ratio(F.col("timely"), F.col("disposed"))
+    t, d = F.col("timely"), F.col("disposed")
+    # (t/d - 0.95) * 100 == (100 t - 95 d) / d, rounded exactly.
+    gap_numerator = t * 100 - d * int(round(presets.BENCHMARK_RATE * 100))
     return agg.select(
         "agency_code",
         "year",
         "rows",
         "disposed",
         "timely",
-        F.round(rate * 100, 1).alias("percent"),
-        F.round((rate - presets.BENCHMARK_RATE) * 100, 2).alias("gap_points"),
+        round_ratio_half_up(t * 100, d, 1).alias("percent"),
+        round_ratio_half_up(gap_numerator, d, 2).alias("gap_points"),
     )
 
 
@@ -95,7 +116,7 @@ def monthly_rate_trend(processing: DataFrame) -> DataFrame:
             F.sum("timely_count").alias("timely"),
         )
     )
-    return agg.withColumn("percent", F.round(ratio(F.col("timely"), F.col("disposed")) * 100, 2))
+    return agg.withColumn("percent", round_ratio_half_up(F.col("timely") * 100, F.col("disposed"), 2))
 
 
 def _caseload_sums(rows: DataFrame, keys) -> DataFrame:

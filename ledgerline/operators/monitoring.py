@@ -18,7 +18,7 @@ from ..functions import periods as P
 from ..functions import presets
 from ..functions.text import name_key
 from . import star
-from .metrics import month_range
+from .metrics import month_range, round_ratio_half_up
 
 
 def with_status(ok: Column, bad_status: str = "FAIL") -> list[Column]:
@@ -128,7 +128,8 @@ def monitor_volume_anomaly(caseload: DataFrame, threshold: float = presets.VOLUM
         "report_month",
         F.col("total_cases").cast("bigint").alias("total_cases"),
         baseline.alias("baseline"),
-        F.round(deviation * 100, 2).alias("deviation_pct"),
+        # 100 (total - S/k) / (S/k) == 100 (k total - S) / S, rounded exactly.
+        F.when(deviation.isNotNull(), round_ratio_half_up((k_total - s) * 100, s, 2)).alias("deviation_pct"),
         *with_status(~warn, "WARN"),
     )
 
@@ -159,7 +160,10 @@ def monitor_rate_anomaly(processing: DataFrame, threshold: float = presets.RATE_
         "reporting_month",
         rate.alias("rate"),
         baseline.alias("baseline"),
-        F.round((rate - baseline) * 100, 2).alias("diff_points"),
+        # 100 (t/d - bt/bd) == 100 (t bd - bt d) / (d bd), rounded exactly.
+        F.when(rate.isNotNull() & baseline.isNotNull(),
+               round_ratio_half_up((_exact("_t") * _exact("_bd") - _exact("_bt") * _exact("_d")) * 100,
+                                   _exact("_d") * _exact("_bd"), 2)).alias("diff_points"),
         *with_status(~warn, "WARN"),
     )
 

@@ -3,5 +3,5 @@ WITH gov AS (SELECT *, region AS region_code, CAST(CAST(substr(reporting_month,1
   SELECT agency_code, CAST(substr(reporting_month,1,4) AS INT) AS year, count(*) AS rows,
     CAST(sum(disposed_count) AS BIGINT) AS disposed, CAST(sum(timely_count) AS BIGINT) AS timely
   FROM gov WHERE processing_type = 'Applications' GROUP BY ALL)
-SELECT agency_code, year, rows, disposed, timely, round(CASE WHEN (disposed) <> 0 THEN CAST(timely AS DOUBLE) / CAST(disposed AS DOUBLE) END * 100, 1) AS percent,
-  round((CASE WHEN (disposed) <> 0 THEN CAST(timely AS DOUBLE) / CAST(disposed AS DOUBLE) END - 0.95) * 100, 2) AS gap_points FROM s
+SELECT agency_code, year, rows, disposed, timely, (CASE WHEN (disposed) <> 0 THEN sign(timely*100) * sign(disposed) * ((abs(CAST(timely*100 AS HUGEINT)) * 20 + abs(CAST(disposed AS HUGEINT))) // (2 * abs(CAST(disposed AS HUGEINT)))) / 10.0 END) AS percent,
+  (CASE WHEN (disposed) <> 0 THEN sign(timely*100 - disposed*95) * sign(disposed) * ((abs(CAST(timely*100 - disposed*95 AS HUGEINT)) * 200 + abs(CAST(disposed AS HUGEINT))) // (2 * abs(CAST(disposed AS HUGEINT)))) / 100.0 END) AS gap_points FROM s

@@ -5,5 +5,5 @@ b AS (SELECT t.*, (SELECT sum(p.total_cases) FROM t p WHERE p.agency_code = t.ag
 c AS (SELECT *, CASE WHEN k > 0 THEN CAST(s AS DOUBLE) / k END AS baseline,
   coalesce(k > 0 AND s <> 0 AND abs(CAST(k AS HUGEINT) * total_cases - s) * 4 >= abs(s), false) AS warn FROM b)
 SELECT agency_code, report_month, total_cases, baseline,
-  round(CASE WHEN s <> 0 THEN (total_cases - baseline) / baseline END * 100, 2) AS deviation_pct,
+  (CASE WHEN (s) <> 0 THEN sign((CAST(k AS HUGEINT) * total_cases - s) * 100) * sign(s) * ((abs(CAST((CAST(k AS HUGEINT) * total_cases - s) * 100 AS HUGEINT)) * 200 + abs(CAST(s AS HUGEINT))) // (2 * abs(CAST(s AS HUGEINT)))) / 100.0 END) AS deviation_pct,
   CASE WHEN warn THEN 'WARN' ELSE 'PASS' END AS status, CASE WHEN warn THEN 'MEDIUM' ELSE 'INFO' END AS severity FROM c

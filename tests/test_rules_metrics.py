@@ -175,3 +175,17 @@ def test_approx_entity_counts_within_five_percent(spark):
            for r in monitoring.approx_entity_counts(caseload(spark, rows)).collect()}
     assert got["A"][1] == 3000 and abs(got["A"][0] - 3000) <= 150
     assert got["B"] == (1, 1)
+
+
+def test_round_ratio_half_up_is_exact_on_ties(spark):
+    from ledgerline.operators.metrics import round_ratio_half_up
+
+    df = spark.createDataFrame([(27300, 400), (-27300, 400), (1, 8), (-1, 8), (2, 3), (5, 0), (None, 3)], "p long, q long")
+    got = [(r[0], r[1]) for r in df.select(round_ratio_half_up("p", "q", 1), round_ratio_half_up("p", "q", 2)).collect()]
+    assert got == [(68.3, 68.25), (-68.3, -68.25), (0.1, 0.13), (-0.1, -0.13), (0.7, 0.67), (None, None), (None, None)]
+
+
+def test_annual_kpi_rounds_percent_and_gap_half_up(spark):
+    rows = [("A", "Applications", "01", 400, 273, None, "2024-01", "f")]  # 68.25 % exactly, gap -26.75 points
+    (r,) = metrics.annual_kpi(proc(spark, rows)).collect()
+    assert (r["percent"], r["gap_points"]) == (68.3, -26.75)
