@@ -304,3 +304,16 @@ def reconcile_view_totals(processing: DataFrame, caseload: DataFrame, crosswalk:
         "fact_cases",
         "view_cases",
     )
+
+
+def check_row_counts(caseload: DataFrame, processing: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Row count of each of the five star-schema tables, as built from the loaded tables."""
+    built = {
+        "dim_month": star.dim_month(caseload, processing),
+        "dim_region": star.dim_region(crosswalk),
+        "dim_county": crosswalk,
+        "fact_processing": star.fact_processing(processing),
+        "fact_caseload": star.fact_caseload(caseload, crosswalk),
+    }
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n, df in built.items()]
+    return reduce(DataFrame.unionByName, parts)

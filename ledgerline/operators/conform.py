@@ -197,3 +197,21 @@ def backfill_month(rows: DataFrame, month_col: str = "reporting_month", file_col
         F.when(valid, F.col(month_col)).otherwise(from_file).alias("month"),
         F.when(valid, F.lit("column")).when(from_file.isNotNull(), F.lit("file")).otherwise(F.lit("none")).alias("source"),
     )
+
+
+def clean_structure_summary(bronze: DataFrame, excluded=presets.EXCLUDED_ENTITIES) -> DataFrame:
+    """Per eligibility workbook: Bronze rows in, blank rows and non-geographic rows removed, rows out.
+
+    Emptiness is judged on the data columns only (the lineage columns are always
+    filled); the counts come from one aggregate over the Bronze rows.
+    """
+    all_blank = F.lit(True)
+    for c in ELIGIBILITY_TEXT_COLUMNS:
+        all_blank = all_blank & is_blank_text(c)
+    non_geo = ~all_blank & F.coalesce(F.upper(strip_ws("county_name")).isin(list(excluded)), F.lit(False))
+    agg = bronze.groupBy("agency_code", "source_file").agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(all_blank).alias("empty_removed"),
+        F.count_if(non_geo).alias("entities_removed"),
+    )
+    return agg.withColumn("rows_out", F.col("rows_in") - F.col("empty_removed") - F.col("entities_removed"))

@@ -156,6 +156,12 @@ def reconcile_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.reconcile_view_totals(t.processing_reports, t.caseload_reports, t.county_crosswalk)
 
 
+def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the five star-schema tables."""
+    t = tables(spark, data_dir)
+    return checks.check_row_counts(t.caseload_reports, t.processing_reports, t.county_crosswalk)
+
+
 def check_benchmark_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-Applications rows carrying a benchmark."""
     return checks.check_benchmark_scope(tables(spark, data_dir).processing_reports)

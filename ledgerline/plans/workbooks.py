@@ -157,3 +157,9 @@ def convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def rename_timeliness_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timeliness detail rows with Silver names and types."""
     return conform.rename_timeliness(S.section_detail_extract(_tml(spark, data_dir)))
+
+
+def clean_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per eligibility workbook: rows in, blank and non-geographic rows removed, rows out."""
+    bronze, _ = conform.eligibility_bronze(_elig(spark, data_dir))
+    return conform.clean_structure_summary(bronze)
