@@ -276,7 +276,9 @@ def approx_entity_counts(caseload: DataFrame, relative_sd: float = 0.01) -> Data
     screening cost does not grow with the number of distinct names.
     """
     keyed = caseload.select("agency_code", "report_month", name_key("county_name").alias("_key"))
-    return keyed.groupBy("agency_code", "report_month").agg(
-        F.approx_count_distinct("_key", rsd=relative_sd).cast("bigint").alias("approx_counties"),
-        F.count_distinct("_key").alias("exact_counties"),
-    )
+    keys = ["agency_code", "report_month"]
+    # Two separate aggregates: mixed with an exact distinct count, Spark would first group by
+    # the name itself and carry one sketch per name instead of one per agency-month.
+    approx = keyed.groupBy(*keys).agg(F.approx_count_distinct("_key", rsd=relative_sd).cast("bigint").alias("approx_counties"))
+    exact = keyed.groupBy(*keys).agg(F.count_distinct("_key").alias("exact_counties"))
+    return approx.join(exact, keys)
