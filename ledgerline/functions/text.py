@@ -11,7 +11,12 @@ WS_CLASS = (
     r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_EDGE_WS = rf"^{WS_CLASS}+|{WS_CLASS}+\z"
+# The same characters as a plain string, for trimming without a regex.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c) -> Column:
@@ -19,8 +24,12 @@ def col_of(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove Unicode whitespace at both ends; inner spaces and NULL stay."""
-    return F.regexp_replace(col_of(c), _EDGE_WS, "")
+    """Remove Unicode whitespace at both ends; inner spaces and NULL stay.
+
+    A set-of-characters trim (``btrim``) rather than a regex: it is code-generated
+    and runs on every text cell, so it is the hottest expression of the parsers.
+    """
+    return F.btrim(col_of(c), F.lit(WS_CHARS))
 
 
 def collapse_ws(c) -> Column:

@@ -63,7 +63,10 @@ def gate_and_publish(
     Warnings and profiles still publish. Returns the published rows read back.
     """
     _write_report(rule_results, report_path)
-    failed = rule_results.filter(F.col("status") == "FAIL").select(*batch_keys).distinct()
+    # The gate reads the report it just wrote: the decision is the evidence, and the
+    # rules are not evaluated a second time.
+    report = rule_results.sparkSession.read.schema(rule_results.schema).json(report_path)
+    failed = report.filter(F.col("status") == "FAIL").select(*batch_keys).distinct()
     passing = rows.join(failed, batch_keys, "left_anti")
     return publish(passing, target_path, partition_by=None)
 
