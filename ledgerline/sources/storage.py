@@ -24,7 +24,19 @@ def _conf(spark: SparkSession, key: str):
         value = None
     if value:
         return value
-    return spark.sparkContext.getConf().get(key, None)
+    try:
+        return spark.sparkContext.getConf().get(key, None)
+    except Exception:
+        return None
+
+
+def _is_local(spark: SparkSession) -> bool:
+    master = _conf(spark, "spark.master") or ""
+    try:
+        master = spark.sparkContext.master
+    except Exception:
+        pass
+    return master.startswith("local")
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -36,7 +48,7 @@ def storage_root(spark: SparkSession) -> str:
     ckpt = _conf(spark, "spark.checkpoint.dir")
     if ckpt:
         root = f"{ckpt.rstrip('/')}/ledgerline"
-    elif spark.sparkContext.master.startswith("local"):
+    elif _is_local(spark):
         root = tempfile.mkdtemp(prefix="ledgerline-")
     else:
         raise RuntimeError(
@@ -49,7 +61,10 @@ def storage_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
     """Use the cluster's checkpoint folder; set ``fallback`` only when none is configured."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return  # a remote session checkpoints where its server is configured to
     if sc.getCheckpointDir() is None:
         configured = _conf(spark, "spark.checkpoint.dir")
         sc.setCheckpointDir(configured or fallback)

@@ -108,7 +108,12 @@ def spread(df: DataFrame) -> DataFrame:
     string parsing that follows is CPU-bound, so it is spread first. A large scan
     already has many partitions and is left as it is (no extra shuffle).
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave partitioning to the server.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
