@@ -206,11 +206,32 @@ def monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.filter(F.col("run_id").startswith(batch))
 
 
+def latest_window(caseload: DataFrame, processing: DataFrame, months_back: int = presets.ANOMALY_LOOKBACK_MONTHS):
+    """Each agency's latest loaded month, and both histories cut to that month and the months before it
+    that its checks look back on, so an append run reads recent data rather than the whole history."""
+    months = (
+        caseload.select("agency_code", F.col("report_month").alias("month"))
+        .union(processing.select("agency_code", F.col("reporting_month").alias("month")))
+        .filter(P.is_valid_month("month"))
+    )
+    latest = months.groupBy("agency_code").agg(F.max("month").alias("_latest"))
+    latest = latest.withColumn("_from", P.month_index("_latest") - months_back)
+
+    def recent(df: DataFrame, col: str) -> DataFrame:
+        joined = df.join(latest, "agency_code")
+        keep = P.is_valid_month(col) & (P.month_index(col) >= F.col("_from")) & (F.col(col) <= F.col("_latest"))
+        return joined.filter(keep).drop("_latest", "_from")
+
+    return latest.select("agency_code", F.col("_latest").alias("month")), recent(caseload, "report_month"), recent(
+        processing, "reporting_month"
+    )
+
+
 def monitoring_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one run (each agency's latest loaded month) to the history; returns the history after the append."""
     t = tables(spark, data_dir)
-    checks = health_checks(t.caseload_reports, t.processing_reports, t.county_crosswalk)
-    latest = checks.groupBy("agency_code").agg(F.max("month").alias("month"))
+    latest, caseload, processing = latest_window(t.caseload_reports, t.processing_reports)
+    checks = health_checks(caseload, processing, t.county_crosswalk)
     batch = f"RUN-{uuid.uuid4().hex[:12]}"
     rows = stamp_run(checks.join(latest, ["agency_code", "month"], "left_semi"), batch)
     return append_history(spark, t.monitoring_results, rows)
