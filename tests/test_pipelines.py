@@ -145,3 +145,18 @@ def test_health_checks_give_seven_rows_per_agency_month(spark):
     assert feb["TIMELINESS_MONTH_ARRIVAL"] == "FAIL" and feb["ELIGIBILITY_MONTH_ARRIVAL"] == "PASS"
     assert feb["ELIGIBILITY_COUNTY_COMPLETENESS"] == "FAIL"
     assert {r["severity"] for r in rows if r["status"] == "FAIL"} == {"HIGH"}
+
+
+def test_append_window_gives_the_same_latest_checks_as_the_full_history(spark, data_root):
+    from ledgerline.plans import monitor as M
+    from ledgerline.plans.common import tables
+
+    t = tables(spark, f"{data_root}/sf0.001")
+    full = M.health_checks(t.caseload_reports, t.processing_reports, t.county_crosswalk)
+    latest_all = full.groupBy("agency_code").agg(F.max("month").alias("month"))
+    expected = sorted(tuple(r) for r in full.join(latest_all, ["agency_code", "month"], "left_semi").collect())
+    latest, caseload, processing = M.latest_window(t.caseload_reports, t.processing_reports)
+    got = sorted(tuple(r) for r in M.health_checks(caseload, processing, t.county_crosswalk)
+                 .join(latest, ["agency_code", "month"], "left_semi").collect())
+    assert got == expected and len(got) > 0
+    assert caseload.select("report_month").distinct().count() <= 4 * latest.count()
