@@ -31,8 +31,7 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, np.nda
     for low, high, data, offsets in ta.slices(batch.column(1)):
         w = ta.words(data, offsets)
         values, begins = ta.distinct_sorted(*ta.shingles(w.hashes, w.first, size))
-        sums = np.concatenate(([np.uint64(0)], np.cumsum(ta.mix(values ^ np.uint64(0xA5A5A5A5)), dtype=np.uint64)))
-        yield np.arange(low, high), values, begins, ta.mix(sums[begins[1:]] - sums[begins[:-1]]).view(np.int64)
+        yield np.arange(low, high), values, begins, ta.set_ids(values, begins)
 
 
 def _slot(values: np.ndarray) -> np.ndarray:

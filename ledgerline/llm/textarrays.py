@@ -17,7 +17,7 @@ import pyarrow as pa
 SLICE_BYTES = 2 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
@@ -107,10 +107,29 @@ def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPACED, lo
     last = offsets[1:][offsets[1:] > 0] - 1
     ends[last] = member[last]
     starts = np.flatnonzero(begins)
-    codes = np.where(inside, _CODES[LOWER] if lower else _CODES, np.uint64(0))
+    codes = np.where(inside, CODES[LOWER] if lower else CODES, np.uint64(0))
     return Words(hash_spans(codes[data], starts), starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets))
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each range."""
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(CODES[data] * _powers(_BASE, len(data)), dtype=np.uint64)))
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
+
+
+def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each line of each text begins, and the text it belongs to; a text without bytes has one line."""
+    breaks = np.flatnonzero(data == 0x0A)
+    bounds = np.sort(np.concatenate((breaks + 1, offsets[:-1])), kind="stable")
+    return bounds, np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(breaks, offsets)) + 1)
+
+
+def set_ids(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A 64-bit id for each run of distinct values that does not depend on their order."""
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(mix(values ^ np.uint64(0xA5A5A5A5)), dtype=np.uint64)))
+    return mix(sums[begins[1:]] - sums[begins[:-1]]).view(np.int64)
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` consecutive values."""
     n = max(0, len(hashes) - size + 1)
