@@ -14,6 +14,8 @@ from ledgerline.llm import textarrays as ta
 
 WHITE = ta.byte_set((0x20, 0x20), (0x09, 0x0D))
 LETTER = ta.byte_set((0x41, 0x5A), (0x61, 0x7A))
+#: Last bytes of non-ASCII white space in UTF-8, after which a run of white space does not begin.
+TAILS = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x85, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 STOP = np.isin(np.arange(256), [ord(c) for c in ".,!?;:"])
 MOST_KEPT = 1 << 23  # ids kept for segments seen before; beyond it the store starts afresh
 
@@ -36,7 +38,7 @@ def byte_pair_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     white, letter, solid = WHITE[data], LETTER[data], (data > 0x20) & (data < 0x7F)
     starts = white.copy()
-    starts[1:] &= ~white[:-1] & (data[:-1] != 0xA0) & (data[:-1] != 0x85)
+    starts[1:] &= ~white[:-1] & ~TAILS[data[:-1]]
     starts[1:] |= STOP[data[1:]] & letter[:-1]
     starts[2:] |= letter[2:] & (data[1:-1] == 0x0A) & solid[:-2]
     starts[offsets[:-1][offsets[:-1] < len(data)]] = True

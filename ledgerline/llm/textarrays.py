@@ -97,7 +97,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPACED, lower: bool = True) -> Words:
     """Split texts into words: runs of bytes for which ``inside`` is true."""
-    member = inside[LOWER[data]] if lower else inside[data]
+    inside = inside[LOWER] if lower else inside
+    member = inside[data]
     begins = member.copy()
     begins[1:] &= ~member[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
