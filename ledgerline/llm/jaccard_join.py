@@ -26,16 +26,17 @@ CHUNKS = 64
 FRAGMENTS = 8
 
 
-def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(rows, shingles, where each set begins, set ids) for slices of a batch of (id, text)."""
+def _sets(batch: pa.RecordBatch, size: int, place=lambda values: values) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows, places of the shingles in order, where each set begins, set ids) for slices of a batch of (id, text)."""
     for low, high, data, offsets in ta.slices(batch.column(1)):
         w = ta.words(data, offsets)
-        values, begins = ta.distinct_sorted(*ta.shingles(w.hashes, w.first, size))
-        yield np.arange(low, high), values, begins, ta.set_ids(values, begins)
+        values, begins = ta.shingles(w.hashes, w.first, size)
+        places, begins = ta.distinct_sorted(place(values), begins)
+        yield slice(low, high), places, begins, ta.set_ids(places & np.uint64((1 << ta.HASH_BITS) - 1), begins)
 
 
 def _slot(values: np.ndarray) -> np.ndarray:
-    return (values >> np.uint64(42)).astype(np.int64)
+    return (values >> np.uint64(ta.HASH_BITS - 22)).astype(np.int64)
 
 
 def shingle_counts(rows: DataFrame) -> np.ndarray:
@@ -58,16 +59,16 @@ class GlobalOrder:
     """Places shingles by how common they are, ties by hash; ``pivots`` cut the order into fragments of equal weight."""
 
     def __init__(self, counts: np.ndarray):
-        self.level = np.minimum(255, np.log2(counts + 1.0) * 4).astype(np.uint8)
-        weight = np.bincount(self.level, weights=counts, minlength=256)
+        self.level = np.minimum(31, np.log2(counts + 1.0)).astype(np.uint8)
+        weight = np.bincount(self.level, weights=counts, minlength=32)
         ends = np.cumsum(weight)
         at = ends[-1] * np.arange(1, FRAGMENTS) / FRAGMENTS
         level = np.searchsorted(ends, at)
         part = (at - ends[level] + weight[level]) / np.maximum(weight[level], 1)
-        self.pivots = (level.astype(np.uint64) << np.uint64(56)) + (part * (2**56 - 1)).astype(np.uint64)
+        self.pivots = ((level + part) * (1 << ta.HASH_BITS)).astype(np.uint64)
 
     def place(self, values: np.ndarray) -> np.ndarray:
-        return (self.level[_slot(values)].astype(np.uint64) << np.uint64(56)) | (ta.mix(values) >> np.uint64(8))
+        return (self.level[_slot(values)].astype(np.uint64) << np.uint64(ta.HASH_BITS)) | values
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -86,9 +87,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
         for batch in batches:
             for rows, values, begins, sets in _sets(batch, size):
                 np.add(counts, np.bincount(_slot(values), minlength=SLOTS), out=counts, casting="unsafe")
-                ids, n = batch.column(0).take(pa.array(rows)), np.diff(begins)
+                ids, n = batch.column(0)[rows], np.diff(begins)
                 part = int(sets[0]) % 256 if part is None else part
-                blank = pa.nulls(len(rows))
+                blank = pa.nulls(len(n))
                 yield pa.record_batch([ids, pa.array(n), pa.array(sets), blank.cast(pa.int32()), blank.cast(pa.int32()), blank.cast(pa.binary())], names=["id", "n_shingles", "set_id", "chunk", "part", "counts"])
         if part is not None:
             for chunk, own in enumerate(np.split(counts, CHUNKS)):
@@ -100,8 +101,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
 
     def first_shingles(batches):
         for batch in batches:
-            for _, values, begins, sets in _sets(batch, size):
-                places, _ = ta.distinct_sorted(order.place(values), begins)
+            for _, places, begins, sets in _sets(batch, size, order.place):
                 n = np.diff(begins)
                 take = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
                 at = np.repeat(begins[:-1] - np.concatenate(([0], np.cumsum(take)[:-1])), take) + np.arange(take.sum())
@@ -114,12 +114,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
 
         def cut(batches):
             for batch in batches:
-                for _, values, begins, sets in _sets(batch, size):
+                for _, places, begins, sets in _sets(batch, size, order.place):
                     n = np.diff(begins)
                     keep = np.repeat(maybe_in(wanted, sets) & (n > 0), n)
-                    owner = np.repeat(np.arange(len(sets)), n)[keep]
-                    places, begins = ta.distinct_sorted(order.place(values[keep]), np.searchsorted(owner, np.arange(len(sets) + 1)))
-                    owner = np.repeat(np.arange(len(sets)), np.diff(begins))
+                    owner, places = np.repeat(np.arange(len(sets)), n)[keep], places[keep]
                     run = owner * FRAGMENTS + np.searchsorted(order.pivots, places, "right")
                     starts = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1]))) if len(run) else np.zeros(0, int)
                     items = pa.ListArray.from_arrays(pa.array(np.append(starts, len(run)).astype(np.int32)), pa.array(places.view(np.int64)))

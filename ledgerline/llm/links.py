@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from ledgerline.sources.storage import run_folder
 
 FILTER_SLOTS = 1 << 22
 _BUCKET = 32768
+ONE_TASK = 500_000
 
 
 def written(df: DataFrame, kind: str = "links") -> DataFrame:
@@ -50,16 +52,32 @@ def maybe_in(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
+def _join_up(batches):
+    """Labels of the records of all links in ``batches``."""
+    parent: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := parent.setdefault(x, x)) != x:
+            parent[x] = x = parent[up]
+        return x
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            parent[top(b)] = top(a)
+    ids = list(parent)
+    yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([top(x) for x in ids], pa.int64())], names=["id", "label"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, label) of every record in ``links`` (a, b): records joined by any path share a label.
 
     Each round every record follows its neighbour of least random rank and the links are
     redrawn between those, which removes a fixed share of the records on average whatever
-    the shape of the graph.
+    the shape of the graph. What is left fits in one task once it has at most ``ONE_TASK`` links.
     """
     edges = written(links.select("a", "b").where("a <> b").distinct())
     steps: list[DataFrame] = []
-    while not edges.isEmpty():
+    while edges.count() > ONE_TASK:
         rank = lambda c: F.xxhash64(F.col(c), F.lit(len(steps)))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         step = both.groupBy(F.col("a").alias("id")).agg(F.min(F.struct(rank("b").alias("rank"), "b")).alias("best"))
@@ -68,9 +86,7 @@ def components(links: DataFrame) -> DataFrame:
         of = lambda side: steps[-1].select(F.col("id").alias(side), F.col("label").alias(f"{side}_label"))
         edges = edges.join(of("a"), "a").join(of("b"), "b").select(F.col("a_label").alias("a"), F.col("b_label").alias("b"))
         edges = written(edges.where("a <> b").distinct())
-    if not steps:
-        return links.select(F.col("a").alias("id"), F.col("b").alias("label")).limit(0)
-    out = steps.pop()
+    out = edges.repartition(1).mapInArrow(_join_up, "id long, label long")
     for step in reversed(steps):
         end = out.select(F.col("id").alias("label"), F.col("label").alias("last"))
         out = step.join(end, "label", "left").select("id", F.coalesce("last", "label").alias("label"))

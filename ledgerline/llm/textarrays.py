@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+HASH_BITS, VALUE_BITS = 45, 50  # of a shingle, and of a shingle with its place in an order
+_RUNS = 1 << (64 - VALUE_BITS)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -141,7 +143,7 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle hashes of each run of words, and where each run's shingles start.
+    """Shingle hashes, of ``HASH_BITS`` bits, of each run of words, and where each run's shingles start.
 
     A run of fewer than ``size`` words, but at least one, gives its whole sequence as one shingle.
     """
@@ -156,17 +158,19 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int = 5) -> tuple[np.n
     for k in range(size):
         word = padded[at + k]
         out = out * _BASE + (np.where(left > k, word, np.uint64(0)) if short else word)
-    return mix(out), begins
+    return mix(out) >> np.uint64(64 - HASH_BITS), begins
 
 
 def distinct_sorted(values: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort each run of ``values`` and drop repeats within it."""
-    if not len(values):
-        return values, begins
-    run = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
-    order = np.argsort(values)
-    order = order[np.argsort(run[order], kind="stable")]
-    values, run = values[order], run[order]
-    keep = np.ones(len(values), bool)
-    keep[1:] = (values[1:] != values[:-1]) | (run[1:] != run[:-1])
-    return values[keep], np.searchsorted(run[keep], np.arange(len(begins)))
+    """Sort each run of ``values``, which are below 2 ** 50, and drop repeats within it."""
+    out, sizes = [], np.diff(begins)
+    for low in range(0, len(sizes), _RUNS):
+        n = sizes[low : low + _RUNS]
+        run = np.repeat(np.arange(len(n), dtype=np.uint64) << np.uint64(VALUE_BITS), n)
+        both = np.sort(values[begins[low] : begins[low + len(n)]] | run)
+        keep = np.ones(len(both), bool)
+        keep[1:] = both[1:] != both[:-1]
+        both = both[keep]
+        out.append(both & np.uint64((1 << VALUE_BITS) - 1))
+        sizes[low : low + _RUNS] = np.bincount((both >> np.uint64(VALUE_BITS)).astype(np.int64), minlength=len(n))
+    return np.concatenate(out) if out else values, np.concatenate(([0], np.cumsum(sizes)))
