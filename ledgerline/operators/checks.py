@@ -311,7 +311,7 @@ def check_row_counts(caseload: DataFrame, processing: DataFrame, crosswalk: Data
     built = {
         "dim_month": star.dim_month(caseload, processing),
         "dim_region": star.dim_region(crosswalk),
-        "dim_county": crosswalk,
+        "dim_county": star.dim_county(crosswalk),
         "fact_processing": star.fact_processing(processing),
         "fact_caseload": star.fact_caseload(caseload, crosswalk),
     }

@@ -6,7 +6,7 @@ so the conversion of every cell is one fused projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import parsing
@@ -65,15 +65,28 @@ def eligibility_file_plan(cells: DataFrame) -> DataFrame:
     return cut_lineage(plan)
 
 
-def eligibility_bronze(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+def accepted_versions(plan: DataFrame, listing: DataFrame) -> DataFrame:
+    """Readable workbooks with their place among those of the same agency and month, by arrival, and how many there are."""
+    arrived = listing.select(F.col("path").alias("source_path"), "modification_time")
+    files = plan.filter(F.col("reason").isNull()).join(arrived, "source_path")
+    month = Window.partitionBy("agency_code", "report_month")
+    files = files.withColumn("version", F.row_number().over(month.orderBy("modification_time", "source_path")))
+    return files.withColumn("versions", F.count(F.lit(1)).over(month))
+
+
+def eligibility_bronze(cells: DataFrame, listing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Bronze eligibility rows and the rejected files with their reason.
 
     Per workbook: the chosen sheet, row 1 as header (row 0 dropped), data rows from
     row 2 through the first 'State Total' row, month from the file name. Values
-    are kept verbatim by position.
+    are kept verbatim by position. With a ``listing`` of the landing folder, only the last readable
+    workbook of each agency and month is taken.
     """
     plan = eligibility_file_plan(cells)
-    accepted = plan.filter(F.col("reason").isNull()).select("source_path", "sheet_idx", "total_row_idx", "report_month")
+    accepted = plan.filter(F.col("reason").isNull())
+    if listing is not None:
+        accepted = accepted_versions(plan, listing).filter("version = versions")
+    accepted = accepted.select("source_path", "sheet_idx", "total_row_idx", "report_month")
     rows = cells.join(accepted, ["source_path", "sheet_idx"]).filter(
         (F.col("row_idx") >= 2) & (F.col("row_idx") <= F.col("total_row_idx"))
     )

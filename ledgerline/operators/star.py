@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import cut_lineage
 from ..functions import periods as P
 from ..functions import presets
 from ..functions.text import space_trim_key
@@ -113,13 +114,13 @@ def dim_county(crosswalk: DataFrame) -> DataFrame:
     The key is a dense global position. Instead of a single-partition window, the
     crosswalk is range-partitioned by code, each partition is numbered locally, and
     the sizes of the preceding partitions (one small row per partition) are added.
+    The numbered rows are stored first: computed twice, their partitions could differ.
     """
     ordered = crosswalk.select("county_fips", "agency_code", "county_name", "region_code").repartitionByRange(
         "county_fips"
     )
-    local = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy("county_fips"))
-    )
+    parts = cut_lineage(ordered.withColumn("_part", F.spark_partition_id()))
+    local = parts.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy("county_fips")))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import standardize_county_name
+from ..functions import periods as P
 from ..operators import conform
 from ..sources import landing as L
 from .common import cell_grid, tables
@@ -44,31 +44,23 @@ def freshness_sla(spark: SparkSession, data_dir: str) -> DataFrame:
 def revised_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """County rows added, removed or changed when a revised eligibility workbook supersedes the previous one.
 
-    Each version is compared with the version just before it for the same agency
-    and month, keyed by the standardised county name; rows are compared on all
-    their reported values (NULL equal to NULL).
+    Each readable version is compared with the one before it for the same agency and month, by county and typed
+    values (NULL equal to NULL). Only agency-months with several versions are read in full.
     """
-    versions = L.file_versions(tables(spark, data_dir).landing_files).filter(F.col("dataset") == "eligibility")
-    bronze, _ = conform.eligibility_bronze(cell_grid(spark, data_dir, "eligibility"))
-    rows = bronze.select(
-        "agency_code",
-        "source_file",
-        "report_month",
-        standardize_county_name("county_name").alias("county"),
-        F.struct(*conform.ELIGIBILITY_TEXT_COLUMNS[1:]).alias("values"),
-    ).filter(F.col("county").isNotNull() & (F.col("county") != ""))
-    tagged = rows.join(
-        versions.select("agency_code", F.col("file_name").alias("source_file"), "report_month", "version"),
-        ["agency_code", "source_file", "report_month"],
-    )
+    cells = cell_grid(spark, data_dir, "eligibility")
+    plan = conform.eligibility_file_plan(cells)
+    versions = conform.accepted_versions(plan, tables(spark, data_dir).landing_files).filter("versions > 1")
+    bronze, _ = conform.eligibility_bronze(cells.join(versions.select("source_path"), "source_path", "left_semi"))
+    typed = conform.convert_eligibility(conform.standardize_eligibility(conform.clean_eligibility(bronze)))
+    keys = ["agency_code", "report_month", "version", "county"]
+    reported = [c for c in typed.columns if c not in (*keys, "row_idx", "county_name", "source_file", "conversion_errors")]
+    named = versions.select("agency_code", "report_month", "version", P.base_name("source_path").alias("source_file"))
+    rows = typed.join(named, ["agency_code", "report_month", "source_file"]).withColumnRenamed("county_name", "county")
     # A version's county may appear more than once; compare the set of its value rows.
-    per_county = tagged.groupBy("agency_code", "report_month", "version", "county").agg(
-        F.array_sort(F.collect_set("values")).alias("values")
-    )
+    per_county = rows.filter("county <> ''").groupBy(*keys).agg(F.array_sort(F.collect_set(F.struct(*reported))).alias("values"))
     later = per_county.filter(F.col("version") > 1).alias("n")
     earlier = per_county.withColumn("version", F.col("version") + 1).alias("o")
-    keys = ["agency_code", "report_month", "version", "county"]
-    revised = versions.filter(F.col("version") > 1).select("agency_code", "report_month", "version").distinct()
+    revised = versions.filter(F.col("version") > 1).select("agency_code", "report_month", "version")
     both = later.join(earlier, keys, "full").join(revised, ["agency_code", "report_month", "version"])
     change = (
         F.when(F.col("o.values").isNull(), F.lit("added"))
@@ -76,6 +68,5 @@ def revised_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("o.values") != F.col("n.values"), F.lit("changed"))
     )
     return both.select(
-        "agency_code", "report_month", "version", "county", change.alias("change"),
-        F.col("o.values").alias("previous_values"), F.col("n.values").alias("revised_values"),
+        *keys, change.alias("change"), F.col("o.values").alias("previous_values"), F.col("n.values").alias("revised_values")
     ).filter(F.col("change").isNotNull())

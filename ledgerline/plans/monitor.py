@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import periods as P
 from ..functions import presets
 from ..operators import monitoring as M
-from ..sources.storage import output_path
+from ..sources.storage import read_or_none, source_path
 from .common import tables
 
 AS_OF = int(datetime(2025, 1, 20, tzinfo=timezone.utc).timestamp())
@@ -108,8 +108,14 @@ def _check(df: DataFrame, month: str, domain: str, name: str, obj: str, expected
     )
 
 
-def health_checks(caseload: DataFrame, processing: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """The seven checks for every agency and month present in either loaded table, one row per check."""
+def health_checks(
+    caseload: DataFrame, processing: DataFrame, crosswalk: DataFrame, keyed: DataFrame | None = None
+) -> DataFrame:
+    """The seven checks for every agency and month present in either loaded table, one row per check.
+
+    A month without rows has no counties or combinations, which fails, and nothing that could be an anomaly or
+    an unknown key, which passes. ``keyed`` holds the rows whose county keys are checked, by default ``caseload``.
+    """
     elig_obj, tml_obj, fact_obj = ".SILVER.SNAP_ELIGIBILITY", ".SILVER.SNAP_TIMELINESS", ".GOLD.FACT_SNAP_CASELOAD_MONTHLY"
     months = (
         caseload.select("agency_code", F.col("report_month").alias("month"))
@@ -136,7 +142,7 @@ def health_checks(caseload: DataFrame, processing: DataFrame, crosswalk: DataFra
     rate = M.monitor_rate_anomaly(processing)
     keys = star_keys(crosswalk)
     orphans = (
-        caseload.filter(P.is_valid_month("report_month"))
+        (caseload if keyed is None else keyed).filter(P.is_valid_month("report_month"))
         .withColumn("_name_key", F.upper(F.trim("county_name")))
         .join(keys, ["agency_code", "_name_key"], "left")
         .groupBy("agency_code", "report_month")
@@ -155,7 +161,28 @@ def health_checks(caseload: DataFrame, processing: DataFrame, crosswalk: DataFra
         _check(rate, "reporting_month", "METRIC", "APPLICATION_TIMELINESS_ANOMALY", tml_obj,
                F.round(F.col("baseline") * 100, 2), F.round(F.col("rate") * 100, 2)),
     ]
-    return reduce(DataFrame.unionByName, parts).join(months, ["agency_code", "month"], "left_semi")
+    found = reduce(DataFrame.unionByName, parts)
+    counties = crosswalk.groupBy("agency_code").agg(F.countDistinct("county_name").cast("string").alias("_counties"))
+    combos_expected = F.lit(str(presets.EXPECTED_REGION_TYPE_COMBOS))
+    # Domain, check, table, expected and actual value of the checks that a month without rows would lack.
+    empty = [
+        ("VOLUME_POPULATION", "ELIGIBILITY_COUNTY_COMPLETENESS", elig_obj, F.coalesce("_counties", F.lit("0")), "0"),
+        ("VOLUME_POPULATION", "TIMELINESS_REGION_TYPE_COMPLETENESS", tml_obj, combos_expected, "0"),
+        ("VOLUME", "CASELOAD_VOLUME_ANOMALY", elig_obj, F.lit(None), None),
+        ("MODEL", "CASELOAD_COUNTY_FK_INTEGRITY", fact_obj, F.lit("0"), "0"),
+        ("METRIC", "APPLICATION_TIMELINESS_ANOMALY", tml_obj, F.lit(None), None),
+    ]
+    rows = [
+        F.struct(
+            F.lit(domain).alias("health_domain"), F.lit(name).alias("check_name"),
+            F.concat("agency_code", F.lit(obj)).alias("object_name"), expected.cast("string").alias("expected_value"),
+            F.lit(actual).cast("string").alias("actual_value"), *M.with_status(F.lit(not name.endswith("COMPLETENESS"))),
+        )
+        for domain, name, obj, expected, actual in empty
+    ]
+    absent = months.join(counties, "agency_code", "left").select("agency_code", "month", F.inline(F.array(*rows)))
+    absent = absent.join(found.select("agency_code", "month", "check_name"), ["agency_code", "month", "check_name"], "left_anti")
+    return found.join(months, ["agency_code", "month"], "left_semi").unionByName(absent)
 
 
 def star_keys(crosswalk: DataFrame) -> DataFrame:
@@ -182,16 +209,9 @@ def stamp_run(checks: DataFrame, batch_id: str) -> DataFrame:
     )
 
 
-def history_path(spark: SparkSession) -> str:
-    return output_path(spark, "monitoring", "history")
-
-
-def append_history(spark: SparkSession, seed: DataFrame, new_rows: DataFrame) -> DataFrame:
+def append_history(spark: SparkSession, path: str, seed: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Append rows to the history table (seeded once from the loaded history); earlier rows are never rewritten."""
-    path = history_path(spark)
-    try:
-        spark.read.parquet(path).limit(1).collect()
-    except Exception:
+    if read_or_none(spark, path) is None:
         seed.select(*HISTORY_COLUMNS).write.parquet(path)
     new_rows.select(*HISTORY_COLUMNS).write.mode("append").parquet(path)
     return spark.read.parquet(path)
@@ -202,7 +222,7 @@ def monitoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     batch = f"RUN-{uuid.uuid4().hex[:12]}"
     rows = stamp_run(health_checks(t.caseload_reports, t.processing_reports, t.county_crosswalk), batch)
-    history = append_history(spark, t.monitoring_results, rows)
+    history = append_history(spark, source_path(spark, data_dir, "monitoring_history"), t.monitoring_results, rows)
     return history.filter(F.col("run_id").startswith(batch))
 
 
@@ -231,7 +251,9 @@ def monitoring_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one run (each agency's latest loaded month) to the history; returns the history after the append."""
     t = tables(spark, data_dir)
     latest, caseload, processing = latest_window(t.caseload_reports, t.processing_reports)
-    checks = health_checks(caseload, processing, t.county_crosswalk)
+    # Unknown keys count in whatever month they stand, so this check sees the whole table.
+    keyed = t.caseload_reports.join(latest, "agency_code").withColumn("report_month", F.col("month")).drop("month")
+    checks = health_checks(caseload, processing, t.county_crosswalk, keyed)
     batch = f"RUN-{uuid.uuid4().hex[:12]}"
     rows = stamp_run(checks.join(latest, ["agency_code", "month"], "left_semi"), batch)
-    return append_history(spark, t.monitoring_results, rows)
+    return append_history(spark, source_path(spark, data_dir, "monitoring_history"), t.monitoring_results, rows)

@@ -9,8 +9,6 @@ not write itself.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ from ..operators import conform, quality, star
 from ..operators import structure as S
 from ..operators.metrics import regional_extract
 from ..sources import landing as L
-from ..sources.storage import new_version, output_path, publish, run_folder
+from ..sources.storage import new_version, output_path, publish, read_or_none, run_folder, source_path
 from .common import cell_grid, tables
 
 BATCH_KEYS = ["agency_code", "report_month"]
@@ -72,8 +70,9 @@ def gate_and_publish(
 
 
 def silver_eligibility_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze eligibility → cleaned, standardised, typed county rows (not yet gated)."""
-    bronze, _ = conform.eligibility_bronze(cell_grid(spark, data_dir, "eligibility"))
+    """Cleaned, typed county rows of each agency-month's last readable workbook (not yet gated)."""
+    listing = tables(spark, data_dir).landing_files
+    bronze, _ = conform.eligibility_bronze(cell_grid(spark, data_dir, "eligibility"), listing)
     cleaned = conform.clean_eligibility(bronze)
     typed = conform.convert_eligibility(conform.standardize_eligibility(cleaned))
     return typed.drop("row_idx")
@@ -178,20 +177,18 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def caseload_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newly parsed Silver batch into the loaded caseload history.
+    """Merge the newly parsed Silver batch into the caseload history.
 
-    Rows of an agency and month present in the batch replace the history's rows
-    for that agency and month; other history rows stay; new agency-months are
-    added. The merged table is written to a new location and returned.
+    The history is kept by agency and month, first filled from the loaded table. The batch's
+    agencies and months replace the history's or are added; all others stay as they are stored.
     """
-    t = tables(spark, data_dir)
-    history = t.caseload_reports
-    batch = silver_eligibility_rows(spark, data_dir)
-    batch = batch.filter(F.col("report_month").isNotNull()).select(*history.columns)
-    replaced = batch.select(*BATCH_KEYS).distinct()
-    kept = history.join(replaced, BATCH_KEYS, "left_anti")
-    merged = kept.withColumn("_origin", F.lit("history")).unionByName(batch.withColumn("_origin", F.lit("batch")))
-    return publish(merged, output_path(spark, "silver", "caseload_history", uuid.uuid4().hex))
+    history = tables(spark, data_dir).caseload_reports
+    root = source_path(spark, data_dir, "caseload_history")
+    if current_manifest(spark, root) is None:
+        write_partitions(history.withColumn("_origin", F.lit("history")), root)
+    batch = silver_eligibility_rows(spark, data_dir).filter(F.col("report_month").isNotNull())
+    write_partitions(batch.select(*history.columns, F.lit("batch").alias("_origin")), root)
+    return read_partitioned(spark, root).select(*history.columns, "_origin")
 
 
 # ---------------------------------------------------------------- Gold
@@ -215,70 +212,59 @@ def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
-def incremental_month_refresh(spark: SparkSession, data_dir: str, since_epoch_seconds: int | None = None) -> DataFrame:
-    """Rebuild only the agency-months touched by newly landed eligibility files in the published caseload fact.
+def incremental_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the agency-months of the published caseload fact that newly landed eligibility files touch.
 
-    The fact is kept as partition folders (agency × month) plus an append-only
-    manifest naming, for each partition, the version folder that holds it. A
-    refresh writes the rebuilt partitions into a new version folder and appends
-    their manifest rows; every other partition keeps pointing at the files it had.
-
-    Newly landed files are those that arrived at or after ``since``; without it,
-    the revised workbooks (a later arrival for an agency and month that already
-    had one) are the new files, since the first build used the first versions.
-    Returns the refreshed partitions as now published.
+    The first run publishes the whole fact. Later runs take the workbooks that arrived since the last one, whether
+    new, revised or left without rows, and rebuild only their agency-months. Returns what this run rebuilt.
     """
     t = tables(spark, data_dir)
-    root = output_path(spark, "gold", "fact_caseload_by_month")
+    root = source_path(spark, data_dir, "fact_caseload_by_month")
     rows = star.matched_caseload(t.caseload_reports, t.county_crosswalk).select(
         "agency_code", "report_month", "county_fips", "month_key", *star.COUNT_AND_MONEY
     )
-    if current_manifest(spark, root) is None:
-        write_partitions(rows, root)
-    if since_epoch_seconds is None:
-        files = L.file_versions(t.landing_files).filter((F.col("dataset") == "eligibility") & (F.col("version") > 1))
+    files = L.workbook_months(t.landing_files).filter(F.col("dataset") == "eligibility")
+    newest = files.agg(F.max("modification_time").alias("taken_until"))
+    done = read_or_none(spark, f"{root}/_progress")
+    if done is None:
+        version = write_partitions(rows, root)
     else:
-        files = L.workbook_months(t.landing_files).filter(
-            (F.col("dataset") == "eligibility")
-            & (F.col("modification_time") >= F.timestamp_seconds(F.lit(since_epoch_seconds)))
-        )
-    touched = files.select("agency_code", "report_month").distinct()
-    write_partitions(rows.join(touched, BATCH_KEYS, "left_semi"), root)
-    return read_partitioned(spark, root).join(touched, BATCH_KEYS, "left_semi")
+        since = done.agg(F.max("taken_until")).first()[0]
+        arrived = files if since is None else files.filter(F.col("modification_time") > F.lit(since))
+        touched = arrived.select(*BATCH_KEYS).distinct()
+        version = write_partitions(rows.join(touched, BATCH_KEYS, "left_semi"), root, touched)
+    newest.write.mode("append").parquet(f"{root}/_progress")
+    return read_partitioned(spark, root, version)
+
 
+def write_partitions(rows: DataFrame, root: str, touched: DataFrame | None = None) -> str:
+    """Store rows by agency and month as a new version, and record which version each agency-month now has.
 
-def write_partitions(rows: DataFrame, root: str) -> None:
-    """Write rows as agency × month partitions of a new version and record them in the manifest."""
+    ``touched`` names agency-months that may have no rows any more; without it, those of the rows count.
+    """
     version = new_version()
-    folder = f"{root}/v_{version}"
-    # One file per agency-month: cluster the rows by the partition columns first.
-    rows.repartition(*BATCH_KEYS).write.partitionBy(*BATCH_KEYS).parquet(folder)
-    written = rows.select(*BATCH_KEYS).distinct().withColumn("version", F.lit(version))
-    written.write.mode("append").parquet(f"{root}/_manifest")
+    # Clusters the rows of an agency-month, and splits those that would make too large a task.
+    stored = rows.withColumn("version", F.lit(version)).hint("rebalance", *BATCH_KEYS)
+    stored.write.mode("append").partitionBy("version", *BATCH_KEYS).parquet(f"{root}/data")
+    if touched is None:
+        touched = rows.sparkSession.read.parquet(f"{root}/data").filter(F.col("version") == version).select(*BATCH_KEYS).distinct()
+    touched.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{root}/_manifest")
+    return version
 
 
 def current_manifest(spark: SparkSession, root: str) -> DataFrame | None:
     """Latest version per agency-month partition, or None before the first write."""
-    try:
-        manifest = spark.read.parquet(f"{root}/_manifest")
-        manifest.limit(1).collect()
-    except Exception:
-        return None
-    return manifest.groupBy(*BATCH_KEYS).agg(F.max("version").alias("version"))
+    manifest = read_or_none(spark, f"{root}/_manifest")
+    return None if manifest is None else manifest.groupBy(*BATCH_KEYS).agg(F.max("version").alias("version"))
 
 
-def read_partitioned(spark: SparkSession, root: str) -> DataFrame:
-    """The published partitions: each agency-month read from the version the manifest names."""
+def read_partitioned(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
+    """The current rows of each agency-month, or only of those that ``version`` wrote."""
     current = current_manifest(spark, root)
-    versions = [r[0] for r in current.select("version").distinct().collect()]
-    parts = [
-        spark.read.option("basePath", f"{root}/v_{v}").parquet(f"{root}/v_{v}").withColumn("version", F.lit(v))
-        for v in sorted(versions)
-    ]
-    data = parts[0]
-    for p in parts[1:]:
-        data = data.unionByName(p)
-    return data.join(F.broadcast(current), [*BATCH_KEYS, "version"], "left_semi").drop("version")
+    data = spark.read.parquet(f"{root}/data")
+    if version:
+        current, data = current.filter(F.col("version") == version), data.filter(F.col("version") == version)
+    return data.join(current, [*BATCH_KEYS, "version"], "left_semi").drop("version")
 
 
 # ---------------------------------------------------------------- extracts

@@ -7,12 +7,14 @@ back to a fresh temporary folder, which is then also used as checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 STORAGE_CONF = "spark.ledgerline.storage.dir"
 
@@ -74,6 +76,22 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([storage_root(spark), *parts])
 
 
+def source_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Lasting folder for what is kept about one data folder, so that sources never share state."""
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return output_path(spark, "sources", key, *parts)
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh folder for one run, so runs never clean up after each other."""
     return output_path(spark, "runs", kind, new_version())
@@ -104,10 +122,8 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Latest published version of the table at ``path`` (one tiny aggregate), or None."""
-    try:
-        return spark.read.parquet(f"{path}/_versions").agg(F.max("version")).first()[0]
-    except Exception:
-        return None
+    versions = read_or_none(spark, f"{path}/_versions")
+    return None if versions is None else versions.agg(F.max("version")).first()[0]
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -100,20 +100,3 @@ def typed_load(df: DataFrame, types: dict[str, str], keep: list[str] | None = No
     ]
     return df.select(*(keep or []), *cols)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer partitions than the cluster's parallelism.
-
-    A small table stored as one unsplittable file is read by a single task; the
-    string parsing that follows is CPU-bound, so it is spread first. A large scan
-    already has many partitions and is left as it is (no extra shuffle).
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) leave partitioning to the server.
-        return df
-    if partitions < parallelism:
-        return df.repartition(parallelism)
-    return df

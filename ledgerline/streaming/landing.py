@@ -21,19 +21,11 @@ LANDING_SCHEMA = (
 )
 
 
-def landing_stream(spark: SparkSession, source: str, files_per_batch: int = 1, pattern: str | None = None) -> DataFrame:
-    """Stream of listing rows from Parquet files in the folder ``source``, oldest files first.
-
-    ``pattern`` restricts the stream to file names matching a glob.
-    """
-    reader = (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-    )
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(source)
+def landing_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Stream of listing rows from the table ``source``, a folder of Parquet files or one file; a run takes all that are new."""
+    folder, _, name = source.rstrip("/").rpartition("/")
+    # As a pattern, the path may also be that of a single file.
+    return spark.readStream.schema(LANDING_SCHEMA).parquet(f"{folder}/{{{name}}}")
 
 
 def accepted_workbooks(listing: DataFrame) -> DataFrame:
@@ -48,10 +40,10 @@ def accepted_workbooks(listing: DataFrame) -> DataFrame:
     )
 
 
-def run_landing_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, pattern: str | None = None) -> None:
+def run_landing_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
     """Append accepted workbooks to an append-only Parquet table; runs until the source is drained."""
     query = (
-        accepted_workbooks(landing_stream(spark, source, pattern=pattern))
+        accepted_workbooks(landing_stream(spark, source))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -71,7 +63,7 @@ def arrival_counts(listing: DataFrame) -> DataFrame:
     )
 
 
-def run_late_arrivals(spark: SparkSession, source: str, sink: str, checkpoint: str, pattern: str | None = None) -> None:
+def run_late_arrivals(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
     """Maintain arrival counts as files stream in; no watermark, so late files are always counted.
 
     The state holds one row per dataset and day. Each micro-batch writes the full
@@ -84,7 +76,7 @@ def run_late_arrivals(spark: SparkSession, source: str, sink: str, checkpoint: s
         publish(batch, sink)
 
     query = (
-        arrival_counts(landing_stream(spark, source, pattern=pattern))
+        arrival_counts(landing_stream(spark, source))
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)

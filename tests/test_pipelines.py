@@ -138,12 +138,11 @@ def test_health_checks_give_seven_rows_per_agency_month(spark):
     by_month = {}
     for r in rows:
         by_month.setdefault(str(r["reporting_month"]), set()).add(r["check_name"])
-    # A month without timeliness rows has no timeliness completeness or anomaly row; its arrival check fails.
-    timeliness_only = {"TIMELINESS_REGION_TYPE_COMPLETENESS", "APPLICATION_TIMELINESS_ANOMALY"}
-    assert by_month == {"2024-01-01": set(EXPECTED_CHECKS), "2024-02-01": set(EXPECTED_CHECKS) - timeliness_only}
+    assert len(rows) == 14 and by_month == {"2024-01-01": set(EXPECTED_CHECKS), "2024-02-01": set(EXPECTED_CHECKS)}
     feb = {r["check_name"]: r["status"] for r in rows if str(r["reporting_month"]) == "2024-02-01"}
     assert feb["TIMELINESS_MONTH_ARRIVAL"] == "FAIL" and feb["ELIGIBILITY_MONTH_ARRIVAL"] == "PASS"
-    assert feb["ELIGIBILITY_COUNTY_COMPLETENESS"] == "FAIL"
+    assert feb["ELIGIBILITY_COUNTY_COMPLETENESS"] == feb["TIMELINESS_REGION_TYPE_COMPLETENESS"] == "FAIL"
+    assert feb["APPLICATION_TIMELINESS_ANOMALY"] == "PASS"
     assert {r["severity"] for r in rows if r["status"] == "FAIL"} == {"HIGH"}
 
 
@@ -160,3 +159,33 @@ def test_append_window_gives_the_same_latest_checks_as_the_full_history(spark, d
                  .join(latest, ["agency_code", "month"], "left_semi").collect())
     assert got == expected and len(got) > 0
     assert caseload.select("report_month").distinct().count() <= 4 * latest.count()
+
+
+def test_county_keys_are_dense_in_a_written_large_dimension(spark):
+    from ledgerline.operators.star import dim_county
+
+    n, path = 400_000, tempfile.mkdtemp(prefix="county-") + "/dim"
+    rows = spark.range(n).selectExpr("lpad(cast((id * 7919) % 400000 as string), 10, '0') county_fips", "'A' agency_code",
+                                     "cast(id as string) county_name", "'01' region_code")
+    dim_county(rows).write.parquet(path)
+    got = spark.read.parquet(path)
+    assert got.count() == n and got.filter(F.col("county_key") != F.col("county_fips").cast("long") + 1).count() == 0
+
+
+def test_jobs_that_keep_state_add_nothing_when_run_again(spark, data_root):
+    from ledgerline.plans import pipelines, streams
+
+    folder = f"{data_root}/sf0.001"
+    assert streams.landing_stream_ingest(spark, folder).count() == streams.landing_stream_ingest(spark, folder).count() > 0
+    assert sorted(streams.late_arrival_stream(spark, folder).collect()) == sorted(streams.late_arrival_stream(spark, folder).collect())
+    assert pipelines.incremental_month_refresh(spark, folder).count() > 0
+    assert pipelines.incremental_month_refresh(spark, folder).count() == 0
+
+
+def test_history_takes_one_workbook_for_each_month(spark, data_root):
+    from ledgerline.plans.pipelines import caseload_history_upsert, silver_eligibility_rows
+
+    folder = f"{data_root}/sf0.001"
+    files = silver_eligibility_rows(spark, folder).groupBy("agency_code", "report_month").agg(F.countDistinct("source_file").alias("n"))
+    assert files.count() > 0 and files.filter("n > 1").count() == 0
+    assert caseload_history_upsert(spark, folder).count() == caseload_history_upsert(spark, folder).count()
