@@ -93,7 +93,7 @@ def components(links: DataFrame) -> DataFrame:
     return written(out)
 
 
-def linked_groups(keys: DataFrame, link: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def linked_groups(keys: DataFrame, link: Callable[[DataFrame], DataFrame], percent: int, finer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(id, label) of the records that ``link`` connects among those that share a key.
 
     ``keys``: (key, id, n, place), the key being the one at ``place``, from 0, among the record's n
@@ -101,6 +101,10 @@ def linked_groups(keys: DataFrame, link: Callable[[DataFrame], DataFrame], perce
     those whose similarity is at least ``percent`` / 100. At the first key that two records share,
     no more than the items from there on can be common; a pair that this rules out is left alone.
     Every other pair with a common key is either compared or already in one group.
+
+    Keys that say little about likeness, such as MinHash bands, leave many unlike records under one key. ``finer``
+    takes the records (id, label) still in different groups and returns (key, id, n, place, label) with
+    keys of which any two similar records share one; only those then meet.
     """
     twice = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     shared = written(keys.join(twice, "key").distinct(), "shared_keys")
@@ -112,6 +116,8 @@ def linked_groups(keys: DataFrame, link: Callable[[DataFrame], DataFrame], perce
     labelled = shared.join(components(links), "id", "left").withColumn("label", F.coalesce("label", "id"))
     mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     labelled = written(labelled.join(mixed.select("key"), "key"))
+    if finer:
+        labelled = written(finer(labelled.select("id", "label").distinct()))
     others = labelled.select("key", F.struct("place", "id", "n", "label").alias("other"))
     rest = _pairs(labelled.join(others, "key").where(f"label < other.label and {possible}"))
     return components(links.unionByName(written(link(written(rest)))))

@@ -70,8 +70,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80, size: int = 5, least_word
                         key = ta.mix(key ^ np.minimum.reduceat(own * f, starts))
                     yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(ids)], names=["key", "id"])
 
-    def link(pairs: DataFrame) -> DataFrame:
-        wanted = slot_filter(pairs.select("a").union(pairs.select("b")))
+    def sets(ids: DataFrame) -> DataFrame:
+        """(id, n, items): the shingles of at least the given sets."""
+        wanted = slot_filter(ids)
 
         def sets_of(batches):
             for batch in batches:
@@ -81,14 +82,24 @@ def repeated_lines(docs: DataFrame, percent: int = 80, size: int = 5, least_word
                     items = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(count[keep]))).astype(np.int32)), pa.array(values[np.repeat(keep, count)].view(np.int64)))
                     yield pa.record_batch([pa.array(sets[keep]), pa.array(count[keep]), items], names=["id", "n", "items"])
 
-        sets = docs.mapInArrow(sets_of, "id long, n long, items array<long>")
-        sets = sets.groupBy("id").agg(F.first("n").alias("n"), F.first("items").alias("items"))
-        return overlap_links(pairs, sets.withColumn("fragment", F.lit(0)), percent)
+        found = docs.mapInArrow(sets_of, "id long, n long, items array<long>")
+        return found.groupBy("id").agg(F.first("n").alias("n"), F.first("items").alias("items"))
+
+    def link(pairs: DataFrame) -> DataFrame:
+        return overlap_links(pairs, sets(pairs.select("a").union(pairs.select("b"))).withColumn("fragment", F.lit(0)), percent)
+
+    def rare_shingles(records: DataFrame) -> DataFrame:
+        """The rarest shingles of each record: two similar sets share one of the first n - ceil(t * n) + 1 in any fixed order."""
+        items = written(sets(records.select("id")).join(records, "id").select("id", "label", "n", F.explode("items").alias("key")), "line_shingles")
+        times = items.groupBy("key").agg(F.count("*").alias("times"))
+        place = F.row_number().over(Window.partitionBy("id").orderBy("times", "key")) - 1
+        placed = items.join(times, "key").withColumn("place", place).where(f"times > 1 and place <= n - ceil({percent} * n / 100)")
+        return placed.select("key", "id", "n", "place", "label")
 
     lines = written(docs.mapInArrow(occurrences, "id long, line long, rank long, n_words long, set_id long"), "lines").distinct()
     keys = written(docs.mapInArrow(bands, "key long, id long"), "line_bands")
     keys = keys.select("key", "id", F.lit(1).cast("long").alias("n"), F.lit(0).cast("long").alias("place"))
-    groups = linked_groups(keys, link, percent).withColumnRenamed("id", "set_id")
+    groups = linked_groups(keys, link, percent, rare_shingles).withColumnRenamed("id", "set_id")
     lines = lines.join(groups, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")).drop("set_id")
     spot = F.struct("id", "line")
     firsts = lines.groupBy("label").agg(F.min(spot).alias("first"), F.max(spot).alias("last")).where("first <> last")
