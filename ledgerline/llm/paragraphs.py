@@ -2,7 +2,9 @@
 
 A paragraph is one line of a text. Lines with equal word shingles are one record; MinHash bands
 propose similar ones among longer lines, their exact Jaccard similarity decides, and linked
-lines form one group. Adjacent repeated lines make up a passage, which counts from ``least_words`` words on.
+lines form one group. A passage can also begin or end within a line; there, sentences found again word for
+word in another text count as repeated. Adjacent repeated sentences make up a passage, which
+counts from ``least_words`` words on.
 """
 
 from __future__ import annotations
@@ -20,41 +22,65 @@ from ledgerline.sources.tables import read_table
 BANDS, ROWS = 8, 3
 #: With fewer words, one changed word always brings the similarity of 5-word shingles below 0.8.
 BAND_WORDS = 13
+STOP = np.isin(np.arange(256), [ord(c) for c in ".!?"])
+#: A sentence begins after a line break, or after a stop and a space.
+SENTENCE_BREAK = r"(?<=\n|[.!?] )"
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _sets(w: ta.Words, data: np.ndarray, bounds: np.ndarray, size: int):
+    """(words, shingles, where each part's begin, set ids) of the parts that begin at ``bounds``."""
+    first = np.searchsorted(w.starts, np.append(bounds, len(data)))
+    values, begins = ta.distinct_sorted(*ta.shingles(w.hashes, first, size))
+    return np.diff(first), values, begins, ta.set_ids(values, begins)
+
+
 def _lines(batch: pa.RecordBatch, size: int):
-    """(row of each line, line number, words, shingles, where each line's begin, set ids), slice by slice."""
-    for low, _, data, offsets in ta.slices(batch.column(1)):
-        w = ta.words(data, offsets)
-        bounds, owner = ta.line_bounds(data, offsets)
-        first = np.searchsorted(w.starts, np.append(bounds, len(data)))
-        number = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        values, begins = ta.distinct_sorted(*ta.shingles(w.hashes, first, size))
-        yield low + owner, number, np.diff(first), values, begins, ta.set_ids(values, begins)
-
-
-def repeated_lines(docs: DataFrame, percent: int = 80, size: int = 5, least_words: int = 50) -> DataFrame:
-    """(id, line, n_words, first_id, first_line, removed) for each line of a repeated passage.
-
-    The first two columns of ``docs`` are an integer id and a text; others are ignored. A line is repeated
-    if another line of any text belongs to its group; the group's first line (smallest id, then line
-    number) stays, the others are ``removed``. Repeated lines that follow each other, blank lines aside,
-    form a passage; passages with fewer than ``least_words`` words are left out. Null, empty and
-    blank texts have no lines. Rows with the same id count as one text.
+    """(words, shingles, where each line's begin, set ids) of all lines, slice by slice."""
+    for _, _, data, offsets in ta.slices(batch.column(1)):
+        yield _sets(ta.words(data, offsets), data, ta.line_bounds(data, offsets)[0], size)
+
+
+def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each sentence begins, and the text it belongs to; cuts as ``SENTENCE_BREAK`` does."""
+    last = data == 0x0A
+    last[1:] |= (data[1:] == 0x20) & STOP[data[:-1]]
+    edges = offsets[:-1][offsets[:-1] < len(data)]
+    last[edges] = data[edges] == 0x0A
+    return ta.line_bounds(data, offsets, last)
+
+
+def repeated_passages(docs: DataFrame, percent: int = 80, size: int = 5, least_words: int = 40) -> DataFrame:
+    """(id, sentence, line, n_words, first_id, removed) for each sentence of a repeated passage.
+
+    The first two columns of ``docs`` are an integer id and a text; others are ignored. Sentences and lines are
+    numbered from 0 within a text. A sentence is repeated if its line's group has another line in any text, or if
+    another text has the same sentence; first_id is the smallest id that has either. Repeated sentences
+    that follow each other, blank ones aside, form a passage; passages with fewer than ``least_words`` words
+    are left out. The default finds passages of 50 words, as a sentence cut at either end does not count.
+    What stands earlier (smaller id, then place) stays; passages of later sentences are ``removed``. Null, empty
+    and blank texts have no sentences. Rows with the same id count as one text.
     """
     docs = docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text"))
 
     def occurrences(batches):
         for batch in batches:
-            for row, number, n, _, _, sets in _lines(batch, size):
+            for low, _, data, offsets in ta.slices(batch.column(1)):
+                w = ta.words(data, offsets)
+                lines, line_owner = ta.line_bounds(data, offsets)
+                line_sets = _sets(w, data, lines, size)[3]
+                bounds, owner = _sentences(data, offsets)
+                n, _, _, sets = _sets(w, data, bounds, size)
                 has = n > 0
-                rank = np.cumsum(has)[has]  # counts lines with words, so that blank ones do not part a passage
-                yield pa.record_batch([batch.column(0).take(pa.array(row[has])), pa.array(number[has]), pa.array(rank), pa.array(n[has]), pa.array(sets[has])], names=["id", "line", "rank", "n_words", "set_id"])
+                first = np.searchsorted(owner, owner)
+                seen = np.concatenate(([0], np.cumsum(has)))  # only sentences with words, so that blank ones do not part a passage
+                line = np.searchsorted(lines, bounds, "right") - 1
+                columns = [np.arange(len(owner)) - first, line - np.searchsorted(line_owner, owner), seen[1:] - seen[first], n, sets, line_sets[line]]
+                yield pa.record_batch([batch.column(0).take(pa.array(low + owner[has])), *(pa.array(c[has]) for c in columns)], names=["id", "sentence", "line", "rank", "n_words", "sentence_set", "line_set"])
 
     def bands(batches):
         for batch in batches:
-            for _, _, n, values, begins, sets in _lines(batch, size):
+            for n, values, begins, sets in _lines(batch, size):
                 at = np.flatnonzero(n >= BAND_WORDS)
                 at = at[np.unique(sets[at], return_index=True)[1]]
                 if not len(at):
@@ -76,7 +102,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, size: int = 5, least_word
 
         def sets_of(batches):
             for batch in batches:
-                for _, _, n, values, begins, sets in _lines(batch, size):
+                for n, values, begins, sets in _lines(batch, size):
                     keep = maybe_in(wanted, sets) & (n >= BAND_WORDS)
                     count = np.diff(begins)
                     items = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(count[keep]))).astype(np.int32)), pa.array(values[np.repeat(keep, count)].view(np.int64)))
@@ -96,29 +122,39 @@ def repeated_lines(docs: DataFrame, percent: int = 80, size: int = 5, least_word
         placed = items.join(times, "key").withColumn("place", place).where(f"times > 1 and place <= n - ceil({percent} * n / 100)")
         return placed.select("key", "id", "n", "place", "label")
 
-    lines = written(docs.mapInArrow(occurrences, "id long, line long, rank long, n_words long, set_id long"), "lines").distinct()
     keys = written(docs.mapInArrow(bands, "key long, id long"), "line_bands")
     keys = keys.select("key", "id", F.lit(1).cast("long").alias("n"), F.lit(0).cast("long").alias("place"))
-    groups = linked_groups(keys, link, percent, rare_shingles).withColumnRenamed("id", "set_id")
-    lines = lines.join(groups, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")).drop("set_id")
-    spot = F.struct("id", "line")
-    firsts = lines.groupBy("label").agg(F.min(spot).alias("first"), F.max(spot).alias("last")).where("first <> last")
-    found = written(lines.join(firsts.drop("last"), "label"), "repeated_lines")
-    run = F.col("rank") - F.row_number().over(Window.partitionBy("id").orderBy("rank", "line"))
-    words = F.sum("n_words").over(Window.partitionBy("id", "run"))
-    found = found.withColumn("run", run).withColumn("passage_words", words).where(F.col("passage_words") >= least_words)
-    return found.select("id", "line", "n_words", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"), (F.struct("id", "line") != F.col("first")).alias("removed"))
+    groups = linked_groups(keys, link, percent, rare_shingles).withColumnRenamed("id", "line_set")
+    schema = "id long, sentence long, line long, rank long, n_words long, sentence_set long, line_set long"
+    parts = written(docs.mapInArrow(occurrences, schema), "sentences").distinct()
+    parts = parts.join(groups, "line_set", "left").withColumn("label", F.coalesce("label", "line_set")).drop("line_set")
+    line, sentence = F.struct("id", "line"), F.struct("id", "sentence")
+    by_line = parts.groupBy("label").agg(F.min(line).alias("first_line"), F.max(line).alias("last")).where("first_line <> last").drop("last")
+    by_sentence = parts.groupBy("sentence_set").agg(F.min(sentence).alias("first_sentence"), F.max("id").alias("last")).where("first_sentence.id <> last").drop("last")
+    found = parts.join(by_line, "label", "left").join(by_sentence, "sentence_set", "left").where("first_line is not null or first_sentence is not null")
+    later = F.coalesce(line != F.col("first_line"), F.lit(False)) | F.coalesce(sentence != F.col("first_sentence"), F.lit(False))
+    first_id = F.least("first_line.id", "first_sentence.id").alias("first_id")
+    found = written(found.select("id", "sentence", "line", "rank", "n_words", first_id, later.alias("later")), "repeated_sentences")
+
+    def words_in_run(*by: str) -> DataFrame:
+        """Words of the run of adjacent sentences that agree in ``by``."""
+        run = F.col("rank") - F.row_number().over(Window.partitionBy(*by).orderBy("rank", "sentence"))
+        return found.withColumn("run", run).withColumn("words", F.sum("n_words").over(Window.partitionBy(*by, "run"))).drop("run")
+
+    found = words_in_run("id").where(F.col("words") >= least_words)
+    found = words_in_run("id", "later")
+    return found.select("id", "sentence", "line", "n_words", "first_id", (F.col("later") & (F.col("words") >= least_words)).alias("removed"))
 
 
 def recurring_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the passages of 50 or more words that recur in the documents, and which of them to remove."""
-    return repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).withColumnRenamed("id", "doc_id").withColumnRenamed("first_id", "first_doc_id")
+    """Every sentence of the passages of 50 or more words that recur in the documents, and which of them to remove."""
+    return repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text")).withColumnRenamed("id", "doc_id").withColumnRenamed("first_id", "first_doc_id")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with repeated passages cut down to their first occurrence; a text that had nothing else goes."""
-    gone = repeated_lines(docs.select("doc_id", "text")).where("removed").groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("line").alias("gone"))
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("gone", i.cast("long"))), "\n")
+    gone = repeated_passages(docs.select("doc_id", "text")).where("removed").groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("sentence").alias("gone"))
+    kept = F.array_join(F.filter(F.split("text", SENTENCE_BREAK, -1), lambda x, i: ~F.array_contains("gone", i.cast("long"))), "")
     docs = docs.join(gone, "doc_id", "left")
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept)
     out = docs.withColumn("text", text).where(r"gone is null or text rlike '[^\\s]'")

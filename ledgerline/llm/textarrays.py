@@ -120,9 +120,12 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
 
 
-def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each line of each text begins, and the text it belongs to; a text without bytes has one line."""
-    breaks = np.flatnonzero(data == 0x0A)
+def line_bounds(data: np.ndarray, offsets: np.ndarray, last: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where each line of each text begins, and the text it belongs to; a text without bytes has one line.
+
+    ``last`` marks the last bytes of other parts than lines.
+    """
+    breaks = np.flatnonzero(data == 0x0A if last is None else last)
     bounds = np.sort(np.concatenate((breaks + 1, offsets[:-1])), kind="stable")
     return bounds, np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(breaks, offsets)) + 1)
 

@@ -88,17 +88,31 @@ def test_components_follow_paths_of_any_length(spark, monkeypatch):
 
 
 def test_repeated_passages_are_cut_once(spark, docs, empty):
-    from ledgerline.llm.paragraphs import cut_repeats, repeated_lines
+    from ledgerline.llm.paragraphs import cut_repeats, repeated_passages
 
     passage = " ".join(f"p{i}" for i in range(60))
     changed = passage.replace("p59", "other")
     data = [(1, f"first own line\n{passage}", "s"), (2, f"{changed}\nsecond own line", "s"), (3, passage, "s"), (4, "short\nline", "s"), (5, "short\nline", "s"), (6, None, "s")]
     frame = spark.createDataFrame([(*r, None if r[1] is None else len(r[1])) for r in data], "doc_id long, text string, source string, n_chars long")
-    got = {(r.id, r.line, r.first_id, r.removed) for r in repeated_lines(frame).collect()}
+    got = {(r.id, r.line, r.first_id, r.removed) for r in repeated_passages(frame).collect()}
     assert got == {(1, 1, 1, False), (2, 0, 1, True), (3, 0, 1, True)}
     kept = {r.doc_id: (r.text, r.n_chars) for r in cut_repeats(spark, frame, "").collect()}
     assert kept == {1: (data[0][1], len(data[0][1])), 2: ("second own line", 15), 4: ("short\nline", 10), 5: ("short\nline", 10), 6: (None, None)}
-    assert repeated_lines(empty).count() == 0
+    assert repeated_passages(empty).count() == 0
+
+
+def test_passages_within_lines_are_found(spark):
+    """The passage stands between other words of one line; one document comes twice."""
+    from ledgerline.llm.paragraphs import cut_repeats, repeated_passages
+
+    passage = " ".join(" ".join(f"s{k}w{i}" for i in range(9)) + "." for k in range(6))
+    own = lambda c: " ".join(f"{c}{i}" for i in range(50))
+    data = [(1, f"{own('a')}. {passage} {own('b')}"), (2, f"\n{own('c')} {passage} {own('d')}"), (2, f"\n{own('c')} {passage} {own('d')}"), (3, f"{own('e')}. s0w1. {own('f')}")]
+    frame = spark.createDataFrame([(i, t, len(t)) for i, t in data], "doc_id long, text string, n_chars long")
+    got = sorted((r.id, r.sentence, r.line, r.first_id, r.removed) for r in repeated_passages(frame).collect())
+    assert got == [(1, k, 0, 1, False) for k in range(2, 7)] + [(2, k, 1, 1, True) for k in range(2, 7)]
+    kept = {r.doc_id: r.text for r in cut_repeats(spark, frame, "").collect()}
+    assert kept == {1: data[0][1], 2: f"\n{own('c')} {passage[: passage.index('.')]}. {own('d')}", 3: data[3][1]}
 
 
 def test_quality_counts_equal_plain_counts(docs, rows, empty, tokenizers):
