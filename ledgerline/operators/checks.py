@@ -272,6 +272,26 @@ def rule_reference_member_detail(caseload: DataFrame, crosswalk: DataFrame) -> D
     )
 
 
+def check_source_coverage(caseload: DataFrame, processing: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Months, governed regions and county names of the loaded tables that no dimension row covers, with their rows."""
+
+    def found(rows: DataFrame, kind: str, value: str) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), "agency_code", F.col(value).alias("value"))
+
+    months = found(caseload, "month", "report_month").unionByName(found(processing, "month", "reporting_month"))
+    months = months.filter(~P.is_valid_month("value"))
+    regions = found(processing.filter(F.col("region").isin(presets.GOVERNED_REGIONS)), "region", "region")
+    known = star.dim_region(crosswalk).select("agency_code", F.col("region_code").alias("value"))
+    names = found(caseload, "county", "county_name").withColumn("_key", space_trim_key("value"))
+    counties = crosswalk.select("agency_code", space_trim_key("county_name").alias("_key"))
+    missing = [
+        months,
+        regions.join(known, ["agency_code", "value"], "left_anti"),
+        names.join(counties, ["agency_code", "_key"], "left_anti").drop("_key"),
+    ]
+    return reduce(DataFrame.unionByName, missing).groupBy("kind", "agency_code", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def reconcile_view_totals(processing: DataFrame, caseload: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Fact and semantic-view row counts and measure sums side by side, one row per agency.
 

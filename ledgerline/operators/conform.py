@@ -6,6 +6,8 @@ so the conversion of every cell is one fused projection.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,22 +67,43 @@ def eligibility_file_plan(cells: DataFrame) -> DataFrame:
     return cut_lineage(plan)
 
 
+def arrivals(listing: DataFrame) -> DataFrame:
+    """When each file of the landing folder arrived (last)."""
+    return listing.groupBy(F.col("path").alias("source_path")).agg(F.max("modification_time").alias("modification_time"))
+
+
 def accepted_versions(plan: DataFrame, listing: DataFrame) -> DataFrame:
-    """Readable workbooks with their place among those of the same agency and month, by arrival, and how many there are."""
-    arrived = listing.select(F.col("path").alias("source_path"), "modification_time")
-    files = plan.filter(F.col("reason").isNull()).join(arrived, "source_path")
+    """Readable workbooks with their place among those of the same agency and month, by arrival, and how many there are.
+
+    Workbooks that the listing does not name count as the earliest.
+    """
+    files = plan.filter(F.col("reason").isNull()).join(arrivals(listing), "source_path", "left")
     month = Window.partitionBy("agency_code", "report_month")
     files = files.withColumn("version", F.row_number().over(month.orderBy("modification_time", "source_path")))
     return files.withColumn("versions", F.count(F.lit(1)).over(month))
 
 
-def eligibility_bronze(cells: DataFrame, listing: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def last_timeliness_workbooks(detail: DataFrame, listing: DataFrame) -> DataFrame:
+    """Detail rows (``agency_code, source_path, reporting_month``) of the last workbook of each agency and month.
+
+    Only workbooks with detail rows and a readable month count; those that the listing does not name are the earliest.
+    """
+    keys = ["agency_code", "reporting_month"]
+    files = detail.filter(F.col("reporting_month").isNotNull()).select(*keys, "source_path").distinct()
+    latest = F.max_by("source_path", F.struct("modification_time", "source_path")).alias("source_path")
+    last = files.join(arrivals(listing), "source_path", "left").groupBy(*keys).agg(latest)
+    return detail.join(last, [*keys, "source_path"], "left_semi")
+
+
+def eligibility_bronze(
+    cells: DataFrame, listing: DataFrame | None = None, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Bronze eligibility rows and the rejected files with their reason.
 
     Per workbook: the chosen sheet, row 1 as header (row 0 dropped), data rows from
     row 2 through the first 'State Total' row, month from the file name. Values
     are kept verbatim by position. With a ``listing`` of the landing folder, only the last readable
-    workbook of each agency and month is taken.
+    workbook of each agency and month is taken. ``keep`` names further columns of the grid to carry along.
     """
     plan = eligibility_file_plan(cells)
     accepted = plan.filter(F.col("reason").isNull())
@@ -91,6 +114,7 @@ def eligibility_bronze(cells: DataFrame, listing: DataFrame | None = None) -> tu
         (F.col("row_idx") >= 2) & (F.col("row_idx") <= F.col("total_row_idx"))
     )
     bronze = rows.select(
+        *keep,
         "agency_code",
         P.base_name("source_path").alias("source_file"),
         "row_idx",
@@ -101,15 +125,14 @@ def eligibility_bronze(cells: DataFrame, listing: DataFrame | None = None) -> tu
     return bronze, rejected
 
 
-def timeliness_bronze(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+def timeliness_bronze(cells: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Bronze timeliness rows (sheet 0, positional cells kept) and files rejected for an unreadable month."""
-    files = workbook_files(cells).withColumn("report_month", P.period_from_name(P.base_name("source_path")))
-    accepted = files.filter(F.col("report_month").isNotNull()).select("source_path", "report_month")
-    rows = S.first_sheet(cells).join(accepted, "source_path")
-    bronze = rows.select(
-        "agency_code", P.base_name("source_path").alias("source_file"), "row_idx", "report_month", "cells"
+    month = P.period_from_name(P.base_name("source_path"))
+    rows = S.first_sheet(cells).filter(S.is_workbook("source_path")).withColumn("report_month", month)
+    bronze = rows.filter(F.col("report_month").isNotNull()).select(
+        *keep, "agency_code", P.base_name("source_path").alias("source_file"), "row_idx", "report_month", "cells"
     )
-    rejected = files.filter(F.col("report_month").isNull()).select(
+    rejected = workbook_files(cells).filter(month.isNull()).select(
         "agency_code", "source_path", F.lit("NO_PERIOD").alias("reason")
     )
     return bronze, rejected
@@ -186,9 +209,10 @@ def clean_eligibility(bronze: DataFrame, excluded=presets.EXCLUDED_ENTITIES) ->
     return bronze.filter(~all_blank & ~non_geo)
 
 
-def rename_timeliness(detail: DataFrame) -> DataFrame:
+def rename_timeliness(detail: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Silver names and types for timeliness detail rows, with the month from the file name."""
     return detail.select(
+        *keep,
         "source_path",
         "row_idx",
         "processing_type",

@@ -134,16 +134,20 @@ def monitor_volume_anomaly(caseload: DataFrame, threshold: float = presets.VOLUM
     )
 
 
-def monitor_rate_anomaly(processing: DataFrame, threshold: float = presets.RATE_ANOMALY_THRESHOLD) -> DataFrame:
-    """Applications timeliness against the pooled rate of the previous three calendar months."""
-    rows = processing.filter(
+def regional_applications(processing: DataFrame) -> DataFrame:
+    """Applications rows of geographic regions with a valid month."""
+    return processing.filter(
         (F.col("processing_type") == presets.BENCHMARK_TYPE)
         & F.col("region").isNotNull()
         & ~F.col("region").isin(presets.NON_GEOGRAPHIC_UNITS)
         & P.is_valid_month("reporting_month")
     )
+
+
+def monitor_rate_anomaly(processing: DataFrame, threshold: float = presets.RATE_ANOMALY_THRESHOLD) -> DataFrame:
+    """Applications timeliness against the pooled rate of the previous three calendar months."""
     monthly = (
-        rows.groupBy("agency_code", "reporting_month")
+        regional_applications(processing).groupBy("agency_code", "reporting_month")
         .agg(F.sum("timely_count").alias("_t"), F.sum("disposed_count").alias("_d"))
         .withColumn("_mi", P.month_index("reporting_month"))
     )
@@ -168,6 +172,71 @@ def monitor_rate_anomaly(processing: DataFrame, threshold: float = presets.RATE_
     )
 
 
+def rate_change_drivers(processing: DataFrame) -> DataFrame:
+    """How many points each region adds to an unusual move of an agency's Applications timeliness.
+
+    A region's effect is its timely count beyond what the baseline rate would give, as a share of the
+    month's disposed count, less the same in the baseline months; the effects add up to the whole move.
+    """
+    regional = (
+        regional_applications(processing)
+        .groupBy("agency_code", "region", P.month_index("reporting_month").alias("_mi"))
+        .agg(F.coalesce(F.sum("disposed_count"), F.lit(0)).alias("_d"), F.coalesce(F.sum("timely_count"), F.lit(0)).alias("_t"))
+    )
+    month = P.month_index("reporting_month")
+    moved = monitor_rate_anomaly(processing).filter(F.col("status") == "WARN").select(
+        "agency_code", "reporting_month", month.alias("_month"),
+        F.explode(F.sequence(month - presets.ANOMALY_LOOKBACK_MONTHS, month)).alias("_mi"),
+    )
+    now = F.col("_mi") == F.col("_month")
+    sums = moved.join(regional, ["agency_code", "_mi"]).groupBy("agency_code", "reporting_month", "region").agg(*[
+        F.coalesce(F.sum(F.when(when, F.col(c))), F.lit(0)).alias(name)
+        for name, c, when in (
+            ("disposed", "_d", now), ("timely", "_t", now), ("baseline_disposed", "_d", ~now), ("baseline_timely", "_t", ~now),
+        )
+    ])
+    whole = Window.partitionBy("agency_code", "reporting_month")
+    baseline = F.sum("baseline_timely").over(whole) / F.sum("baseline_disposed").over(whole)
+
+    def beyond(timely: str, disposed: str) -> Column:
+        return (F.col(timely) - F.col("_baseline") * F.col(disposed)) / F.sum(disposed).over(whole)
+
+    effect = 100 * (beyond("timely", "disposed") - beyond("baseline_timely", "baseline_disposed"))
+    return sums.withColumn("_baseline", baseline).withColumn("effect_points", effect).drop("_baseline")
+
+
+def monitor_incidents(history: DataFrame) -> DataFrame:
+    """Unbroken series of calendar months in which a check warned or failed, per agency and check.
+
+    The last result of a month counts. A month with another status, or without a result, ends a series.
+    """
+    keys = ["agency_code", "check_name"]
+    month = F.trunc("reporting_month", "month")
+    level = F.when(F.col("status") == "FAIL", 2).when(F.col("status") == "WARN", 1).otherwise(0)
+    last = F.max(F.struct("run_timestamp", "run_id", level.alias("level")))
+    monthly = (
+        history.filter(F.col("reporting_month").isNotNull())
+        .groupBy(*keys, month.alias("month"))
+        .agg(last["level"].alias("level"))
+        .withColumn("latest", F.max("month").over(Window.partitionBy(*keys)))
+        .filter(F.col("level") > 0)
+    )
+    ordered = Window.partitionBy(*keys).orderBy("month")
+    series = F.year("month") * 12 + F.month("month") - F.row_number().over(ordered)
+    incidents = monthly.withColumn("series", series).groupBy(*keys, "series").agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.when(F.max("level") == 2, F.lit("FAIL")).otherwise(F.lit("WARN")).alias("worst_status"),
+        F.max("latest").alias("latest"),
+    )
+    occurrence = F.row_number().over(Window.partitionBy(*keys).orderBy("first_month"))
+    return incidents.select(
+        *keys, "first_month", "last_month", "months", "worst_status", occurrence.alias("occurrence"),
+        (F.col("last_month") == F.col("latest")).alias("still_open"),
+    )
+
+
 def monitor_fk_integrity(caseload: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Caseload rows (valid month) whose county would not resolve, per agency."""
     keys = star.crosswalk_keys(crosswalk).select("agency_code", "_name_key", F.lit(True).alias("_hit")).distinct()

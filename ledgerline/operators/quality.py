@@ -3,8 +3,8 @@
 A rule is a row predicate plus a level. A suite evaluates all its rules in one
 grouped aggregate (``count_if`` per rule), so the input is read once however
 many rules there are, and the per-group result is unpivoted into one row per
-rule. The only rule that needs a second aggregate is grain uniqueness, which
-counts rows of repeated keys with a ``groupBy`` on the grain first.
+rule. The timeliness suite counts by grain first and sums those counts, which also
+tells how many rows share a repeated key.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from ..functions import presets
 from ..functions.text import name_key, strip_ws
 
 REGION_CODE_SHAPE = r"^\d{2}(/\d{2})?\z"
+TIMELINESS_GRAIN = ["reporting_month", "processing_type", "region"]
 
 
 @dataclass(frozen=True)
@@ -71,17 +72,8 @@ def attach_entity_match(caseload: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def _grain_repeat_flag(df: DataFrame, grain: list[str], group: str) -> DataFrame:
-    """Add ``_grain_repeated``: the row's grain (NULL-safe) is held by more than one row of its group."""
-    keys = [group, *grain]
-    counts = df.groupBy(*[F.col(c).alias(f"_g_{c}") for c in keys]).agg(F.count(F.lit(1)).alias("_grain_n"))
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in keys])
-    joined = df.join(counts, cond, "left")
-    return joined.select(*df.columns, (F.col("_grain_n") > 1).alias("_grain_repeated"))
-
-
 def timeliness_rules() -> list[Rule]:
-    """The ten rules of the timeliness suite (needs ``_grain_repeated`` from :func:`_grain_repeat_flag`)."""
+    """The row rules of the timeliness suite; grain uniqueness comes from the counts of each grain."""
     d, t, pct = F.col("disposed_count"), F.col("timely_count"), F.col("source_percent")
     region = F.col("region")
     ids_null = _any_null(["processing_type", "region", "reporting_month", "source_file"])
@@ -106,7 +98,6 @@ def timeliness_rules() -> list[Rule]:
             "FAIL",
             _flag((d > 0) & t.isNotNull() & pct.isNotNull() & (F.abs(t.cast("double") / d.cast("double") - pct) > presets.RATE_TOLERANCE)),
         ),
-        Rule("Timeliness Grain Uniqueness", "FAIL", _flag(F.col("_grain_repeated"))),
         Rule(
             "_malformed",
             "WARNING",
@@ -117,10 +108,11 @@ def timeliness_rules() -> list[Rule]:
     ]
 
 
-def _run_rules(df: DataFrame, group: str, rules: list[Rule]) -> DataFrame:
+def _run_rules(df: DataFrame, group: list[str], rules: list[Rule]) -> tuple[DataFrame, list[str]]:
+    """Rows (``_rows``) and failing rows of each rule per group, and the names of the rules' columns."""
     aliases = [f"_r{i}" for i in range(len(rules))]
-    agg = df.groupBy(group).agg(*[F.count_if(r.failing).alias(a) for r, a in zip(rules, aliases)])
-    return agg, aliases
+    failing = [F.count_if(r.failing).alias(a) for r, a in zip(rules, aliases)]
+    return df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"), *failing), aliases
 
 
 def _status(failed: Column, level: str) -> Column:
@@ -130,7 +122,7 @@ def _status(failed: Column, level: str) -> Column:
 def eligibility_rule_results(caseload: DataFrame, crosswalk: DataFrame, group: str = "agency_code") -> DataFrame:
     """Per agency, each eligibility rule's status and failing row count."""
     rules = eligibility_rules()
-    agg, aliases = _run_rules(attach_entity_match(caseload, crosswalk), group, rules)
+    agg, aliases = _run_rules(attach_entity_match(caseload, crosswalk), [group], rules)
     entries = F.array(*[
         F.struct(F.lit(r.name).alias("rule"), F.lit(r.level).alias("level"), F.col(a).alias("failed_rows"))
         for r, a in zip(rules, aliases)
@@ -142,10 +134,11 @@ def eligibility_rule_results(caseload: DataFrame, crosswalk: DataFrame, group: s
 
 def timeliness_rule_results(processing: DataFrame, group: str = "agency_code") -> DataFrame:
     """Per agency, each timeliness rule's status (PASS, FAIL, WARNING, PROFILE) and failing row count."""
-    flagged = _grain_repeat_flag(processing, ["reporting_month", "processing_type", "region"], group)
     rules = timeliness_rules()
-    agg, aliases = _run_rules(flagged, group, rules)
-    by_name = {r.name: F.col(a) for r, a in zip(rules, aliases)}
+    by_grain, aliases = _run_rules(processing, [group, *TIMELINESS_GRAIN], rules)
+    repeated = F.sum(F.when(F.col("_rows") > 1, F.col("_rows")).otherwise(0)).alias("_repeated")
+    agg = by_grain.groupBy(group).agg(*[F.sum(a).alias(a) for a in aliases], repeated)
+    by_name = {r.name: F.col(a) for r, a in zip(rules, aliases)} | {"Timeliness Grain Uniqueness": F.col("_repeated")}
     region_warned = F.when(by_name["_watch"] > 0, by_name["_watch"]).otherwise(by_name["_malformed"])
     entries = []
     for name, level in presets.TIMELINESS_RULES:

@@ -13,6 +13,8 @@ very large workbook is spread over many tasks instead of landing in one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -250,10 +252,10 @@ def period_cross_check(cells: DataFrame) -> DataFrame:
 _TYPES = list(presets.SECTION_TITLES.items())  # (title, processing_type)
 
 
-def _section_flags(cells: DataFrame) -> DataFrame:
+def _section_flags(cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Sheet-0 rows with the marks the section parser needs, computed in one projection."""
     stripped = F.transform("cells", lambda x: F.coalesce(strip_ws(x), F.lit("")))
-    rows = first_sheet(cells).select("source_path", "row_idx", "cells", stripped.alias("_s"))
+    rows = first_sheet(cells).select(*keep, "source_path", "row_idx", "cells", stripped.alias("_s"))
     def has_title(title: str) -> Column:
         return F.exists("_s", lambda x: F.upper(x) == title)
 
@@ -342,19 +344,19 @@ def _skip_detail() -> Column:
     return all_blank | (v0 == "REGION") | note | bad_region
 
 
-def sections(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sections(cells: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Flagged sheet-0 rows and the per-file section bounds."""
-    flags = _section_flags(cells)
+    flags = _section_flags(cells, keep)
     return flags, section_bounds(flags)
 
 
-def section_rows(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+def section_rows(cells: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Per-file section bounds, and the sheet rows of well-formed files tagged with their section.
 
     ``_sec`` is the section whose detail range holds the row; ``_tsec`` the
     section whose TOTAL row it is. Both NULL for every other row.
     """
-    flags, bounds = sections(cells)
+    flags, bounds = sections(cells, keep)
     good = bounds.filter(_valid_file())
     rows = flags.join(good, "source_path")
     tsec = F.when(F.col("row_idx") == F.col("t0"), F.lit(0)).when(F.col("row_idx") == F.col("t1"), F.lit(1))
@@ -365,9 +367,10 @@ def _val(i: int) -> Column:
     return F.when(F.col(f"_v{i}") != "", F.col(f"_v{i}"))
 
 
-def _detail(rows: DataFrame) -> DataFrame:
+def _detail(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     detail = rows.filter(F.col("_sec").isNotNull() & ~_skip_detail())
     return detail.select(
+        *keep,
         "source_path",
         "row_idx",
         _type_of(F.col("_sec")).alias("processing_type"),
@@ -378,9 +381,12 @@ def _detail(rows: DataFrame) -> DataFrame:
     )
 
 
-def section_detail_extract(cells: DataFrame) -> DataFrame:
-    """Region detail rows of both sections of every well-formed timeliness sheet, by cell position."""
-    return _detail(section_rows(cells)[1])
+def section_detail_extract(cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Region detail rows of both sections of every well-formed timeliness sheet, by cell position.
+
+    ``keep`` names further columns of the cell grid to carry along, such as the agency.
+    """
+    return _detail(section_rows(cells, keep)[1], keep)
 
 
 def control_totals(cells: DataFrame) -> DataFrame:

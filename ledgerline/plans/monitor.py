@@ -44,6 +44,16 @@ def monitor_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.monitor_volume_anomaly(tables(spark, data_dir).caseload_reports)
 
 
+def rate_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each region adds to an unusual move of its agency's Applications timeliness."""
+    return M.rate_change_drivers(tables(spark, data_dir).processing_reports)
+
+
+def monitor_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each health problem began, how long it lasted and whether it is still open."""
+    return M.monitor_incidents(tables(spark, data_dir).monitoring_results)
+
+
 def monitor_rate_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications timeliness against the previous three months."""
     return M.monitor_rate_anomaly(tables(spark, data_dir).processing_reports)

@@ -1,7 +1,7 @@
 """End-to-end jobs that write: Bronze ingestion, Silver publishing behind the quality gate,
 history upserts, the Gold build and refresh, validation reports and extracts.
 
-Every writing job validates the exact rows it is about to write (persisted once),
+Every writing job validates the exact rows it is about to write (stored once),
 writes its evidence first, and touches its target only afterwards. Published
 tables are replaced in full or by partition; nothing is deleted that the job did
 not write itself.
@@ -9,7 +9,8 @@ not write itself.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from ..operators import conform, quality, star
 from ..operators import structure as S
 from ..operators.metrics import regional_extract
 from ..sources import landing as L
-from ..sources.storage import new_version, output_path, publish, read_or_none, run_folder, source_path
+from ..sources.storage import new_version, output_path, publish, read_or_none, run_folder, source_path, stored
 from .common import cell_grid, tables
 
 BATCH_KEYS = ["agency_code", "report_month"]
@@ -43,7 +44,7 @@ def ingest_timeliness_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- Silver behind the gate
 
 
-def _write_report(df: DataFrame, path: str) -> None:
+def write_report(df: DataFrame, path: str) -> None:
     """JSON evidence; NULL fields are written, not dropped."""
     df.write.option("ignoreNullFields", "false").json(path)
 
@@ -60,7 +61,7 @@ def gate_and_publish(
     ``rule_results`` has the batch keys plus ``rule, status, failed_rows``.
     Warnings and profiles still publish. Returns the published rows read back.
     """
-    _write_report(rule_results, report_path)
+    write_report(rule_results, report_path)
     # The gate reads the report it just wrote: the decision is the evidence, and the
     # rules are not evaluated a second time.
     report = rule_results.sparkSession.read.schema(rule_results.schema).json(report_path)
@@ -80,7 +81,7 @@ def silver_eligibility_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed county caseload rows published per agency and month only when no quality rule fails."""
-    rows = silver_eligibility_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stored(silver_eligibility_rows(spark, data_dir), "silver_eligibility")
     crosswalk = tables(spark, data_dir).county_crosswalk
     with_batch = rows.withColumn("_batch", F.concat_ws("|", *BATCH_KEYS))
     results = quality.eligibility_rule_results(with_batch, crosswalk, group="_batch")
@@ -95,29 +96,30 @@ def silver_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
         with_batch.drop("conversion_errors"), results, ["_batch"], f"{run}/report",
         output_path(spark, "silver", "eligibility"),
     )
-    rows.unpersist()
     return published.drop("_batch")
 
 
+def timeliness_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed region rows of every timeliness workbook, with its agency."""
+    cells = cell_grid(spark, data_dir, "timeliness").filter(S.is_workbook("source_path"))
+    return conform.rename_timeliness(S.section_detail_extract(cells, ["agency_code"]), ["agency_code"])
+
+
 def silver_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed region processing rows published per agency and month only when no quality rule fails."""
-    cells = cell_grid(spark, data_dir, "timeliness")
-    agencies = cells.select("source_path", F.col("agency_code").alias("_agency")).distinct()
-    detail = conform.rename_timeliness(S.section_detail_extract(cells))
-    rows = (
-        detail.join(agencies, "source_path")
-        .select(
-            F.col("_agency").alias("agency_code"), "processing_type", "region", "disposed_count", "timely_count",
-            "source_percent", "reporting_month", "source_file",
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    """Typed region processing rows published per agency and month only when no quality rule fails.
+
+    Each agency-month comes from its last workbook with detail rows.
+    """
+    rows = stored(timeliness_detail(spark, data_dir), "silver_timeliness")
+    rows = conform.last_timeliness_workbooks(rows, tables(spark, data_dir).landing_files).select(
+        "agency_code", "processing_type", "region", "disposed_count", "timely_count", "source_percent",
+        "reporting_month", "source_file",
     )
     with_batch = rows.withColumn("_batch", F.concat_ws("|", "agency_code", "reporting_month"))
     results = quality.timeliness_rule_results(with_batch.drop("agency_code").withColumnRenamed("_batch", "_b"), group="_b")
     results = results.withColumnRenamed("_b", "_batch")
     run = run_folder(spark, "silver_timeliness")
     published = gate_and_publish(with_batch, results, ["_batch"], f"{run}/report", output_path(spark, "silver", "timeliness"))
-    rows.unpersist()
     return published.drop("_batch")
 
 
@@ -128,18 +130,16 @@ def publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     batch was published.
     """
     t = tables(spark, data_dir)
-    caseload = t.caseload_reports.persist(StorageLevel.MEMORY_AND_DISK)
-    processing = t.processing_reports.persist(StorageLevel.MEMORY_AND_DISK)
+    caseload = t.caseload_reports
+    processing = t.processing_reports
     summary = quality.validate_suite(caseload, processing, t.county_crosswalk)
     run = run_folder(spark, "publish_gate")
-    _write_report(summary, f"{run}/report")
+    write_report(summary, f"{run}/report")
     report = spark.read.json(f"{run}/report")
     for dataset, rows in (("eligibility", caseload), ("timeliness", processing)):
         failed = report.filter((F.col("dataset") == dataset) & (F.col("status") == "FAIL")).select("agency_code")
-        passing = rows.join(failed, "agency_code", "left_anti")
+        passing = rows.join(failed, "agency_code", "left_anti").hint("rebalance", "agency_code")
         publish(passing, output_path(spark, "silver", f"{dataset}_published"), partition_by=["agency_code"])
-    caseload.unpersist()
-    processing.unpersist()
     return report.select(
         "agency_code", "dataset", "status", (F.col("status") != "FAIL").alias("published"),
         F.col("rules_failed").cast("bigint").alias("rules_failed"),
@@ -169,10 +169,9 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "agency_code", "county_name", "case_count", "eligible_individual_count", "total_snap_payments",
         "report_month", "source_file",
     ]
-    split = quality.quarantine_split(t.caseload_reports, t.county_crosswalk).persist(StorageLevel.MEMORY_AND_DISK)
+    split = stored(quality.quarantine_split(t.caseload_reports, t.county_crosswalk), "quarantine")
     publish(split.filter(F.size("reasons") == 0).drop("reasons"), output_path(spark, "silver", "caseload_clean"))
     quarantined = publish(split.filter(F.size("reasons") > 0), output_path(spark, "silver", "caseload_quarantine"))
-    split.unpersist()
     return quarantined.select(*cols, "reasons")
 
 
@@ -271,12 +270,12 @@ def read_partitioned(spark: SparkSession, root: str, version: str | None = None)
 
 
 def dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated CSV extract of county caseload (2023-01..2023-06, all agencies, region grain)."""
+    """Validated CSV extract of county caseload (2023-01..2023-06, all agencies, region grain), as written."""
     t = tables(spark, data_dir)
     extract = regional_extract(t.caseload_reports, t.county_crosswalk, "2023-01", "2023-06", None, "region")
     path = f"{run_folder(spark, 'export')}/caseload_by_region"
     extract.write.option("header", "true").csv(path)
-    return extract
+    return spark.read.schema(extract.schema).option("header", "true").csv(path)
 
 
 def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,3 +299,22 @@ def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
         c = spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         out = c if out is None else out.unionByName(c)
     return out
+
+
+def layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the Gold and Monitoring tables in the catalog, fill them, and show what each column holds."""
+    from ..sources import catalog
+
+    t = tables(spark, data_dir)
+    catalog.declare_layer_tables(spark, catalog.GOLD_AND_MONITORING_TABLES)
+    loads = {
+        "gold.dim_month": star.dim_month(t.caseload_reports, t.processing_reports),
+        "gold.dim_region": star.dim_region(t.county_crosswalk),
+        "gold.dim_county": star.dim_county(t.county_crosswalk),
+        "gold.fact_processing": star.fact_processing(t.processing_reports),
+        "gold.fact_caseload": star.fact_caseload(t.caseload_reports, t.county_crosswalk),
+        "monitoring.monitoring_results": t.monitoring_results,
+    }
+    for name, df in loads.items():
+        catalog.load_table(df, name)
+    return reduce(DataFrame.unionByName, [catalog.column_fill(spark, name) for name in loads])

@@ -13,6 +13,12 @@ def _cl(spark, data_dir):
     return t.caseload_reports, t.county_crosswalk
 
 
+def check_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months, governed regions and county names that no dimension row covers."""
+    t = tables(spark, data_dir)
+    return checks.check_source_coverage(t.caseload_reports, t.processing_reports, t.county_crosswalk)
+
+
 def weighted_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Σtimely / Σdisposed per agency, month and type."""
     return metrics.weighted_rate(tables(spark, data_dir).processing_reports)

@@ -8,7 +8,9 @@ publishes a new version folder and points the table at it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.presets import COUNT_COLUMNS
 from .storage import current_version, output_path, publish
 from .tables import SILVER_ELIGIBILITY_TYPES, SILVER_TIMELINESS_TYPES
 
@@ -19,6 +21,32 @@ LAYER_TABLES = {
         "agency_code": "string", "county_name": "string", "county_fips": "string", "region_code": "string",
     },
 }
+GOLD_AND_MONITORING_TABLES = {
+    ("gold", "dim_month"): {
+        "month_key": "int", "reporting_month": "string", "year": "int", "quarter": "string", "month_number": "int",
+        "month_name": "string",
+    },
+    ("gold", "dim_region"): {
+        "agency_code": "string", "region_code": "string", "region_number": "int", "region_name": "string",
+    },
+    ("gold", "dim_county"): {
+        "county_key": "bigint", "county_fips": "string", "agency_code": "string", "county_name": "string",
+        "region_code": "string",
+    },
+    ("gold", "fact_processing"): {
+        "agency_code": "string", "region_code": "string", "month_key": "int", "processing_type": "string",
+        "disposed_count": "bigint", "timely_count": "bigint",
+    },
+    ("gold", "fact_caseload"): {
+        "county_fips": "string", "month_key": "int", **{c: "bigint" for c in COUNT_COLUMNS},
+        "total_snap_payments": "decimal(18,2)",
+    },
+    ("monitoring", "monitoring_results"): {
+        "run_id": "string", "run_timestamp": "timestamp", "reporting_month": "date", "health_domain": "string",
+        "check_name": "string", "object_name": "string", "expected_value": "string", "actual_value": "string",
+        "status": "string", "severity": "string", "message": "string", "agency_code": "string",
+    },
+}
 
 
 def declare_layer_tables(spark: SparkSession, tables=LAYER_TABLES) -> list[str]:
@@ -47,3 +75,17 @@ def load_table(df: DataFrame, name: str) -> None:
     publish(typed, root)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{root}/v_{current_version(spark, root)}'")
     spark.catalog.refreshTable(name)
+
+
+def column_fill(spark: SparkSession, name: str) -> DataFrame:
+    """One row per column of a catalog table: its declared type, the table's rows and how many have a value."""
+    table = spark.table(name)
+    layer, short = name.split(".")
+    counts = table.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"_{i}") for i, c in enumerate(table.columns)])
+    columns = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.col(f"_{i}").alias("filled"))
+        for i, (c, t) in enumerate(table.dtypes)
+    ]
+    return counts.select("rows", F.inline(F.array(*columns))).select(
+        F.lit(layer).alias("layer"), F.lit(short).alias("table_name"), "column_name", "data_type", "rows", "filled"
+    )

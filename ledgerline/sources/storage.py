@@ -97,6 +97,13 @@ def run_folder(spark: SparkSession, kind: str) -> str:
     return output_path(spark, "runs", kind, new_version())
 
 
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written to a fresh run folder and read back, so that several steps share one computation."""
+    path = f"{run_folder(df.sparkSession, kind)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_version() -> str:
     """Sortable, unique version name: milliseconds since the epoch plus a random suffix."""
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"

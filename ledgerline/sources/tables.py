@@ -12,6 +12,7 @@ TABLES = (
     "caseload_reports",
     "processing_reports",
     "monitoring_results",
+    "workbook_files",
 )
 
 
@@ -65,9 +66,15 @@ CROSSWALK_COLUMNS = ["county_name", "county_fips", "region_code"]
 
 
 def read_crosswalk_csv(spark: SparkSession, path: str, columns=CROSSWALK_COLUMNS) -> DataFrame:
-    """Reference crosswalk from CSV with a header; every column is text so leading zeros stay."""
+    """Reference crosswalk from CSV with a header, every text exactly as delivered.
+
+    All columns are text, so leading zeros stay; quoted texts may hold quotes, commas and line breaks. A quoted empty
+    text is '', an empty field without quotes is NULL.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    # The reader turns fields equal to nullValue into NULL, so that must be a text that no field holds, unlike ''.
+    exact = {"escape": '"', "emptyValue": "", "nullValue": "\0"}
+    return spark.read.schema(schema).options(header="true", multiLine="true", **exact).csv(path)
 
 
 def stack_frames(frames: list[DataFrame], empty_schema: str | None = None) -> DataFrame | None:

@@ -18,13 +18,14 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GRID_SCHEMA = (
-    "source_path string, sheet_idx int, sheet_name string, row_idx long, cells array<string>, error string"
+    "agency_code string, source_path string, sheet_idx int, sheet_name string, row_idx long, cells array<string>, error string"
 )
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
@@ -74,7 +75,14 @@ def _cell_value(c, shared: list[str]) -> str:
         return shared[int(v.text)]
     if kind == "b":
         return "TRUE" if v.text == "1" else "FALSE"
-    return v.text
+    return _number(v.text) if kind in (None, "n") else v.text
+
+
+def _number(text: str) -> str:
+    """The shortest decimal text of the same 64-bit float, without exponent or a fraction of zero."""
+    number = format(Decimal(repr(float(text))), "f")
+    number = number.rstrip("0").rstrip(".") if "." in number else number
+    return "0" if number == "-0" else number
 
 
 def decode_xlsx(content: bytes) -> list[tuple[int, str, int, list[str]]]:
@@ -89,8 +97,9 @@ def decode_xlsx(content: bytes) -> list[tuple[int, str, int, list[str]]]:
             for r in root.iter(f"{{{_NS['m']}}}row"):
                 for c in r.findall("m:c", _NS):
                     col, row = _col_index(c.get("r"))
-                    grid.setdefault(row, {})[col] = _cell_value(c, shared)
-                    width = max(width, col + 1)
+                    if value := _cell_value(c, shared):
+                        grid.setdefault(row, {})[col] = value
+                        width = max(width, col + 1)
             for row in range(max(grid) + 1 if grid else 0):
                 cells = grid.get(row, {})
                 rows.append((sheet_idx, name, row, [cells.get(i, "") for i in range(width)]))
@@ -100,13 +109,19 @@ def decode_xlsx(content: bytes) -> list[tuple[int, str, int, list[str]]]:
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
-        for path, content in zip(batch["path"], batch["content"]):
+        for agency, path, content in zip(batch["agency_code"], batch["path"], batch["content"]):
             try:
                 for sheet_idx, name, row_idx, cells in decode_xlsx(bytes(content)):
-                    out.append((path, sheet_idx, name, row_idx, cells, None))
+                    out.append((agency, path, sheet_idx, name, row_idx, cells, None))
             except Exception as exc:
-                out.append((path, None, None, None, None, f"{type(exc).__name__}: {exc}"[:500]))
-        yield pd.DataFrame(out, columns=["source_path", "sheet_idx", "sheet_name", "row_idx", "cells", "error"])
+                out.append((agency, path, None, None, None, None, f"{type(exc).__name__}: {exc}"))
+        yield pd.DataFrame(out, columns=["agency_code", "source_path", "sheet_idx", "sheet_name", "row_idx", "cells", "error"])
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Cell grid of every ``.xlsx`` file (``agency_code, path, content``) that is not an editor's lock file."""
+    name = F.substring_index("path", "/", -1)
+    return files.filter(F.lower(name).endswith(".xlsx") & ~name.startswith("~$")).mapInPandas(_decode_batches, GRID_SCHEMA)
 
 
 def workbook_cell_scan(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
@@ -116,8 +131,6 @@ def workbook_cell_scan(spark: SparkSession, folder: str, glob: str = "*.xlsx") -
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .load(folder)
-        .select("path", "content")
-        .filter(~F.substring_index("path", "/", -1).startswith("~$"))
+        .select(F.regexp_extract("path", r"landing/([^/]+)/", 1).alias("agency_code"), "path", "content")
     )
-    grid = files.mapInPandas(_decode_batches, GRID_SCHEMA)
-    return grid.withColumn("agency_code", F.regexp_extract("source_path", r"landing/([^/]+)/", 1))
+    return decode_files(files)
