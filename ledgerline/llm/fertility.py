@@ -21,7 +21,7 @@ from ledgerline.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 #: For each script, by the first byte of its characters: least and most characters per token, most byte-fallback share, least entropy share.
-BANDS = {"latin": (1.4, 8.0, 0.15, 0.33), "other": (0.25, 8.0, 0.98, 0.25)}
+BANDS = {"latin": (1.6, 8.0, 0.15, 0.33), "other": (0.25, 8.0, 0.98, 0.25)}
 SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 
 
@@ -30,7 +30,23 @@ def _pieces(path: str) -> tuple[SegmentEncoder, np.ndarray]:
     """One encoder per Python worker, so that tasks share what it has seen."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     single = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
-    return SegmentEncoder(lambda x: model.encode(x, num_threads=1), piece_starts), single
+    # The tokenizer puts a word mark before all that it gets. A line break keeps that mark, which no piece joins to it, apart from the segment.
+    return SegmentEncoder(lambda xs: [ids[2:] for ids in model.encode(["\n" + x for x in xs], num_threads=1)], _starts), single
+
+
+def _starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where pieces surely begin. The tokenizer takes the sign U+2581 for a space, so spaces after it belong to one run with it."""
+    starts = piece_starts(data, offsets)
+    sign = np.zeros(len(data) + 1, bool)
+    sign[3:] = (data[:-2] == 0xE2) & (data[1:-1] == 0x96) & (data[2:] == 0x81)
+    return starts[~sign[starts] | np.isin(starts, offsets)] if sign.any() else starts
+
+
+def token_ids(encode: SegmentEncoder, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that the tokenizer gives for whole texts, which it begins with one word mark each, and where each text's begin."""
+    some = np.diff(offsets) > 0
+    marked = np.insert(data, offsets[:-1][some], 0x20)
+    return encode(marked, offsets + np.concatenate(([0], np.cumsum(some))))
 
 
 def _per_text(flags: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -82,7 +98,7 @@ def text_quality(docs: DataFrame, model_path: str, bands: dict = BANDS) -> DataF
                 letter = (data & 0xC0) != 0x80
                 chars = _per_text(letter, offsets)
                 repeats = _repeated_words(w.hashes, w.first)
-                ids, begins = encode(data, offsets)
+                ids, begins = token_ids(encode, data, offsets)
                 n = np.diff(begins)
                 some = np.maximum(n, 1)
                 owner = np.repeat(np.arange(len(n)), n)

@@ -134,6 +134,26 @@ def test_quality_counts_equal_plain_counts(docs, rows, empty, tokenizers):
     assert text_quality(empty, os.path.join(tokenizers, MODEL)).count() == 0
 
 
+def test_token_measures_are_those_of_whole_texts(docs, rows, tokenizers):
+    import pyarrow as pa
+    import sentencepiece
+
+    from ledgerline.llm import textarrays as ta
+    from ledgerline.llm.fertility import MODEL, _pieces, text_quality, token_ids
+
+    path = os.path.join(tokenizers, MODEL)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    plain = [*(t for _, t in rows), "the cat sat", " two  spaces ", "a\n\nb\n c", "▁ x▁  y", "\n▁ z", "▁"]
+    for low, high, data, offsets in ta.slices(pa.array(plain)):
+        ids, begins = token_ids(_pieces(path)[0], data, offsets)
+        assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:])] == [model.encode(t or "") for t in plain[low:high]]
+    for r in text_quality(docs, path).collect():
+        text = dict(rows)[r.id] or ""
+        ids = model.encode(text)
+        assert math.isclose(r.chars_per_token, len(text) / max(1, len(ids)))
+        assert math.isclose(r.byte_share, sum(map(model.is_byte, ids)) / max(1, len(ids)))
+
+
 def test_token_files_give_back_every_id(spark, docs, rows, empty, tokenizers, tmp_path):
     import tokenizers as library
 
