@@ -3,51 +3,63 @@
 Each source hands out its documents in blocks. With weight w, its block i (from 1) may not start before slot
 (i - 1) / w and must be done by slot i / w; in each slot, of the blocks released so far, the one with the
 earliest deadline goes first. Then no source is ever a whole block ahead of or behind its weight.
-Weights are whole slots of a frame that repeats, so one frame's schedule gives every block its slot.
+Both times come from the exact weights, so this holds however long the corpus is.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.links import written
+from ledgerline.sources.storage import run_folder
 from ledgerline.sources.tables import read_table
 
-FRAME = 1_000  # slots after which the schedule repeats; weights are multiples of 1 / FRAME
 BLOCK_ROWS = 16
 BUCKET_ROWS = 10_000  # about so many rows of a source are numbered together
+PLAN_ROWS = 1_000_000  # blocks whose slots are written at a time
 
 
-def frame_shares(weights: Mapping[str, float], frame: int = FRAME) -> dict[str, int]:
-    """Slots of each source in a frame: at least one each, in proportion to the weights, ``frame`` in all."""
-    if len(weights) > frame:
-        raise ValueError(f"{len(weights)} sources need a frame of as many slots")
-    total, spare = sum(weights.values()), frame - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    out = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[: frame - sum(out.values())]:
-        out[s] += 1
-    return out
-
-
-def frame_schedule(shares: Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """(source, block within the frame, slot), both from 0, by earliest deadline among released blocks."""
-    frame, out, ready = sum(shares.values()), [], []
-    waiting = [(0, s, 0) for s in sorted(shares)]
-    heapq.heapify(waiting)
-    for slot in range(frame):
+def block_slots(weights: Mapping[str, float], blocks: Mapping[str, int]) -> Iterator[tuple[str, int, int]]:
+    """(source, block, slot), both from 0, of all ``blocks``: by earliest deadline among the released ones.
+
+    Sources without weight come after all others.
+    """
+    exact = {s: Fraction(weights[s]) for s in sorted(blocks)}
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    parts = {s: int(w * unit) for s, w in exact.items()}
+    total, slot, ready = sum(parts.values()), 0, []
+    waiting = [(0, s, 0) for s in parts if parts[s] and blocks[s]]
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * frame // shares[source]), source, block))
+            heapq.heappush(ready, (-(-(block + 1) * total // parts[source]), source, block))
         _, source, block = heapq.heappop(ready)
-        out.append((source, block, slot))
-        if block + 1 < shares[source]:
-            heapq.heappush(waiting, ((block + 1) * frame // shares[source], source, block + 1))
-    return out
+        yield source, block, slot
+        slot += 1
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, ((block + 1) * total // parts[source], source, block + 1))
+    rest = ((s, block) for s in parts if not parts[s] for block in range(blocks[s]))
+    yield from ((s, block, at) for at, (s, block) in enumerate(rest, slot))
+
+
+def _written_slots(spark: SparkSession, weights: Mapping[str, float], blocks: Mapping[str, int]) -> DataFrame:
+    """The slots as a table (_name, _block, _slot), written part by part so that the schedule is never held whole."""
+    path, slots = run_folder(spark, "block_slots"), block_slots(weights, blocks)
+    while part := list(islice(slots, PLAN_ROWS)):
+        names, block, slot = zip(*part)
+        table = pa.table({"_name": pa.array(names, pa.string()), "_block": pa.array(block, pa.int64()), "_slot": pa.array(slot, pa.int64())})
+        spark.createDataFrame(table).write.mode("append").parquet(path)
+    return spark.read.schema("_name string, _block long, _slot long").parquet(path)
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -60,13 +72,12 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     source of its own; sources that ``weights`` does not name get its smallest weight.
     """
     name = F.coalesce(F.col("source").cast("string"), F.lit("\0"))
-    sizes = {r.name: r.n for r in docs.groupBy(name.alias("name")).agg(F.count("*").alias("n")).orderBy("name").limit(FRAME + 1).collect()}
+    sizes = {r.name: r.n for r in docs.groupBy(name.alias("name")).agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return docs.withColumns({c: F.lit(0).cast("long") for c in ("_block", "_slot", "_place")})
     weights = {s: weights.get(s, min(weights.values())) if weights else n**0.5 for s, n in sizes.items()}
-    shares = frame_shares(weights)
     spark = docs.sparkSession
-    plan = spark.createDataFrame([(s, i, slot, shares[s]) for s, i, slot in frame_schedule(shares)], "_name string, _turn long, _at long, _share long")
+    slots = _written_slots(spark, weights, {s: -(-n // block_rows) for s, n in sizes.items()})
     # Ranks within a source: rows fall into many small buckets by hash, so that no task numbers a whole source.
     buckets = spark.createDataFrame([(s, -(-n // BUCKET_ROWS)) for s, n in sizes.items()], "_name string, _buckets long")
     by_hash = F.xxhash64("doc_id", F.lit("order"))
@@ -77,11 +88,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     number: Column = F.row_number().over(Window.partitionBy("_name", "_bucket").orderBy(by_hash, "doc_id"))
     ranked = keyed.withColumn("_row", number).join(counts, ["_name", "_bucket"]).withColumn("_rank", F.col("_before") + F.col("_row") - 1)
     ranked = ranked.withColumn("_block", F.floor(F.col("_rank") / block_rows)).withColumn("_place", F.col("_rank") % block_rows)
-    share = spark.createDataFrame(list(shares.items()), "_name string, _share long")
-    turns = ranked.join(F.broadcast(share), "_name").withColumn("_turn", F.col("_block") % F.col("_share"))
-    placed = turns.join(F.broadcast(plan.drop("_share")), ["_name", "_turn"])
-    slot = F.floor(F.col("_block") / F.col("_share")) * FRAME + F.col("_at")
-    return placed.withColumn("_slot", slot).select(*docs.columns, "_block", "_slot", "_place")
+    return ranked.join(slots, ["_name", "_block"]).select(*docs.columns, "_block", "_slot", "_place")
 
 
 def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:

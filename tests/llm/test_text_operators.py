@@ -235,21 +235,39 @@ def test_lexicon_finds_disguised_words(spark, empty):
 
 
 def test_mixing_stays_within_one_block_of_the_weights(spark, empty):
-    from ledgerline.llm.mixing import FRAME, frame_shares, mix_sources
+    from ledgerline.llm.mixing import mix_sources
 
     sizes = {"a": 900, "b": 300, None: 100, "c": 5}
     data = [(s, i) for s, n in sizes.items() for i in range(n)]
     frame = spark.createDataFrame([(k, s) for k, (s, _) in enumerate(data)] + [(0, "a")], "doc_id long, source string")
     got = mix_sources(frame, {"a": 6, "b": 3, "\0": 1, "c": 1}, block_rows=2).collect()
     assert len(got) == len(data) + 1
-    shares = frame_shares({"a": 6, "b": 3, "\0": 1, "c": 1})
+    weights = {"a": 6, "b": 3, "\0": 1, "c": 1}
     blocks = {(r.source or "\0", r._block): r._slot for r in got}
     assert len(set(blocks.values())) == len(blocks)
     for (source, block), slot in blocks.items():
-        assert block * FRAME // shares[source] <= slot < -(-(block + 1) * FRAME // shares[source])
+        assert block * 11 // weights[source] <= slot < -(-(block + 1) * 11 // weights[source])
     assert mix_sources(empty.withColumnRenamed("label", "source")).count() == 0
 
 
+def test_slots_follow_the_exact_weights_however_many_sources(spark):
+    from ledgerline.llm.mixing import block_slots, mix_sources
+
+    cases = [({"a": 0.9, "b": 0.1}, 20_000), ({"big": 0.5} | {f"s{i}": 0.5 / 599 for i in range(599)}, 6_000), ({f"s{i}": i**0.5 for i in range(1, 40)}, 3_000)]
+    for weights, slots in cases:
+        total, done = sum(weights.values()), collections.Counter()
+        blocks = {s: int(slots * w / total) + 1 for s, w in weights.items()}
+        for source, block, slot in block_slots(weights, blocks):
+            assert block == done[source]
+            done[source] += 1
+            if slot < slots and (slot % 97 == 0 or len(weights) < 3):
+                assert all(abs(done[s] - (slot + 1) * w / total) < 1 + 1e-9 for s, w in weights.items())
+        assert done == blocks
+    assert list(block_slots({"a": 1, "b": 0}, {"a": 2, "b": 2})) == [("a", 0, 0), ("a", 1, 1), ("b", 0, 2), ("b", 1, 3)]
+    many = spark.range(1_200).selectExpr("id as doc_id", "cast(id as string) as source")
+    assert sorted(r._slot for r in mix_sources(many).collect()) == list(range(1_200))
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     from ledgerline.llm.kmeans_tree import nearest
 
