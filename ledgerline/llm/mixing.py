@@ -98,5 +98,9 @@ def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All of ``docs``, in the order of the mixed corpus."""
-    return mix_sources(docs).orderBy("_slot", "_place").select(docs.columns)
+    """All of ``docs`` with their slot and place in the mixed corpus, in that order.
+
+    Files are not always read again in the order they were written, so later steps sort by these columns.
+    """
+    mixed = mix_sources(docs).select(*docs.columns, F.col("_slot").alias("slot"), F.col("_place").alias("place"))
+    return mixed.orderBy("slot", "place")

@@ -8,6 +8,7 @@ by then every earlier position is final, so one pass finds the best segmentation
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.llm import textarrays as ta
 from ledgerline.llm.segments import SegmentEncoder, piece_starts
@@ -88,11 +90,11 @@ def codec(path: str) -> PieceCodec:
     return PieceCodec(path)
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
-    """(id, n_pieces, ids, intact) for each row of ``docs`` (id, text).
+def encode_pieces(docs: DataFrame, model_path: str, keep: Sequence[str] = ()) -> DataFrame:
+    """(id, n_pieces, ids, intact) and the columns ``keep`` for each row of ``docs`` (id, text), in their order.
 
     As the vocabulary expects, a text begins with one more space, which decoding takes off. ``intact`` says
-    that decoding the ids gives exactly the text. Null and empty texts have no ids. Further
+    that decoding the ids gives exactly the text. Null and empty texts have no ids. Other
     columns are ignored.
     """
 
@@ -110,10 +112,12 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
                     intact = intact[1:] & intact[:-1]
                 else:
                     intact = np.array([back[a:b].tobytes() == data[c:d].tobytes() for a, b, c, d in zip(ends, ends[1:], offsets, offsets[1:])])
-                yield pa.record_batch([batch.column(0)[low:high], pa.array(np.diff(begins)), pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids)), pa.array(intact)], names=["id", "n_pieces", "ids", "intact"])
+                yield pa.record_batch([batch.column(0)[low:high], pa.array(np.diff(begins)), pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids)), pa.array(intact), *(c[low:high] for c in batch.columns[2:])], names=["id", "n_pieces", "ids", "intact", *keep])
 
-    docs = docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text"))
-    return docs.mapInArrow(encode, "id long, n_pieces long, ids array<int>, intact boolean")
+    kept = docs.select(*keep).schema.fields
+    docs = docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text"), *keep)
+    schema = StructType.fromDDL("id long, n_pieces long, ids array<int>, intact boolean")
+    return docs.mapInArrow(encode, StructType(schema.fields + kept))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -135,6 +139,7 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The corpus as ids: one row per document with its sentence pieces."""
+    """The corpus as ids: one row per document with its sentence pieces, slot and place, in the order of the mixed corpus."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    return encode_pieces(docs.select("doc_id", "text"), path).withColumnRenamed("id", "doc_id")
+    ordered = docs.select("doc_id", "text", "slot", "place").orderBy("slot", "place")
+    return encode_pieces(ordered, path, ["slot", "place"]).withColumnRenamed("id", "doc_id")

@@ -268,6 +268,20 @@ def test_slots_follow_the_exact_weights_however_many_sources(spark):
     assert sorted(r._slot for r in mix_sources(many).collect()) == list(range(1_200))
 
 
+def test_encoded_documents_are_in_mixed_order(spark, tokenizers, tmp_path):
+    """The files are read again in another order than they were written."""
+    from ledgerline.llm.mixing import mix_documents
+    from ledgerline.llm.pieces import encode_documents
+
+    frame = spark.range(400).selectExpr("id as doc_id", "concat('text ', id) as text", "if(id % 4 = 0, 'a', 'b') as source")
+    mixed = mix_documents(spark, frame, "")
+    order = [r.doc_id for r in mixed.collect()]
+    encode_documents(spark, mixed.repartition(7), "").write.parquet(str(tmp_path / "ids"))
+    got = spark.read.parquet(str(tmp_path / "ids")).orderBy("slot", "place").collect()
+    assert [r.doc_id for r in got] == order == [r.doc_id for r in encode_documents(spark, mixed.repartition(7), "").collect()]
+    assert all(r.n_pieces == len(r.ids) > 0 for r in got)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     from ledgerline.llm.kmeans_tree import nearest
 
