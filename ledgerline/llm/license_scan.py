@@ -40,7 +40,7 @@ class NoticeSearch:
         parts: dict[str, list[tuple[int, int]]] = {}
         for k, (notice, label) in enumerate(notices.items()):
             most = max(1, len(notice) // ERROR_SHARE)
-            self.notices.append((notice, label, most, regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={most}}}")))
+            self.notices.append((notice, label, most, regex.compile(f"(?e)(?:{regex.escape(notice)}){{e<={most}}}")))
             cuts = [len(notice) * i // (most + 1) for i in range(most + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 parts.setdefault(notice[a:b], []).append((k, a))

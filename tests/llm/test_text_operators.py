@@ -201,6 +201,15 @@ def test_licence_notices_with_errors(spark, docs, rows):
     assert find_licenses(docs).count() == len(rows)
 
 
+def test_adjacent_notices_are_all_found():
+    from ledgerline.llm.license_scan import NOTICES, NoticeSearch
+
+    # The typing errors are made up for the test.
+    text = "all rights reservd. all rights resrved. all rights reserved"
+    found = NoticeSearch(NOTICES)(text)
+    assert [text[a:b] for a, b, _, _ in found] == text.split(". ") and [x[3] == 1 for x in found] == [False, False, True]
+
+
 def test_class_model_beats_word_frequencies_on_held_out_texts(spark, docs, rows, empty):
     from ledgerline.llm.class_model import score_texts
 
