@@ -20,8 +20,8 @@ from ledgerline.sources.tables import read_table
 
 #: Bands of rows: a pair with similarity 0.8 shares a band with probability 1 - (1 - 0.8 ** 3) ** 8 = 0.997.
 BANDS, ROWS = 8, 3
-#: With fewer words, one changed word always brings the similarity of 5-word shingles below 0.8.
-BAND_WORDS = 13
+#: With fewer words, even one word added at either end brings the similarity of 5-word shingles below 0.8.
+BAND_WORDS = 8
 STOP = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 #: A sentence begins after a line break, or after a stop and a space.
 SENTENCE_BREAK = r"(?<=\n|[.!?] )"

@@ -115,6 +115,16 @@ def test_passages_within_lines_are_found(spark):
     assert kept == {1: data[0][1], 2: f"\n{own('c')} {passage[: passage.index('.')]}. {own('d')}", 3: data[3][1]}
 
 
+def test_a_list_is_found_with_and_without_bullets(spark):
+    from ledgerline.llm.paragraphs import repeated_passages
+
+    for size in (8, 10):
+        lines = [" ".join(f"l{k}w{i}" for i in range(size)) for k in range(7)]
+        data = [(1, "\n".join(lines)), (2, "\n".join(f"- {x}" for x in lines))]
+        got = {(r.id, r.line, r.removed) for r in repeated_passages(spark.createDataFrame(data, "id long, text string")).collect()}
+        assert got == {(i, k, i == 2) for i in (1, 2) for k in range(7)}
+
+
 def test_quality_counts_equal_plain_counts(docs, rows, empty, tokenizers):
     from ledgerline.llm.fertility import MODEL, text_quality
 
