@@ -20,8 +20,32 @@ from ledgerline.llm.segments import SegmentEncoder, piece_starts
 from ledgerline.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
-#: For each script, by the first byte of its characters: least and most characters per token, most byte-fallback share, least entropy share.
-BANDS = {"latin": (1.6, 8.0, 0.15, 0.33), "other": (0.25, 8.0, 0.98, 0.25)}
+#: Least and most characters per token, most byte-fallback share, least entropy share; measured on clean texts of each script, with some room.
+BANDS = {
+    "latin": (1.6, 8.0, 0.15, 0.33), "other": (0.25, 8.0, 0.98, 0.15), "greek": (0.9, 2.5, 0.1, 0.2), "cyrillic": (1.7, 8.0, 0.18, 0.2),
+    "armenian": (0.8, 1.4, 0.35, 0.2), "hebrew": (0.8, 2.0, 0.23, 0.2), "arabic": (0.8, 2.0, 0.31, 0.2), "devanagari": (0.75, 1.6, 0.25, 0.2),
+    "bengali": (0.65, 1.5, 0.45, 0.2), "gurmukhi": (0.35, 1.3, 0.95, 0.15), "gujarati": (0.4, 1.3, 0.87, 0.15), "oriya": (0.32, 0.8, 0.98, 0.15),
+    "tamil": (0.7, 2.0, 0.35, 0.2), "telugu": (0.5, 1.6, 0.71, 0.2), "kannada": (0.6, 1.9, 0.57, 0.2), "malayalam": (0.4, 0.8, 0.89, 0.15),
+    "sinhala": (0.47, 1.0, 0.77, 0.2), "thai": (0.9, 2.6, 0.12, 0.2), "tibetan": (0.55, 1.2, 0.64, 0.2), "myanmar": (0.57, 1.0, 0.62, 0.2),
+    "georgian": (0.85, 2.5, 0.16, 0.2), "khmer": (0.7, 1.3, 0.36, 0.2), "kana": (0.85, 2.7, 0.26, 0.2), "han": (0.8, 5.0, 0.47, 0.2), "hangul": (0.8, 3.8, 0.31, 0.2),
+}
+#: First and last character of each script.
+RANGES = {
+    "greek": (0x370, 0x3FF), "cyrillic": (0x400, 0x52F), "armenian": (0x530, 0x58F), "hebrew": (0x590, 0x5FF), "arabic": (0x600, 0x77F),
+    "devanagari": (0x900, 0x97F), "bengali": (0x980, 0x9FF), "gurmukhi": (0xA00, 0xA7F), "gujarati": (0xA80, 0xAFF), "oriya": (0xB00, 0xB7F),
+    "tamil": (0xB80, 0xBFF), "telugu": (0xC00, 0xC7F), "kannada": (0xC80, 0xCFF), "malayalam": (0xD00, 0xD7F), "sinhala": (0xD80, 0xDFF),
+    "thai": (0xE00, 0xE7F), "tibetan": (0xF00, 0xFFF), "myanmar": (0x1000, 0x107F), "georgian": (0x10C0, 0x10FF), "khmer": (0x1780, 0x17FF),
+    "kana": (0x3040, 0x30FF), "han": (0x3400, 0x9FFF), "hangul": (0xAC00, 0xD7A3),
+}
+NAMES = np.array(list(BANDS))
+#: Script of a character by its first two bytes: 0 for Latin letters and signs, 1 for scripts without a band of their own.
+SCRIPT = np.zeros(1 << 16, np.int64)
+SCRIPT[0xCE00:0xE200] = SCRIPT[0xE381:] = 1
+for _name, (_low, _high) in RANGES.items():
+    for _c in range(_low, _high + 1, 64 if _low >= 0x800 else 1):
+        SCRIPT[int.from_bytes(chr(_c).encode()[:2])] = list(BANDS).index(_name)
+#: In clean text, equal pairs of adjacent letters are at least so many times as frequent as in the same letters shuffled.
+PAIR_EXCESS = 1.4
 SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 
 
@@ -54,6 +78,29 @@ def _per_text(flags: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return sums[begins[1:]] - sums[begins[:-1]]
 
 
+def _scripts(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Number of each text's script: the most frequent one if over half of its ``letters`` are not Latin."""
+    at = np.flatnonzero(data >= 0xCD)
+    kind = SCRIPT[data[at].astype(np.int64) << 8 | data[np.minimum(at + 1, len(data) - 1)]]
+    owner = np.searchsorted(offsets, at, "right") - 1
+    n = np.bincount(owner * len(NAMES) + kind, minlength=len(letters) * len(NAMES)).reshape(-1, len(NAMES))[:, 1:]
+    return np.where(2 * n.sum(1) > letters, n.argmax(1) + 1, 0)
+
+
+def _shuffled(text: bytes) -> bool:
+    """Whether non-Latin letters follow each other as if by chance; false if too few pairs recur to tell."""
+    c = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32).astype(np.int64)
+    letter = (c > 0x36F) & ((c < 0x2000) | (c > 0x3040))
+    at = np.flatnonzero(letter[:-1] & letter[1:])
+
+    def equal(values: np.ndarray) -> float:
+        n = np.unique(values, return_counts=True)[1].astype(float)
+        return float((n * (n - 1)).sum())
+
+    chance = equal(c[at]) * equal(c[at + 1]) / max(1, len(at) * (len(at) - 1))
+    return chance >= 20 and equal(c[at] << 21 | c[at + 1]) < PAIR_EXCESS * chance
+
+
 def _repeated_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Words of each text inside 3-word windows that the text has twice or more."""
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -86,7 +133,7 @@ def text_quality(docs: DataFrame, model_path: str, bands: dict = BANDS) -> DataF
     Returns id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (fewer than 50 words, or over half of
     them in repeated 3-word windows), chars_per_token, byte_share (tokens that are single bytes), entropy_share
     (entropy of the tokens, 1 if all differ), script and kept. Null, empty and blank texts have no words and
-    are not kept. Further columns are ignored.
+    are not kept, nor are non-Latin texts whose letters are shuffled. Further columns are ignored.
     """
     schema = "id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, chars_per_token double, byte_share double, entropy_share double, script string, kept boolean"
 
@@ -106,11 +153,14 @@ def text_quality(docs: DataFrame, model_path: str, bands: dict = BANDS) -> DataF
                 own = np.bincount(keys // len(single), weights=count * np.log2(count), minlength=len(n))
                 entropy = np.where(n > 1, (np.log2(some) - own / some) / np.log2(np.maximum(some, 2)), 0)
                 per_token, fallback = chars / some, _per_text(single[ids], begins) / some
-                foreign = 2 * _per_text(data >= 0xCE, offsets) > _per_text(letter & ta.SPACED[data], offsets)
-                low_c, high_c, most, least = (np.where(foreign, b, a) for a, b in zip(bands["latin"], bands["other"]))
+                letters = _per_text(letter & ta.SPACED[data], offsets)
+                script = _scripts(data, offsets, letters)
+                low_c, high_c, most, least = np.array([bands[x] for x in NAMES])[script].T
                 failed = (w.counts < 50) | (100 * repeats > 50 * w.counts)
                 kept = ~failed & (per_token >= low_c) & (per_token <= high_c) & (fallback <= most) & (entropy >= least)
-                columns = [w.counts, _per_text(letter & ta.SPACED[data], offsets), _per_text(SYMBOLS[data], offsets), _repeated_lines(data, offsets, w.starts), repeats, failed, per_token, fallback, entropy, np.where(foreign, "other", "latin"), kept]
+                for i in np.flatnonzero(kept & (script > 0)):
+                    kept[i] = not _shuffled(data[offsets[i] : offsets[i + 1]].tobytes())
+                columns = [w.counts, letters, _per_text(SYMBOLS[data], offsets), _repeated_lines(data, offsets, w.starts), repeats, failed, per_token, fallback, entropy, NAMES[script], kept]
                 yield pa.record_batch([batch.column(0)[low:high], *map(pa.array, columns)], names=[x.split()[0] for x in schema.split(", ")])
 
     return docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text")).mapInArrow(measure, schema)

@@ -164,6 +164,23 @@ def test_token_measures_are_those_of_whole_texts(docs, rows, tokenizers):
         assert math.isclose(r.byte_share, sum(map(model.is_byte, ids)) / max(1, len(ids)))
 
 
+def test_shuffled_letters_fail_in_their_own_script(spark, tokenizers):
+    """Clean texts are from the Universal Declaration of Human Rights; the others are their letters shuffled for the test."""
+    from ledgerline.llm.fertility import MODEL, text_quality
+
+    clean = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны поступать в отношении друг друга в духе братства. Каждый человек должен обладать всеми правами и всеми свободами, провозглашенными настоящей Декларацией, без какого бы то ни было различия, как-то в отношении расы, цвета кожи, пола, языка, религии, политических или иных убеждений.",
+        "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα. Είναι προικισμένοι με λογική και συνείδηση, και οφείλουν να συμπεριφέρονται μεταξύ τους με πνεύμα αδελφοσύνης. Κάθε άνθρωπος δικαιούται να επικαλείται όλα τα δικαιώματα και όλες τις ελευθερίες που προκηρύσσει η παρούσα Διακήρυξη, χωρίς καμία απολύτως διάκριση, ειδικότερα ως προς τη φυλή, το χρώμα, το φύλο, τη γλώσσα, τις θρησκείες.",
+    ]
+    rng, data = random.Random(5), []
+    for text in clean:
+        letters = [c for c in text if c != " "]
+        rng.shuffle(letters)
+        data += [text, "".join(c if c == " " else letters.pop() for c in text)]
+    got = text_quality(spark.createDataFrame(list(enumerate(data)), "id long, text string"), os.path.join(tokenizers, MODEL)).orderBy("id").collect()
+    assert [(r.script, r.kept) for r in got] == [("cyrillic", True), ("cyrillic", False), ("greek", True), ("greek", False)]
+
+
 def test_token_files_give_back_every_id(spark, docs, rows, empty, tokenizers, tmp_path):
     import tokenizers as library
 
