@@ -7,6 +7,7 @@ different tokens. Each script has its own band of accepted values.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -127,6 +128,35 @@ def _repeated_lines(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -
     return np.bincount(owner[has][again], minlength=len(offsets) - 1)
 
 
+SCHEMA = "id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, chars_per_token double, byte_share double, entropy_share double, script string, kept boolean"
+
+
+def _judge(texts: pa.Array, model_path: str, bands: dict) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+    """(first row, row after the last, measures in the order of ``SCHEMA``, the verdict last) for slices of a column of texts."""
+    encode, single = _pieces(model_path)
+    for low, high, data, offsets in ta.slices(texts):
+        w = ta.words(data, offsets, lower=False)
+        letter = (data & 0xC0) != 0x80
+        chars = _per_text(letter, offsets)
+        repeats = _repeated_words(w.hashes, w.first)
+        ids, begins = token_ids(encode, data, offsets)
+        n = np.diff(begins)
+        some = np.maximum(n, 1)
+        owner = np.repeat(np.arange(len(n)), n)
+        keys, count = np.unique(owner * len(single) + ids, return_counts=True)
+        own = np.bincount(keys // len(single), weights=count * np.log2(count), minlength=len(n))
+        entropy = np.where(n > 1, (np.log2(some) - own / some) / np.log2(np.maximum(some, 2)), 0)
+        per_token, fallback = chars / some, _per_text(single[ids], begins) / some
+        letters = _per_text(letter & ta.SPACED[data], offsets)
+        script = _scripts(data, offsets, letters)
+        low_c, high_c, most, least = np.array([bands[x] for x in NAMES])[script].T
+        failed = (w.counts < 50) | (100 * repeats > 50 * w.counts)
+        kept = ~failed & (per_token >= low_c) & (per_token <= high_c) & (fallback <= most) & (entropy >= least)
+        for i in np.flatnonzero(kept & (script > 0)):
+            kept[i] = not _shuffled(data[offsets[i] : offsets[i + 1]].tobytes())
+        yield low, high, [w.counts, letters, _per_text(SYMBOLS[data], offsets), _repeated_lines(data, offsets, w.starts), repeats, failed, per_token, fallback, entropy, NAMES[script], kept]
+
+
 def text_quality(docs: DataFrame, model_path: str, bands: dict = BANDS) -> DataFrame:
     """One row per row of ``docs`` (id, text): counts, tokenizer measures and whether the text is kept.
 
@@ -135,35 +165,25 @@ def text_quality(docs: DataFrame, model_path: str, bands: dict = BANDS) -> DataF
     (entropy of the tokens, 1 if all differ), script and kept. Null, empty and blank texts have no words and
     are not kept, nor are non-Latin texts whose letters are shuffled. Further columns are ignored.
     """
-    schema = "id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, chars_per_token double, byte_share double, entropy_share double, script string, kept boolean"
 
     def measure(batches):
-        encode, single = _pieces(model_path)
         for batch in batches:
-            for low, high, data, offsets in ta.slices(batch.column(1)):
-                w = ta.words(data, offsets, lower=False)
-                letter = (data & 0xC0) != 0x80
-                chars = _per_text(letter, offsets)
-                repeats = _repeated_words(w.hashes, w.first)
-                ids, begins = token_ids(encode, data, offsets)
-                n = np.diff(begins)
-                some = np.maximum(n, 1)
-                owner = np.repeat(np.arange(len(n)), n)
-                keys, count = np.unique(owner * len(single) + ids, return_counts=True)
-                own = np.bincount(keys // len(single), weights=count * np.log2(count), minlength=len(n))
-                entropy = np.where(n > 1, (np.log2(some) - own / some) / np.log2(np.maximum(some, 2)), 0)
-                per_token, fallback = chars / some, _per_text(single[ids], begins) / some
-                letters = _per_text(letter & ta.SPACED[data], offsets)
-                script = _scripts(data, offsets, letters)
-                low_c, high_c, most, least = np.array([bands[x] for x in NAMES])[script].T
-                failed = (w.counts < 50) | (100 * repeats > 50 * w.counts)
-                kept = ~failed & (per_token >= low_c) & (per_token <= high_c) & (fallback <= most) & (entropy >= least)
-                for i in np.flatnonzero(kept & (script > 0)):
-                    kept[i] = not _shuffled(data[offsets[i] : offsets[i + 1]].tobytes())
-                columns = [w.counts, letters, _per_text(SYMBOLS[data], offsets), _repeated_lines(data, offsets, w.starts), repeats, failed, per_token, fallback, entropy, NAMES[script], kept]
-                yield pa.record_batch([batch.column(0)[low:high], *map(pa.array, columns)], names=[x.split()[0] for x in schema.split(", ")])
-
-    return docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text")).mapInArrow(measure, schema)
+            for low, high, columns in _judge(batch.column(1), model_path, bands):
+                yield pa.record_batch([batch.column(0)[low:high], *map(pa.array, columns)], names=[x.split()[0] for x in SCHEMA.split(", ")])
+
+    return docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text")).mapInArrow(measure, SCHEMA)
+
+
+def good_texts(docs: DataFrame, model_path: str, text: str = "text", bands: dict = BANDS) -> DataFrame:
+    """The rows of ``docs`` whose text :func:`text_quality` keeps, with all their columns and in their order."""
+    at = docs.columns.index(text)
+
+    def keep(batches):
+        for batch in batches:
+            for low, high, columns in _judge(batch.column(at), model_path, bands):
+                yield batch.slice(low, high - low).filter(pa.array(columns[-1]))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,5 +194,4 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without those that the quality rules reject."""
-    judged = text_quality(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
-    return docs.join(judged.where("kept").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select(docs.columns)
+    return good_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL))

@@ -99,15 +99,20 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     order = GlobalOrder(shingle_counts(seen.where("chunk is not null")))
     known = seen.where("chunk is null").select("id", "n_shingles", "set_id")
 
-    def first_shingles(batches):
-        for batch in batches:
-            for _, places, begins, sets in _sets(batch, size, order.place):
-                n = np.diff(begins)
-                take = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
-                at = np.repeat(begins[:-1] - np.concatenate(([0], np.cumsum(take)[:-1])), take) + np.arange(take.sum())
-                yield pa.record_batch([pa.array(places[at].view(np.int64)), pa.array(np.repeat(sets, take)), pa.array(np.repeat(n, take)), pa.array(at - np.repeat(begins[:-1], take))], names=["key", "id", "n", "place"])
+    def first_shingles(wanted: np.ndarray | None) -> DataFrame:
+        def cut(batches):
+            for batch in batches:
+                for _, places, begins, sets in _sets(batch, size, order.place):
+                    n = np.diff(begins)
+                    take = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
+                    at = np.repeat(begins[:-1] - np.concatenate(([0], np.cumsum(take)[:-1])), take) + np.arange(take.sum())
+                    owner = np.repeat(np.arange(len(n)), take)
+                    if wanted is not None:
+                        some = maybe_in(wanted, places[at])
+                        at, owner = at[some], owner[some]
+                    yield pa.record_batch([pa.array(places[at].view(np.int64)), pa.array(sets[owner]), pa.array(n[owner]), pa.array(at - begins[owner])], names=["key", "id", "n", "place"])
 
-    keys = written(docs.mapInArrow(first_shingles, "key long, id long, n long, place long"), "first_shingles")
+        return docs.mapInArrow(cut, "key long, id long, n long, place long")
 
     def link(pairs: DataFrame) -> DataFrame:
         wanted = slot_filter(pairs.select("a").union(pairs.select("b")))
@@ -126,7 +131,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
         pieces = docs.mapInArrow(cut, "id long, fragment int, n long, items array<long>")
         return overlap_links(pairs, pieces.groupBy("id", "fragment").agg(F.first("n").alias("n"), F.first("items").alias("items")), percent)
 
-    groups = linked_groups(keys, link, percent)
+    groups = linked_groups(first_shingles, link, percent)
     named = known.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     named = named.withColumn("label", F.when(F.col("n_shingles") > 0, F.coalesce("label", "set_id")))
     smallest = named.where("label is not null").groupBy("label").agg(F.min("id").alias("component_id"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.storage import run_folder
 
-FILTER_SLOTS = 1 << 22
+FILTER_SLOTS = 1 << 26
 _BUCKET = 32768
 ONE_TASK = 500_000
 
@@ -93,11 +93,23 @@ def components(links: DataFrame) -> DataFrame:
     return written(out)
 
 
-def linked_groups(keys: DataFrame, link: Callable[[DataFrame], DataFrame], percent: int, finer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def shared_keys(keys: Callable[[np.ndarray | None], DataFrame]) -> DataFrame:
+    """(key, id, n, place) of the keys that two records or more have.
+
+    Most keys occur once, so only a key and half of its record's id are shuffled at first; ``keys`` then makes the rows
+    again, given a filter that lets pass the keys found twice and few others.
+    """
+    half = F.shiftright("id", 32).cast("int")
+    twice = keys(None).groupBy("key").agg(F.min(half).alias("low"), F.max(half).alias("high")).where("low < high").select("key")
+    twice = written(twice, "keys_found_twice")
+    return written(keys(slot_filter(twice)).join(twice, "key").distinct(), "shared_keys")
+
+
+def linked_groups(keys: Callable[[np.ndarray | None], DataFrame], link: Callable[[DataFrame], DataFrame], percent: int, finer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(id, label) of the records that ``link`` connects among those that share a key.
 
-    ``keys``: (key, id, n, place), the key being the one at ``place``, from 0, among the record's n
-    ordered items (n 1 and place 0 for keys without an order). ``link`` takes pairs (a, b) and returns
+    ``keys`` gives (key, id, n, place), the key being the one at ``place``, from 0, among the record's n
+    ordered items (n 1 and place 0 for keys without an order); given a filter of :func:`slot_filter`, only keys that may be in it. ``link`` takes pairs (a, b) and returns
     those whose similarity is at least ``percent`` / 100. At the first key that two records share,
     no more than the items from there on can be common; a pair that this rules out is left alone.
     Every other pair with a common key is either compared or already in one group.
@@ -106,8 +118,7 @@ def linked_groups(keys: DataFrame, link: Callable[[DataFrame], DataFrame], perce
     takes the records (id, label) still in different groups and returns (key, id, n, place, label) with
     keys of which any two similar records share one; only those then meet.
     """
-    twice = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    shared = written(keys.join(twice, "key").distinct(), "shared_keys")
+    shared = shared_keys(keys)
     possible = f"{100 + percent} * least(n - place, other.n - other.place) >= {percent} * (n + other.n)"
     # The record in which a key has the fewest rarer items before it is the likeliest original of the others.
     centre = shared.groupBy("key").agg(F.min(F.struct("place", "id", "n")).alias("other"))

@@ -69,12 +69,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     _place the row's number within the block; ordering by both gives the mixed corpus. Without
     ``weights`` a source weighs the square root of its number of rows, which raises small sources. Once a source
     has run out, its slots stay free and the others go on in their proportions. A null source is a
-    source of its own; sources that ``weights`` does not name get its smallest weight.
+    source of its own; sources that ``weights`` does not name get its smallest weight. Columns of ``docs`` with the
+    names of the three new ones are replaced.
     """
+    kept = [F.col("_row").getField(c).alias(c) for c in docs.columns if c not in ("_block", "_slot", "_place")]
+    docs = docs.select("doc_id", "source", F.struct(*docs.columns).alias("_row"))
     name = F.coalesce(F.col("source").cast("string"), F.lit("\0"))
     sizes = {r.name: r.n for r in docs.groupBy(name.alias("name")).agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return docs.withColumns({c: F.lit(0).cast("long") for c in ("_block", "_slot", "_place")})
+        return docs.select(*kept, *(F.lit(0).cast("long").alias(c) for c in ("_block", "_slot", "_place")))
     weights = {s: weights.get(s, min(weights.values())) if weights else n**0.5 for s, n in sizes.items()}
     spark = docs.sparkSession
     slots = _written_slots(spark, weights, {s: -(-n // block_rows) for s, n in sizes.items()})
@@ -86,9 +89,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     before = Window.partitionBy("_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select("_name", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     number: Column = F.row_number().over(Window.partitionBy("_name", "_bucket").orderBy(by_hash, "doc_id"))
-    ranked = keyed.withColumn("_row", number).join(counts, ["_name", "_bucket"]).withColumn("_rank", F.col("_before") + F.col("_row") - 1)
+    ranked = keyed.withColumn("_number", number).join(counts, ["_name", "_bucket"]).withColumn("_rank", F.col("_before") + F.col("_number") - 1)
     ranked = ranked.withColumn("_block", F.floor(F.col("_rank") / block_rows)).withColumn("_place", F.col("_rank") % block_rows)
-    return ranked.join(slots, ["_name", "_block"]).select(*docs.columns, "_block", "_slot", "_place")
+    return ranked.join(slots, ["_name", "_block"]).select(*kept, "_block", "_slot", "_place")
 
 
 def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +103,8 @@ def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All of ``docs`` with their slot and place in the mixed corpus, in that order.
 
-    Files are not always read again in the order they were written, so later steps sort by these columns.
+    Files are not always read again in the order they were written, so later steps sort by these columns. They replace
+    columns of ``docs`` with their names.
     """
-    mixed = mix_sources(docs).select(*docs.columns, F.col("_slot").alias("slot"), F.col("_place").alias("place"))
+    mixed = mix_sources(docs).select(*(c for c in docs.columns if c not in ("slot", "place")), F.col("_slot").alias("slot"), F.col("_place").alias("place"))
     return mixed.orderBy("slot", "place")

@@ -78,7 +78,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, size: int = 5, least_w
                 columns = [np.arange(len(owner)) - first, line - np.searchsorted(line_owner, owner), seen[1:] - seen[first], n, sets, line_sets[line]]
                 yield pa.record_batch([batch.column(0).take(pa.array(low + owner[has])), *(pa.array(c[has]) for c in columns)], names=["id", "sentence", "line", "rank", "n_words", "sentence_set", "line_set"])
 
-    def bands(batches):
+    def bands(batches, wanted):
         for batch in batches:
             for n, values, begins, sets in _lines(batch, size):
                 at = np.flatnonzero(n >= BAND_WORDS)
@@ -94,7 +94,9 @@ def repeated_passages(docs: DataFrame, percent: int = 80, size: int = 5, least_w
                     key = np.full(len(ids), np.uint64(b + 1))
                     for f in _FACTORS[b * ROWS : (b + 1) * ROWS]:
                         key = ta.mix(key ^ np.minimum.reduceat(own * f, starts))
-                    yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(ids)], names=["key", "id"])
+                    some = slice(None) if wanted is None else maybe_in(wanted, key)
+                    one = np.ones(len(ids[some]), np.int64)
+                    yield pa.record_batch([pa.array(key[some].view(np.int64)), pa.array(ids[some]), pa.array(one), pa.array(one - 1)], names=["key", "id", "n", "place"])
 
     def sets(ids: DataFrame) -> DataFrame:
         """(id, n, items): the shingles of at least the given sets."""
@@ -122,8 +124,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, size: int = 5, least_w
         placed = items.join(times, "key").withColumn("place", place).where(f"times > 1 and place <= n - ceil({percent} * n / 100)")
         return placed.select("key", "id", "n", "place", "label")
 
-    keys = written(docs.mapInArrow(bands, "key long, id long"), "line_bands")
-    keys = keys.select("key", "id", F.lit(1).cast("long").alias("n"), F.lit(0).cast("long").alias("place"))
+    keys = lambda wanted: docs.mapInArrow(lambda batches: bands(batches, wanted), "key long, id long, n long, place long")
     groups = linked_groups(keys, link, percent, rare_shingles).withColumnRenamed("id", "line_set")
     schema = "id long, sentence long, line long, rank long, n_words long, sentence_set long, line_set long"
     parts = written(docs.mapInArrow(occurrences, schema), "sentences").distinct()
@@ -153,9 +154,10 @@ def recurring_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with repeated passages cut down to their first occurrence; a text that had nothing else goes."""
-    gone = repeated_passages(docs.select("doc_id", "text")).where("removed").groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("sentence").alias("gone"))
-    kept = F.array_join(F.filter(F.split("text", SENTENCE_BREAK, -1), lambda x, i: ~F.array_contains("gone", i.cast("long"))), "")
-    docs = docs.join(gone, "doc_id", "left")
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept)
-    out = docs.withColumn("text", text).where(r"gone is null or text rlike '[^\\s]'")
-    return out.withColumn("n_chars", F.when(F.col("gone").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))).drop("gone")
+    gone = repeated_passages(docs.select("doc_id", "text")).where("removed").groupBy("id").agg(F.collect_set("sentence").alias("gone"))
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    rows = rows.join(gone, F.col("doc_id") == F.col("id"), "left").withColumn("whole", F.col("gone").isNull())
+    kept = F.array_join(F.filter(F.split("row.text", SENTENCE_BREAK, -1), lambda x, i: ~F.array_contains("gone", i.cast("long"))), "")
+    rows = rows.withColumn("text", F.when(F.col("whole"), F.col("row.text")).otherwise(kept)).where(r"whole or text rlike '[^\\s]'")
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("whole"), F.col("row.n_chars")).otherwise(F.length("text").cast("long"))}
+    return rows.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))

@@ -2,7 +2,9 @@
 
 One Aho-Corasick automaton holds all pieces. As it runs over a text, each match that ends at a
 position, the longer ones first and then those its output links lead to, relaxes that position's best score;
-by then every earlier position is final, so one pass finds the best segmentation.
+by then every earlier position is final, so one pass finds the best segmentation. Where pieces have log probabilities, the
+best is the greatest sum. Where they have merge ranks, a segmentation scores 0 if merging would leave all its neighbours
+apart and nothing otherwise; exactly one does, and it is what merging by rank gives.
 """
 
 from __future__ import annotations
@@ -29,9 +31,13 @@ MARK = "▁"
 
 
 class PieceCodec:
-    """Pieces, scores and ids of a vocabulary; characters without a piece become one piece for each byte."""
+    """Pieces, scores and ids of a vocabulary; characters without a piece become one piece for each byte.
 
-    def __init__(self, path: str):
+    ``ranked`` says that the scores are merge ranks, as in byte-pair vocabularies, and not log probabilities.
+    """
+
+    def __init__(self, path: str, ranked: bool = True):
+        self.ranked, self.scores, self.fits = ranked, {}, {}
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.automaton = ahocorasick.Automaton()
         self.texts = [b""] * model.get_piece_size()
@@ -42,7 +48,8 @@ class PieceCodec:
                 self.byte_ids[int(piece[3:5], 16)] = i
                 self.texts[i] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(i) or model.is_unknown(i)):
-                self.automaton.add_word(piece, (len(piece), model.get_score(i), i))
+                self.automaton.add_word(piece, (piece, model.get_score(i), i))
+                self.scores[piece] = model.get_score(i)
                 self.texts[i] = piece.replace(MARK, " ").encode()
                 self.single |= {piece} if len(piece) == 1 else set()
         self.automaton.make_automaton()
@@ -65,17 +72,32 @@ class PieceCodec:
             return out + (self._best(run) if run else [])
         return self._best(text)
 
+    def _apart(self, left: str, right: str) -> bool:
+        """Whether merging by rank makes these two pieces, or one if ``left`` is empty, of their characters."""
+        if (left, right) not in self.fits:
+            parts = list(left + right)
+            while True:
+                ranks = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+                if not ranks or max(ranks) == -np.inf:
+                    break
+                at = ranks.index(max(ranks))
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self.fits[left, right] = parts == [x for x in (left, right) if x]
+        return self.fits[left, right]
+
     def _best(self, text: str) -> list[int]:
-        score, back = [0.0] + [-1e300] * len(text), [(0, 0)] * (len(text) + 1)
-        for end, (length, own, i) in self.automaton.iter(text.replace(" ", MARK)):
-            total = score[end + 1 - length] + own
-            if total > score[end + 1]:
-                score[end + 1], back[end + 1] = total, (length, i)
+        score, back = [0.0] + [-np.inf] * len(text), [("", 0)] * (len(text) + 1)
+        for end, (piece, own, i) in self.automaton.iter(text.replace(" ", MARK)):
+            start = end + 1 - len(piece)
+            if self.ranked:
+                own = 0.0 if score[start] == 0 and score[end + 1] < 0 and self._apart(back[start][0], piece) else -np.inf
+            if score[start] + own > score[end + 1]:
+                score[end + 1], back[end + 1] = score[start] + own, (piece, i)
         out, at = [], len(text)
         while at:
-            length, i = back[at]
+            piece, i = back[at]
             out.append(i)
-            at -= length
+            at -= len(piece)
         return out[::-1]
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
@@ -93,9 +115,9 @@ def codec(path: str) -> PieceCodec:
 def encode_pieces(docs: DataFrame, model_path: str, keep: Sequence[str] = ()) -> DataFrame:
     """(id, n_pieces, ids, intact) and the columns ``keep`` for each row of ``docs`` (id, text), in their order.
 
-    As the vocabulary expects, a text begins with one more space, which decoding takes off. ``intact`` says
-    that decoding the ids gives exactly the text. Null and empty texts have no ids. Other
-    columns are ignored.
+    The vocabulary has merge ranks, and the ids are those that merging gives. As it expects, a text begins with one more space,
+    which decoding takes off. ``intact`` says that decoding the ids gives exactly the text; for that, the sign U+2581, which
+    stands for a space in the pieces, is kept as bytes. Null and empty texts have no ids. Other columns are ignored.
     """
 
     def encode(batches):

@@ -50,7 +50,6 @@ def unpack(planes: list[bytes]) -> np.ndarray:
 def _encoder(path: str) -> SegmentEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = tokenizers.Tokenizer.from_file(path)
-    model.encode_special_tokens = True
     return SegmentEncoder(lambda xs: [e.ids for e in model.encode_batch_fast(xs, add_special_tokens=False)])
 
 

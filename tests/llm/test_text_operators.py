@@ -199,14 +199,48 @@ def test_token_files_give_back_every_id(spark, docs, rows, empty, tokenizers, tm
     assert T.read_token_files(spark, str(tmp_path / "b")).count() == 0
 
 
+def test_special_tokens_in_a_text_keep_their_id(spark, tokenizers, tmp_path):
+    import tokenizers as library
+
+    from ledgerline.llm import token_files as T
+
+    path, text = os.path.join(tokenizers, T.TOKENIZER), "one.<|endoftext|> Two <|endoftext|>\nthree"
+    T.write_token_files(spark.createDataFrame([(1, text)], "id long, text string"), path, str(tmp_path / "a"))
+    expected = library.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert T.read_token_files(spark, str(tmp_path / "a")).first().ids == [*expected, 0] and 50256 in expected
+
+
+def test_the_pipeline_runs_whole(spark, tmp_path):
+    """Copies, nulls, repeated passages and an extra column with a name used inside; prose made up for the test."""
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    words = "the a one this river town market people slowly opened near under bridge because winter light trade early morning records show many small boats came with grain and wool from upper valley".split()
+    prose = lambda n: " ".join(rng.choice(words) + ("." if k % 9 == 8 else "") for k in range(n))
+    shared = prose(80)
+    texts = [prose(120) for _ in range(30)] + [f"{prose(70)}\n{shared}\n{prose(60)}" for _ in range(3)]
+    texts += [texts[0], texts[1] + " end", None, "", "### $$$ ###", "too short"]
+    rows = [(i, t, "en", None if i % 5 == 0 else "web" if i % 3 else "books", len(t or ""), "x", -1) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, gone string, slot int").write.parquet(str(tmp_path / "documents.parquet"))
+    out = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(out) == set(range(33)) and all(r.intact for r in out.values())
+    assert sorted((r.slot, r.place) for r in out.values()) == sorted({(r.slot, r.place) for r in out.values()})
+    assert out[30].n_pieces - out[31].n_pieces > 50 and out[30].n_pieces - out[32].n_pieces > 50
+
+
 def test_pieces_decode_to_the_text(docs, rows, empty, tokenizers):
+    import sentencepiece
+
     from ledgerline.llm.pieces import MODEL, PieceCodec, decode_pieces, encode_pieces
 
+    plain = {i: t or "" for i, t in rows if "▁" not in (t or "")}
     path = os.path.join(tokenizers, MODEL)
     encoded = encode_pieces(docs, path)
     assert {r.id: r.text for r in decode_pieces(encoded, path).collect()} == {i: t or "" for i, t in rows}
     assert encoded.where("not intact").count() == 0 == encode_pieces(empty, path).count()
-    codec = PieceCodec(path)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert {r.id: r.ids for r in encoded.collect() if r.id in plain} == {i: model.encode(t) for i, t in plain.items()}
+    codec = PieceCodec(path, ranked=False)  # the same scores, taken for log probabilities
     scores = {p: v for p, v in ((k, codec.automaton.get(k)) for k in codec.automaton.keys())}
     for word in ("▁there", "▁abcde", "▁hello"):
         best = {0: 0.0}
