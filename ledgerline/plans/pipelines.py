@@ -14,14 +14,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import periods as P
+from ..functions import presets
+from ..functions.text import standardize_county_name, strip_ws
 from ..operators import conform, quality, star
 from ..operators import structure as S
 from ..operators.metrics import regional_extract
 from ..sources import landing as L
+from ..sources.ledger import FileLedger
 from ..sources.storage import new_version, output_path, publish, read_or_none, run_folder, source_path, stored
+from ..sources.tables import stack_frames
+from . import intake
 from .common import cell_grid, tables
-
-BATCH_KEYS = ["agency_code", "report_month"]
+from .intake import BATCH_KEYS
 
 
 # ---------------------------------------------------------------- Bronze
@@ -56,47 +61,46 @@ def gate_and_publish(
     report_path: str,
     target_path: str,
 ) -> DataFrame:
-    """Write the rule report, then publish only the batches with no FAIL rule.
+    """Write the rule report, then publish only the batches with no FAIL rule; returns the published rows read back."""
+    return publish(passing_batches(rows, rule_results, batch_keys, report_path), target_path, partition_by=None)
+
 
-    ``rule_results`` has the batch keys plus ``rule, status, failed_rows``.
-    Warnings and profiles still publish. Returns the published rows read back.
+def passing_batches(rows: DataFrame, rule_results: DataFrame, batch_keys: list[str], report_path: str) -> DataFrame:
+    """Write the rule report, then give the rows of the batches with no FAIL rule.
+
+    ``rule_results`` has the batch keys plus ``rule, status, failed_rows``. Warnings and profiles still pass.
     """
     write_report(rule_results, report_path)
     # The gate reads the report it just wrote: the decision is the evidence, and the
     # rules are not evaluated a second time.
     report = rule_results.sparkSession.read.schema(rule_results.schema).json(report_path)
     failed = report.filter(F.col("status") == "FAIL").select(*batch_keys).distinct()
-    passing = rows.join(failed, batch_keys, "left_anti")
-    return publish(passing, target_path, partition_by=None)
-
-
-def silver_eligibility_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned, typed county rows of each agency-month's last readable workbook (not yet gated)."""
-    listing = tables(spark, data_dir).landing_files
-    bronze, _ = conform.eligibility_bronze(cell_grid(spark, data_dir, "eligibility"), listing)
-    cleaned = conform.clean_eligibility(bronze)
-    typed = conform.convert_eligibility(conform.standardize_eligibility(cleaned))
-    return typed.drop("row_idx")
+    return rows.join(failed, batch_keys, "left_anti")
 
 
 def silver_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed county caseload rows published per agency and month only when no quality rule fails."""
-    rows = stored(silver_eligibility_rows(spark, data_dir), "silver_eligibility")
-    crosswalk = tables(spark, data_dir).county_crosswalk
-    with_batch = rows.withColumn("_batch", F.concat_ws("|", *BATCH_KEYS))
-    results = quality.eligibility_rule_results(with_batch, crosswalk, group="_batch")
-    conversion = with_batch.groupBy("_batch").agg(F.count_if(F.size("conversion_errors") > 0).alias("failed_rows"))
-    conversion = conversion.select(
-        "_batch", F.lit("Value Conversion").alias("rule"),
-        F.when(F.col("failed_rows") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"), "failed_rows",
-    )
-    results = results.unionByName(conversion)
-    run = run_folder(spark, "silver_eligibility")
-    published = gate_and_publish(
-        with_batch.drop("conversion_errors"), results, ["_batch"], f"{run}/report",
-        output_path(spark, "silver", "eligibility"),
-    )
-    return published.drop("_batch")
+    """Typed county caseload rows published per agency and month only when no quality rule fails.
+
+    Each run judges the agency-months whose last workbook is new; a failing one has no published rows until a
+    later workbook passes. So the result is that of judging all anew, but nothing is parsed or judged twice.
+    """
+    parsed = intake.take_workbooks(spark, data_dir)
+    judged = FileLedger(spark, source_path(spark, data_dir, "silver_eligibility"))
+    new = stored(intake.changed_months(parsed, judged), "workbooks_to_judge")
+    if not new.isEmpty():
+        some = F.coalesce(*[F.col(c).cast("string") for c in presets.ELIGIBILITY_COLUMNS]).isNotNull()
+        rows = stored(intake.rows_of(parsed, new).filter(some).drop("source_path", "row_idx"), "silver_eligibility")
+        with_batch = rows.withColumn("_batch", F.concat_ws("|", *BATCH_KEYS))
+        results = quality.eligibility_rule_results(with_batch, tables(spark, data_dir).county_crosswalk, group="_batch")
+        conversion = with_batch.groupBy("_batch").agg(F.count_if(F.size("conversion_errors") > 0).alias("failed_rows"))
+        conversion = conversion.select(
+            "_batch", F.lit("Value Conversion").alias("rule"),
+            F.when(F.col("failed_rows") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"), "failed_rows",
+        )
+        passing = passing_batches(with_batch, results.unionByName(conversion), ["_batch"], f"{run_folder(spark, 'silver_eligibility')}/report")
+        write_partitions(passing.drop("conversion_errors", "_batch"), judged.root, new.select(*BATCH_KEYS))
+        judged.enter(new.drop("batch"))
+    return read_partitioned(spark, judged.root)
 
 
 def timeliness_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,18 +180,39 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def caseload_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newly parsed Silver batch into the caseload history.
+    """Merge newly landed workbooks into the caseload history.
 
-    The history is kept by agency and month, first filled from the loaded table. The batch's
-    agencies and months replace the history's or are added; all others stay as they are stored.
+    The history is kept by agency and month, first filled from the loaded table. An agency-month whose last workbook is new
+    takes its rows from that; all others stay as they are stored.
     """
     history = tables(spark, data_dir).caseload_reports
-    root = source_path(spark, data_dir, "caseload_history")
-    if current_manifest(spark, root) is None:
-        write_partitions(history.withColumn("_origin", F.lit("history")), root)
-    batch = silver_eligibility_rows(spark, data_dir).filter(F.col("report_month").isNotNull())
-    write_partitions(batch.select(*history.columns, F.lit("batch").alias("_origin")), root)
-    return read_partitioned(spark, root).select(*history.columns, "_origin")
+    merged = FileLedger(spark, source_path(spark, data_dir, "caseload_history"))
+    if current_manifest(spark, merged.root) is None:
+        write_partitions(history.withColumn("_origin", F.lit("history")), merged.root)
+    parsed = intake.take_workbooks(spark, data_dir)
+    new = stored(intake.changed_months(parsed, merged).filter("source_path is not null"), "workbooks_to_merge")
+    if not new.isEmpty():
+        rows = intake.rows_of(parsed, new).select(*history.columns, F.lit("batch").alias("_origin"))
+        write_partitions(rows, merged.root, new.select(*BATCH_KEYS))
+        merged.enter(new.drop("batch"))
+    return read_partitioned(spark, merged.root).select(*history.columns, "_origin")
+
+
+def caseload_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One county caseload history from workbooks, decoded or not, and the loaded table, stacked by column name.
+
+    An agency-month with a readable workbook takes the rows of its last one, any other those of the loaded table. Each run
+    parses only workbooks that no earlier run has taken; unusable ones are listed with their reason.
+    """
+    ledger = intake.take_workbooks(spark, data_dir, with_files=True)
+    publish(ledger.entries().filter("reason is not null").select("agency_code", "source_path", "reason"), output_path(spark, "reports", "unusable_workbooks"))
+    counting = stored(intake.counting_workbooks(ledger), "counting_workbooks")
+    workbooks = intake.rows_of(ledger, counting).drop("source_path", "row_idx", "conversion_errors").withColumn("source", F.lit("workbook"))
+    loaded = tables(spark, data_dir).caseload_reports.filter(P.is_valid_month("report_month")).join(counting, BATCH_KEYS, "left_anti")
+    name = standardize_county_name("county_name")
+    loaded = loaded.withColumn("county_name", F.when(strip_ws(name) != "", name)).withColumn("source", F.lit("loaded"))
+    first = [*BATCH_KEYS, "source", "source_file"]
+    return stack_frames([workbooks, loaded]).select(*first, *presets.ELIGIBILITY_COLUMNS)
 
 
 # ---------------------------------------------------------------- Gold
@@ -214,56 +239,54 @@ def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the agency-months of the published caseload fact that newly landed eligibility files touch.
 
-    The first run publishes the whole fact. Later runs take the workbooks that arrived since the last one, whether
-    new, revised or left without rows, and rebuild only their agency-months. Returns what this run rebuilt.
+    The first run publishes the whole fact. Later runs take the workbooks that no earlier one has taken, whether
+    new, revised, left without rows or late with an old time, and rebuild only their agency-months. Returns what this run rebuilt.
     """
     t = tables(spark, data_dir)
     root = source_path(spark, data_dir, "fact_caseload_by_month")
     rows = star.matched_caseload(t.caseload_reports, t.county_crosswalk).select(
         "agency_code", "report_month", "county_fips", "month_key", *star.COUNT_AND_MONEY
     )
+    ledger = FileLedger(spark, root)
     files = L.workbook_months(t.landing_files).filter(F.col("dataset") == "eligibility")
-    newest = files.agg(F.max("modification_time").alias("taken_until"))
-    done = read_or_none(spark, f"{root}/_progress")
-    if done is None:
+    new = stored(ledger.untaken(files.withColumnRenamed("path", "source_path").select("source_path", "modification_time", *BATCH_KEYS)), "new_files")
+    if current_manifest(spark, root) is None:
         version = write_partitions(rows, root)
     else:
-        since = done.agg(F.max("taken_until")).first()[0]
-        arrived = files if since is None else files.filter(F.col("modification_time") > F.lit(since))
-        touched = arrived.select(*BATCH_KEYS).distinct()
+        touched = new.select(*BATCH_KEYS).distinct()
         version = write_partitions(rows.join(touched, BATCH_KEYS, "left_semi"), root, touched)
-    newest.write.mode("append").parquet(f"{root}/_progress")
+    ledger.enter(new)
     return read_partitioned(spark, root, version)
 
 
 def write_partitions(rows: DataFrame, root: str, touched: DataFrame | None = None) -> str:
-    """Store rows by agency and month as a new version, and record which version each agency-month now has.
+    """Store rows as a new version, and record that it now holds their agency-months.
 
-    ``touched`` names agency-months that may have no rows any more; without it, those of the rows count.
+    A version is one folder whose files are clustered by month and agency, so there are few files, and a reader skips most
+    of them by their key ranges. ``touched`` names agency-months that may have no rows any more; without it, those of the rows count.
     """
     version = new_version()
-    # Clusters the rows of an agency-month, and splits those that would make too large a task.
-    stored = rows.withColumn("version", F.lit(version)).hint("rebalance", *BATCH_KEYS)
-    stored.write.mode("append").partitionBy("version", *BATCH_KEYS).parquet(f"{root}/data")
+    place = ["report_month", "agency_code", F.xxhash64(*rows.columns)]  # the hash splits an agency-month too large for one task
+    rows.repartitionByRange(*place).sortWithinPartitions(*place[:2]).write.parquet(f"{root}/data/version={version}")
     if touched is None:
-        touched = rows.sparkSession.read.parquet(f"{root}/data").filter(F.col("version") == version).select(*BATCH_KEYS).distinct()
-    touched.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{root}/_manifest")
+        touched = rows.sparkSession.read.parquet(f"{root}/data/version={version}").select(*BATCH_KEYS)
+    touched.distinct().withColumn("version", F.lit(version)).write.mode("append").parquet(f"{root}/_manifest")
     return version
 
 
 def current_manifest(spark: SparkSession, root: str) -> DataFrame | None:
-    """Latest version per agency-month partition, or None before the first write."""
+    """The version that holds each agency-month, or None before the first write."""
     manifest = read_or_none(spark, f"{root}/_manifest")
     return None if manifest is None else manifest.groupBy(*BATCH_KEYS).agg(F.max("version").alias("version"))
 
 
 def read_partitioned(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
     """The current rows of each agency-month, or only of those that ``version`` wrote."""
-    current = current_manifest(spark, root)
-    data = spark.read.parquet(f"{root}/data")
+    current, data = current_manifest(spark, root), spark.read.parquet(f"{root}/data")
     if version:
         current, data = current.filter(F.col("version") == version), data.filter(F.col("version") == version)
-    return data.join(current, [*BATCH_KEYS, "version"], "left_semi").drop("version")
+    same = F.expr("data.version = now.version and data.agency_code <=> now.agency_code and data.report_month <=> now.report_month")
+    return data.alias("data").join(current.alias("now"), same, "left_semi").drop("version")
 
 
 # ---------------------------------------------------------------- extracts

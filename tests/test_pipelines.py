@@ -183,9 +183,9 @@ def test_jobs_that_keep_state_add_nothing_when_run_again(spark, data_root):
 
 
 def test_history_takes_one_workbook_for_each_month(spark, data_root):
-    from ledgerline.plans.pipelines import caseload_history_upsert, silver_eligibility_rows
+    from ledgerline.plans.pipelines import caseload_history_upsert, silver_eligibility
 
     folder = f"{data_root}/sf0.001"
-    files = silver_eligibility_rows(spark, folder).groupBy("agency_code", "report_month").agg(F.countDistinct("source_file").alias("n"))
+    files = silver_eligibility(spark, folder).groupBy("agency_code", "report_month").agg(F.countDistinct("source_file").alias("n"))
     assert files.count() > 0 and files.filter("n > 1").count() == 0
     assert caseload_history_upsert(spark, folder).count() == caseload_history_upsert(spark, folder).count()
