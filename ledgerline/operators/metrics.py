@@ -340,3 +340,22 @@ def regional_extract(
         F.sum("case_count").alias("case_count"),
         money_sum("total_snap_payments").alias("total_snap_payments"),
     )
+
+
+def late_case_volume(processing: DataFrame, target_percent: int = 95) -> DataFrame:
+    """Late applications of each region and month, their share of the agency's, and how many more in time would have met the target.
+
+    The target is compared in whole numbers, so a region exactly at it misses nothing.
+    """
+    disposed, timely = F.col("disposed_count"), F.col("timely_count")
+    rows = star.governed_processing(processing).filter(F.col("processing_type") == presets.BENCHMARK_TYPE)
+    sums = rows.filter((timely >= 0) & (timely <= disposed)).groupBy("agency_code", "region_code", "reporting_month").agg(
+        F.sum(disposed).alias("disposed"), F.sum(timely).alias("timely")
+    ).withColumn("late", F.col("disposed") - F.col("timely"))
+    month = Window.partitionBy("agency_code", "reporting_month")
+    total = F.sum("late").over(month)
+    short = F.expr(f"cast(({target_percent} * disposed + 99) div 100 as long) - timely")  # the target, rounded up
+    return sums.select(
+        "*", F.when(total != 0, F.col("late") / total).alias("late_share"), F.greatest(short, F.lit(0)).alias("missing_to_target"),
+        F.row_number().over(month.orderBy(F.desc("late"), "region_code")).alias("position"),
+    )

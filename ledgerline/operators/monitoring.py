@@ -67,13 +67,28 @@ def monitor_entity_completeness(caseload: DataFrame, crosswalk: DataFrame) -> Da
     )
 
 
+def caseload_profile(caseload: DataFrame) -> DataFrame:
+    """Cases and rows per agency, month and county name: all that the checks need to know of the history, from one scan."""
+    return caseload.groupBy("agency_code", "report_month", "county_name").agg(F.sum("case_count").alias("case_count"), F.count(F.lit(1)).alias("row_count"))
+
+
+def processing_profile(processing: DataFrame) -> DataFrame:
+    """Counts and rows per agency, month, region and processing type, from one scan."""
+    sums = [F.sum(c).alias(c) for c in ("disposed_count", "timely_count")]
+    return processing.groupBy("agency_code", "reporting_month", "region", "processing_type").agg(*sums, F.count(F.lit(1)).alias("row_count"))
+
+
 def monitor_combo_completeness(processing: DataFrame, expected: int = presets.EXPECTED_REGION_TYPE_COMBOS) -> DataFrame:
-    """Rows and distinct region-type pairs per agency-month after dropping non-geographic units."""
+    """Rows and distinct region-type pairs per agency-month after dropping non-geographic units.
+
+    Takes the history or its :func:`processing_profile`.
+    """
+    rows = F.sum("row_count") if "row_count" in processing.columns else F.count(F.lit(1))
     kept = processing.filter(F.col("region").isNotNull() & ~F.col("region").isin(presets.NON_GEOGRAPHIC_UNITS))
     pair = F.when(F.col("processing_type").isNotNull(), F.struct("region", "processing_type"))
     agg = processing.select("agency_code", "reporting_month").distinct().join(
         kept.groupBy("agency_code", "reporting_month").agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct(pair).alias("combos")
+            rows.alias("rows"), F.count_distinct(pair).alias("combos")
         ),
         ["agency_code", "reporting_month"],
         "left",

@@ -92,16 +92,17 @@ def take_workbooks(spark: SparkSession, data_dir: str, with_files: bool = False)
     return ledger
 
 
-def counting_workbooks(ledger: FileLedger) -> DataFrame:
-    """The workbook that counts for each agency and month: of those accepted, the last to arrive (then the greater path).
-
-    Of a path that came more than once only the last counts, accepted or not, and a file comes after a decoded grid.
-    """
+def last_entries(ledger: FileLedger) -> DataFrame:
+    """Each path's last entry: a file comes after a decoded grid, and what arrived later after what arrived earlier."""
     order = F.struct("is_file", "modification_time", "batch")
-    last = ledger.entries().groupBy("source_path").agg(F.max_by(F.struct("agency_code", "modification_time", "report_month", "reason", "batch"), order).alias("entry"))
-    last = last.select("source_path", "entry.*").filter("reason is null")
+    entry = F.struct("agency_code", "modification_time", "report_month", "reason", "batch")
+    return ledger.entries().groupBy("source_path").agg(F.max_by(entry, order).alias("entry")).select("source_path", "entry.*")
+
+
+def counting_workbooks(ledger: FileLedger) -> DataFrame:
+    """The workbook that counts for each agency and month: of those accepted, the last to arrive (then the greater path)."""
     best = F.max_by(F.struct("source_path", "modification_time", "batch"), F.struct("modification_time", "source_path"))
-    return last.groupBy(*BATCH_KEYS).agg(best.alias("best")).select(*BATCH_KEYS, "best.*")
+    return last_entries(ledger).filter("reason is null").groupBy(*BATCH_KEYS).agg(best.alias("best")).select(*BATCH_KEYS, "best.*")
 
 
 def rows_of(ledger: FileLedger, workbooks: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ..functions import periods as P
 from ..functions import presets
 from ..operators import monitoring as M
-from ..sources.storage import read_or_none, source_path
+from ..operators import star
+from ..sources.storage import read_or_none, source_path, stored
 from .common import tables
 
 AS_OF = int(datetime(2025, 1, 20, tzinfo=timezone.utc).timestamp())
@@ -125,7 +126,9 @@ def health_checks(
 
     A month without rows has no counties or combinations, which fails, and nothing that could be an anomaly or
     an unknown key, which passes. ``keyed`` holds the rows whose county keys are checked, by default ``caseload``.
+    The histories may be given as their profiles; otherwise each is scanned once to make its profile.
     """
+    caseload, processing = _profiles(caseload, processing)
     elig_obj, tml_obj, fact_obj = ".SILVER.SNAP_ELIGIBILITY", ".SILVER.SNAP_TIMELINESS", ".GOLD.FACT_SNAP_CASELOAD_MONTHLY"
     months = (
         caseload.select("agency_code", F.col("report_month").alias("month"))
@@ -150,13 +153,13 @@ def health_checks(
     combos = M.monitor_combo_completeness(processing)
     volume = M.monitor_volume_anomaly(caseload)
     rate = M.monitor_rate_anomaly(processing)
-    keys = star_keys(crosswalk)
+    keys = star.crosswalk_keys(crosswalk).select("agency_code", "_name_key", F.lit(True).alias("_hit")).distinct()
     orphans = (
         (caseload if keyed is None else keyed).filter(P.is_valid_month("report_month"))
         .withColumn("_name_key", F.upper(F.trim("county_name")))
         .join(keys, ["agency_code", "_name_key"], "left")
         .groupBy("agency_code", "report_month")
-        .agg(F.count_if(F.col("_hit").isNull()).alias("orphans"))
+        .agg(F.sum(F.when(F.col("_hit").isNull(), F.col("row_count")).otherwise(0)).alias("orphans"))
     )
     orphans = orphans.select("*", *M.with_status(F.col("orphans") == 0))
     parts = arrived + [
@@ -195,10 +198,11 @@ def health_checks(
     return found.join(months, ["agency_code", "month"], "left_semi").unionByName(absent)
 
 
-def star_keys(crosswalk: DataFrame) -> DataFrame:
-    return crosswalk.select(
-        "agency_code", F.upper("county_name").alias("_name_key"), F.lit(True).alias("_hit")
-    ).distinct()
+def _profiles(caseload: DataFrame, processing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both histories as stored profiles, unless they are profiles already."""
+    if "row_count" in caseload.columns:
+        return caseload, processing
+    return stored(M.caseload_profile(caseload), "caseload_profile"), stored(M.processing_profile(processing), "processing_profile")
 
 
 def stamp_run(checks: DataFrame, batch_id: str) -> DataFrame:
@@ -260,9 +264,10 @@ def latest_window(caseload: DataFrame, processing: DataFrame, months_back: int =
 def monitoring_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one run (each agency's latest loaded month) to the history; returns the history after the append."""
     t = tables(spark, data_dir)
-    latest, caseload, processing = latest_window(t.caseload_reports, t.processing_reports)
-    # Unknown keys count in whatever month they stand, so this check sees the whole table.
-    keyed = t.caseload_reports.join(latest, "agency_code").withColumn("report_month", F.col("month")).drop("month")
+    every, processing = _profiles(t.caseload_reports, t.processing_reports)
+    latest, caseload, processing = latest_window(every, processing)
+    # Unknown keys count in whatever valid month they stand, so this check sees all months.
+    keyed = every.filter(P.is_valid_month("report_month")).join(latest, "agency_code").withColumn("report_month", F.col("month")).drop("month")
     checks = health_checks(caseload, processing, t.county_crosswalk, keyed)
     batch = f"RUN-{uuid.uuid4().hex[:12]}"
     rows = stamp_run(checks.join(latest, ["agency_code", "month"], "left_semi"), batch)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import periods as P
@@ -215,6 +215,25 @@ def caseload_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_frames([workbooks, loaded]).select(*first, *presets.ELIGIBILITY_COLUMNS)
 
 
+def caseload_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agency-month's caseload as every one of its workbooks gave it, and from when to when that was the latest known."""
+    t, ledger = tables(spark, data_dir), intake.take_workbooks(spark, data_dir)
+    entries = intake.last_entries(ledger)
+    publish(entries.filter("reason is not null").select("agency_code", "source_path", "reason"), output_path(spark, "reports", "rejected_workbooks"))
+    workbooks = entries.filter("reason is null and modification_time is not null")
+    order = Window.partitionBy(*BATCH_KEYS).orderBy("modification_time", "source_path")
+    versions = workbooks.select(
+        *BATCH_KEYS, F.row_number().over(order).alias("version"), "source_path", F.col("modification_time").alias("valid_from"),
+        F.lead("modification_time").over(order).alias("valid_to"),
+    )
+    counties = t.county_crosswalk.select("agency_code", F.upper("county_name").alias("_key")).distinct()
+    rows = intake.rows_of(ledger, workbooks).withColumn("_key", F.upper("county_name")).join(counties, ["agency_code", "_key"], "left_semi")
+    sums = rows.groupBy("source_path").agg(
+        F.sum("case_count").alias("cases"), F.sum("eligible_individual_count").alias("individuals"), F.sum("total_snap_payments").alias("payments")
+    )
+    return versions.join(sums, "source_path", "left").select(*BATCH_KEYS, "version", "source_path", "valid_from", "valid_to", "cases", "individuals", "payments")
+
+
 # ---------------------------------------------------------------- Gold
 
 
@@ -324,20 +343,39 @@ def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare the Gold and Monitoring tables in the catalog, fill them, and show what each column holds."""
+def load_gold_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """Declare the Gold tables in the catalog if they are absent, fill them anew, and return their names."""
     from ..sources import catalog
 
     t = tables(spark, data_dir)
-    catalog.declare_layer_tables(spark, catalog.GOLD_AND_MONITORING_TABLES)
+    catalog.declare_layer_tables(spark, {k: v for k, v in catalog.GOLD_AND_MONITORING_TABLES.items() if k[0] == "gold"})
     loads = {
         "gold.dim_month": star.dim_month(t.caseload_reports, t.processing_reports),
         "gold.dim_region": star.dim_region(t.county_crosswalk),
         "gold.dim_county": star.dim_county(t.county_crosswalk),
         "gold.fact_processing": star.fact_processing(t.processing_reports),
         "gold.fact_caseload": star.fact_caseload(t.caseload_reports, t.county_crosswalk),
-        "monitoring.monitoring_results": t.monitoring_results,
     }
     for name, df in loads.items():
         catalog.load_table(df, name)
-    return reduce(DataFrame.unionByName, [catalog.column_fill(spark, name) for name in loads])
+    return list(loads)
+
+
+def layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the Gold and Monitoring tables in the catalog, fill them, and show what each column holds."""
+    from ..sources import catalog
+
+    names = load_gold_tables(spark, data_dir)
+    catalog.declare_layer_tables(spark, {k: v for k, v in catalog.GOLD_AND_MONITORING_TABLES.items() if k[0] == "monitoring"})
+    catalog.load_table(tables(spark, data_dir).monitoring_results, "monitoring.monitoring_results")
+    return reduce(DataFrame.unionByName, [catalog.column_fill(spark, name) for name in (*names, "monitoring.monitoring_results")])
+
+
+def semantic_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the processing and caseload metrics as catalog views over Gold, and show what each column holds."""
+    from ..sources import catalog
+
+    load_gold_tables(spark, data_dir)
+    catalog.declare_semantic_views(spark)
+    columns = reduce(DataFrame.unionByName, [catalog.column_fill(spark, name) for name in catalog.SEMANTIC_VIEWS])
+    return columns.drop("layer").withColumnRenamed("table_name", "view_name")

@@ -205,3 +205,8 @@ JOIN _rld_crosswalk x
   ON x.agency_code = c.agency_code AND upper(x.county_name) = upper(trim(c.county_name))
 WHERE c.report_month RLIKE '^[0-9]{4}-(0[1-9]|1[0-2])\\z'
 """
+
+
+def late_case_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where late applications pile up each month, and how many each region fell short of the 95% target."""
+    return metrics.late_case_volume(tables(spark, data_dir).processing_reports)

@@ -48,6 +48,35 @@ GOLD_AND_MONITORING_TABLES = {
     },
 }
 
+#: The governed metrics that SQL users query by name. They read the Gold tables, so they follow every reload of these.
+SEMANTIC_VIEWS = {
+    "semantic.vw_processing_metrics": """
+        SELECT agency_code, region_code, 'Region ' || region_code AS region_name, reporting_month, year, quarter, month_name, month_number,
+               processing_type, disposed_count, timely_count, timeliness_rate, benchmark_rate,
+               CASE WHEN disposed_count > 0 THEN timeliness_rate - benchmark_rate END AS benchmark_gap,
+               CASE WHEN benchmark_rate IS NULL OR disposed_count = 0 THEN NULL
+                    WHEN timeliness_rate >= benchmark_rate THEN 'Meets Benchmark'
+                    ELSE 'Below Benchmark' END AS benchmark_status
+        FROM (SELECT *, CASE WHEN disposed_count <> 0 THEN CAST(timely_count AS DOUBLE) / CAST(disposed_count AS DOUBLE) END AS timeliness_rate,
+                     CASE WHEN processing_type = 'Applications' THEN 0.95D END AS benchmark_rate
+              FROM gold.fact_processing) JOIN gold.dim_month USING (month_key)""",
+    "semantic.vw_caseload_metrics": """
+        SELECT agency_code, county_fips, county_name, region_code, 'Region ' || region_code AS region_name,
+               reporting_month, year, quarter, month_name, month_number, case_count, eligible_individual_count,
+               eligible_under_5_count, eligible_5_17_count, eligible_18_59_count, eligible_60_64_count, eligible_65_plus_count,
+               total_snap_payments,
+               CASE WHEN case_count <> 0 THEN CAST(total_snap_payments AS DOUBLE) / CAST(case_count AS DOUBLE) END AS avg_payment_per_case
+        FROM gold.fact_caseload JOIN gold.dim_county USING (county_fips) JOIN gold.dim_month USING (month_key)""",
+}
+
+
+def declare_semantic_views(spark: SparkSession, views: dict[str, str] = SEMANTIC_VIEWS) -> None:
+    """Put the views into the catalog; the tables that they read must be declared. Doing so again changes nothing."""
+    for name, query in views.items():
+        schema = name.split(".")[0]
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{output_path(spark, 'catalog', schema)}'")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
 
 def declare_layer_tables(spark: SparkSession, tables=LAYER_TABLES) -> list[str]:
     """CREATE SCHEMA / CREATE TABLE ... USING parquet, if they do not exist yet; returns the table names."""
@@ -78,7 +107,7 @@ def load_table(df: DataFrame, name: str) -> None:
 
 
 def column_fill(spark: SparkSession, name: str) -> DataFrame:
-    """One row per column of a catalog table: its declared type, the table's rows and how many have a value."""
+    """One row per column of a catalog table or view: its declared type, the table's rows and how many have a value."""
     table = spark.table(name)
     layer, short = name.split(".")
     counts = table.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"_{i}") for i, c in enumerate(table.columns)])

@@ -123,3 +123,13 @@ def test_a_broken_run_leaves_nothing_that_counts(spark, tmp_path):
     ledger.enter(files, spark.createDataFrame([("a", 2)], "source_path string, v int"))
     assert ledger.untaken(files).count() == 0
     assert [r.v for r in ledger.rows().join(ledger.entries(), ["source_path", "batch"]).collect()] == [2]
+
+
+def test_what_was_known_at_any_time(spark, land):
+    folder = land("known", WORKBOOKS | {"landing/A/snap-apr-2024.xlsx": (day(15), [("Alden", 1)], False), "landing/A/snap-may-2024.xlsx": (day(16), [("Elsewhere", 7)])})
+    rows = pipelines.caseload_as_known(spark, folder).orderBy("report_month", "version").collect()
+    utc = lambda t: t and t.astimezone(timezone.utc)
+    assert [(r.report_month, r.version, utc(r.valid_from), utc(r.valid_to), r.cases, r.payments) for r in rows] == [
+        ("2024-01", 1, day(2), day(5), 30, Decimal("2001.00")), ("2024-01", 2, day(5), None, 11, Decimal("1000.50")),
+        ("2024-02", 1, day(9), None, 30, Decimal("1000.50")), ("2024-05", 1, day(16), None, None, None),
+    ]
