@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import parsing
 from ..functions import periods as P
 from ..functions import presets
-from ..functions.text import standardize_county_name, strip_ws
+from ..functions.text import collapse_ws, standardize_county_name, strip_ws
 from ..sources.storage import cut_lineage
 from . import structure as S
 
@@ -237,18 +237,35 @@ def backfill_month(rows: DataFrame, month_col: str = "reporting_month", file_col
 
 
 def clean_structure_summary(bronze: DataFrame, excluded=presets.EXCLUDED_ENTITIES) -> DataFrame:
-    """Per eligibility workbook: Bronze rows in, blank rows and non-geographic rows removed, rows out.
+    """What structure cleaning finds in each eligibility workbook: blank and non-geographic rows, blank columns, repeated headers.
 
-    Emptiness is judged on the data columns only (the lineage columns are always
-    filled); the counts come from one aggregate over the Bronze rows.
+    Emptiness is judged on the data columns only (the lineage columns are always filled); all counts come from one
+    aggregate over the Bronze rows. Repeated header rows are counted but stay.
     """
+    columns = ELIGIBILITY_TEXT_COLUMNS
     all_blank = F.lit(True)
-    for c in ELIGIBILITY_TEXT_COLUMNS:
+    for c in columns:
         all_blank = all_blank & is_blank_text(c)
     non_geo = ~all_blank & F.coalesce(F.upper(strip_ws("county_name")).isin(list(excluded)), F.lit(False))
+    header = F.array(*[collapse_ws(c) for c in columns]) == F.array(*map(F.lit, presets.ELIGIBILITY_HEADERS))
     agg = bronze.groupBy("agency_code", "source_file").agg(
+        F.lit("table").alias("layout"),
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(all_blank).alias("empty_removed"),
         F.count_if(non_geo).alias("entities_removed"),
+        F.count_if(F.coalesce(header, F.lit(False))).alias("repeated_headers"),
+        F.array_compact(F.array(*[F.when(F.count_if(~is_blank_text(c)) == 0, F.lit(c)) for c in columns])).alias("blank_columns"),
     )
     return agg.withColumn("rows_out", F.col("rows_in") - F.col("empty_removed") - F.col("entities_removed"))
+
+
+def section_structure_summary(bronze: DataFrame, detail: DataFrame) -> DataFrame:
+    """The same for timeliness workbooks, whose detail rows are what is left; titles, headers, totals and notes are neither blank nor left."""
+    blank = ~F.exists("cells", lambda x: F.coalesce(strip_ws(x), F.lit("")) != "")
+    found = bronze.select("agency_code", "source_file", blank.cast("int").alias("blank"), F.lit(0).alias("out"))
+    left = detail.filter(F.col("reporting_month").isNotNull()).select("agency_code", "source_file", F.lit(None).cast("int").alias("blank"), F.lit(1).alias("out"))
+    zero = F.lit(0).cast("long")
+    return found.unionByName(left).groupBy("agency_code", "source_file").agg(
+        F.lit("sections").alias("layout"), F.count("blank").alias("rows_in"), F.sum("blank").alias("empty_removed"), zero.alias("entities_removed"),
+        zero.alias("repeated_headers"), F.array().cast("array<string>").alias("blank_columns"), F.sum("out").alias("rows_out"),
+    )

@@ -160,6 +160,8 @@ def rename_timeliness_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per eligibility workbook: rows in, blank and non-geographic rows removed, rows out."""
-    bronze, _ = conform.eligibility_bronze(_elig(spark, data_dir))
-    return conform.clean_structure_summary(bronze)
+    """Per workbook: its layout, rows in, what structure cleaning removes or finds, and rows out."""
+    tables, _ = conform.eligibility_bronze(_elig(spark, data_dir))
+    sections, _ = conform.timeliness_bronze(_tml(spark, data_dir))
+    detail = conform.rename_timeliness(S.section_detail_extract(_tml(spark, data_dir), ["agency_code"]), ["agency_code"])
+    return conform.clean_structure_summary(tables).unionByName(conform.section_structure_summary(sections, detail))
