@@ -2,9 +2,9 @@
 
 A paragraph is one line of a text. Lines with equal word shingles are one record; MinHash bands
 propose similar ones among longer lines, their exact Jaccard similarity decides, and linked
-lines form one group. A passage can also begin or end within a line; there, sentences found again word for
-word in another text count as repeated. Adjacent repeated sentences make up a passage, which
-counts from ``least_words`` words on.
+lines form one group, so changed copies are found as well. A passage can also begin and end within lines: of every
+few runs of ``RUN`` words the one with the least hash is kept as a fingerprint, and two texts that share a passage share its
+fingerprints, wherever its lines break and whatever its punctuation. Adjacent repeated parts make up a passage.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from ledgerline.sources.tables import read_table
 BANDS, ROWS = 8, 3
 #: With fewer words, even one word added at either end brings the similarity of 5-word shingles below 0.8.
 BAND_WORDS = 8
-STOP = np.isin(np.arange(256), [ord(c) for c in ".!?"])
-#: A sentence begins after a line break, or after a stop and a space.
-SENTENCE_BREAK = r"(?<=\n|[.!?] )"
+#: A fingerprint is a run of RUN words; of any NEXT runs in a row, at least one is kept.
+RUN, NEXT = 24, 8
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -41,42 +40,61 @@ def _lines(batch: pa.RecordBatch, size: int):
         yield _sets(ta.words(data, offsets), data, ta.line_bounds(data, offsets)[0], size)
 
 
-def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each sentence begins, and the text it belongs to; cuts as ``SENTENCE_BREAK`` does."""
-    last = data == 0x0A
-    last[1:] |= (data[1:] == 0x20) & STOP[data[:-1]]
-    edges = offsets[:-1][offsets[:-1] < len(data)]
-    last[edges] = data[edges] == 0x0A
-    return ta.line_bounds(data, offsets, last)
+def fingerprints(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, places of their first words) of the fingerprints of texts whose words begin at ``first``."""
+    runs = ta.windows(hashes, RUN)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    runs = np.where(text[: len(runs)] == text[RUN - 1 :], runs, np.uint64(0))
+    padded = np.pad(runs, NEXT)
+    # The least of the NEXT runs from each place on; it is 0, and no run's, where these do not lie in one text.
+    least = np.lib.stride_tricks.sliding_window_view(padded, NEXT).min(1)
+    kept = np.lib.stride_tricks.sliding_window_view(least, NEXT).max(1)[1 : len(runs) + 1] == runs
+    at = np.flatnonzero(kept & (runs > 0))
+    return runs[at], at
+
+
+def repeated_passages(docs: DataFrame, percent: int = 80, size: int = 5, least_words: int = 50) -> DataFrame:
+    """(id, first_word, last_word, n_words, first_id, removed) for each passage that another text has too.
+
+    The first two columns of ``docs`` are an integer id and a text; others are ignored. Words stand between white space and are
+    numbered from 0 within a text. What stands earliest (smaller id, then place) stays; later passages are ``removed``. A passage
+    of which only a part stands earlier is given in two rows, and a later part that is too short by itself stays.
+    first_id is the smallest id that has a part of the passage. A line counts as repeated if its group has another line in any
+    text. All passages of ``least_words`` words are found; their ends may lack up to ``NEXT - 1`` words each, so that passages a
+    little shorter are reported too. Null, empty and blank texts have no passages. Rows with the same id count as one text.
+    """
+    docs = docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text"))
 
+    def prints(wanted: np.ndarray | None) -> DataFrame:
+        """(key, id, start) of all fingerprints, or of those that may be in a filter."""
 
-def repeated_passages(docs: DataFrame, percent: int = 80, size: int = 5, least_words: int = 40) -> DataFrame:
-    """(id, sentence, line, n_words, first_id, removed) for each sentence of a repeated passage.
+        def cut(batches):
+            for batch in batches:
+                for low, _, data, offsets in ta.slices(batch.column(1)):
+                    w = ta.words(data, offsets)
+                    keys, at = fingerprints(w.hashes, w.first)
+                    if wanted is not None:
+                        some = maybe_in(wanted, keys)
+                        keys, at = keys[some], at[some]
+                    text = np.searchsorted(w.first, at, "right") - 1
+                    yield pa.record_batch([pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(low + text)), pa.array(at - w.first[text])], names=["key", "id", "start"])
 
-    The first two columns of ``docs`` are an integer id and a text; others are ignored. Sentences and lines are
-    numbered from 0 within a text. A sentence is repeated if its line's group has another line in any text, or if
-    another text has the same sentence; first_id is the smallest id that has either. Repeated sentences
-    that follow each other, blank ones aside, form a passage; passages with fewer than ``least_words`` words
-    are left out. The default finds passages of 50 words, as a sentence cut at either end does not count.
-    What stands earlier (smaller id, then place) stays; passages of later sentences are ``removed``. Null, empty
-    and blank texts have no sentences. Rows with the same id count as one text.
-    """
-    docs = docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text"))
+        return docs.mapInArrow(cut, "key long, id long, start long")
 
-    def occurrences(batches):
-        for batch in batches:
-            for low, _, data, offsets in ta.slices(batch.column(1)):
-                w = ta.words(data, offsets)
-                lines, line_owner = ta.line_bounds(data, offsets)
-                line_sets = _sets(w, data, lines, size)[3]
-                bounds, owner = _sentences(data, offsets)
-                n, _, _, sets = _sets(w, data, bounds, size)
-                has = n > 0
-                first = np.searchsorted(owner, owner)
-                seen = np.concatenate(([0], np.cumsum(has)))  # only sentences with words, so that blank ones do not part a passage
-                line = np.searchsorted(lines, bounds, "right") - 1
-                columns = [np.arange(len(owner)) - first, line - np.searchsorted(line_owner, owner), seen[1:] - seen[first], n, sets, line_sets[line]]
-                yield pa.record_batch([batch.column(0).take(pa.array(low + owner[has])), *(pa.array(c[has]) for c in columns)], names=["id", "sentence", "line", "rank", "n_words", "sentence_set", "line_set"])
+    def lines(wanted: np.ndarray) -> DataFrame:
+        """(line_set, id, start, end) of the lines whose set may be in a filter."""
+
+        def cut(batches):
+            for batch in batches:
+                for low, _, data, offsets in ta.slices(batch.column(1)):
+                    w = ta.words(data, offsets)
+                    bounds, owner = ta.line_bounds(data, offsets)
+                    n, _, _, sets = _sets(w, data, bounds, size)
+                    at = np.flatnonzero((n >= BAND_WORDS) & maybe_in(wanted, sets))
+                    start = np.searchsorted(w.starts, bounds[at]) - w.first[owner[at]]
+                    yield pa.record_batch([pa.array(sets[at]), batch.column(0).take(pa.array(low + owner[at])), pa.array(start), pa.array(start + n[at])], names=["line_set", "id", "start", "end"])
+
+        return docs.mapInArrow(cut, "line_set long, id long, start long, end long")
 
     def bands(batches, wanted):
         for batch in batches:
@@ -126,38 +144,70 @@ def repeated_passages(docs: DataFrame, percent: int = 80, size: int = 5, least_w
 
     keys = lambda wanted: docs.mapInArrow(lambda batches: bands(batches, wanted), "key long, id long, n long, place long")
     groups = linked_groups(keys, link, percent, rare_shingles).withColumnRenamed("id", "line_set")
-    schema = "id long, sentence long, line long, rank long, n_words long, sentence_set long, line_set long"
-    parts = written(docs.mapInArrow(occurrences, schema), "sentences").distinct()
-    parts = parts.join(groups, "line_set", "left").withColumn("label", F.coalesce("label", "line_set")).drop("line_set")
-    line, sentence = F.struct("id", "line"), F.struct("id", "sentence")
-    by_line = parts.groupBy("label").agg(F.min(line).alias("first_line"), F.max(line).alias("last")).where("first_line <> last").drop("last")
-    by_sentence = parts.groupBy("sentence_set").agg(F.min(sentence).alias("first_sentence"), F.max("id").alias("last")).where("first_sentence.id <> last").drop("last")
-    found = parts.join(by_line, "label", "left").join(by_sentence, "sentence_set", "left").where("first_line is not null or first_sentence is not null")
-    later = F.coalesce(line != F.col("first_line"), F.lit(False)) | F.coalesce(sentence != F.col("first_sentence"), F.lit(False))
-    first_id = F.least("first_line.id", "first_sentence.id").alias("first_id")
-    found = written(found.select("id", "sentence", "line", "rank", "n_words", first_id, later.alias("later")), "repeated_sentences")
-
-    def words_in_run(*by: str) -> DataFrame:
-        """Words of the run of adjacent sentences that agree in ``by``."""
-        run = F.col("rank") - F.row_number().over(Window.partitionBy(*by).orderBy("rank", "sentence"))
-        return found.withColumn("run", run).withColumn("words", F.sum("n_words").over(Window.partitionBy(*by, "run"))).drop("run")
-
-    found = words_in_run("id").where(F.col("words") >= least_words)
-    found = words_in_run("id", "later")
-    return found.select("id", "sentence", "line", "n_words", "first_id", (F.col("later") & (F.col("words") >= least_words)).alias("removed"))
+    place = F.struct("id", "start")
+    found = written(lines(slot_filter(groups.select("line_set"))).join(groups, "line_set"), "similar_lines").distinct()
+    first = found.groupBy("label").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
+    parts = found.join(first, "label").select("id", "start", "end", "first")
+    twice = prints(None).groupBy("key").agg(F.min(place).alias("first"), F.max("id").alias("last")).where("first.id <> last").drop("last")
+    twice = written(twice, "repeated_runs")
+    runs = prints(slot_filter(twice.select("key"))).join(twice, "key")
+    parts = parts.unionByName(runs.select("id", "start", (F.col("start") + RUN).alias("end"), "first"))
+    parts = written(parts.select("id", "start", "end", F.col("first.id").alias("first_id"), (place != F.col("first")).alias("later")), "repeated_parts")
+    enough = least_words - 2 * (NEXT - 1)
+
+    def joined(parts: DataFrame, *by: str) -> DataFrame:
+        """``parts`` with the number of their passage: those that touch or overlap are one."""
+        order = Window.partitionBy(*by).orderBy("start", "end")
+        apart = F.col("start") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        return parts.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("number", F.sum("apart").over(order)).drop("apart")
+
+    whole = Window.partitionBy("id", "number")
+    parts = joined(parts, "id").withColumn("words", F.max("end").over(whole) - F.min("start").over(whole)).where(F.col("words") >= enough)
+    passages = joined(parts.drop("number"), "id", "later").groupBy("id", "later", "number").agg(
+        F.min("start").alias("first_word"), (F.max("end") - 1).alias("last_word"), F.min("first_id").alias("first_id")
+    )
+    length = F.col("last_word") - F.col("first_word") + 1
+    return passages.select("id", "first_word", "last_word", length.alias("n_words"), "first_id", (F.col("later") & (length >= enough)).alias("removed"))
+
+
+def without_passages(text: bytes, passages: list[tuple[int, int]]) -> bytes:
+    """``text`` without the words of each (first, last), and the white space after them."""
+    data = np.frombuffer(text, np.uint8)
+    starts = np.append(ta.words(data, np.array([0, len(data)])).starts, len(data))
+    keep = np.ones(len(data), bool)
+    for first, last in passages:
+        keep[starts[first] : starts[last + 1]] = False
+    return data[keep].tobytes()
 
 
 def recurring_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sentence of the passages of 50 or more words that recur in the documents, and which of them to remove."""
+    """The passages of 50 or more words that recur in the documents, and which of them to remove."""
     return repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text")).withColumnRenamed("id", "doc_id").withColumnRenamed("first_id", "first_doc_id")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with repeated passages cut down to their first occurrence; a text that had nothing else goes."""
-    gone = repeated_passages(docs.select("doc_id", "text")).where("removed").groupBy("id").agg(F.collect_set("sentence").alias("gone"))
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
-    rows = rows.join(gone, F.col("doc_id") == F.col("id"), "left").withColumn("whole", F.col("gone").isNull())
-    kept = F.array_join(F.filter(F.split("row.text", SENTENCE_BREAK, -1), lambda x, i: ~F.array_contains("gone", i.cast("long"))), "")
-    rows = rows.withColumn("text", F.when(F.col("whole"), F.col("row.text")).otherwise(kept)).where(r"whole or text rlike '[^\\s]'")
-    new = {"text": F.col("text"), "n_chars": F.when(F.col("whole"), F.col("row.n_chars")).otherwise(F.length("text").cast("long"))}
-    return rows.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
+    gone = repeated_passages(docs.select("doc_id", "text")).where("removed").groupBy("id").agg(F.collect_list(F.struct("first_word", "last_word")).alias("gone"))
+    rows = docs.select(F.struct(*docs.columns).alias("row")).join(gone, F.col("row.doc_id") == F.col("id"), "left").select("row", "gone")
+    docs_names = docs.columns
+
+    def cut(batches):
+        for batch in batches:
+            row, gone = batch.column(0), batch.column(1).to_pylist()
+            columns = dict(zip(docs_names, row.flatten()))
+            changed = [i for i, g in enumerate(gone) if g]
+            if changed:
+                texts = columns["text"].to_pylist()
+                for i in changed:
+                    texts[i] = without_passages(texts[i].encode(), [(g["first_word"], g["last_word"]) for g in gone[i]]).decode()
+                columns["text"] = pa.array(texts, columns["text"].type)
+                if "n_chars" in columns:
+                    sizes = columns["n_chars"].to_pylist()
+                    for i in changed:
+                        sizes[i] = len(texts[i])
+                    columns["n_chars"] = pa.array(sizes, columns["n_chars"].type)
+            keep = np.ones(len(batch), bool)
+            keep[[i for i in changed if not texts[i].strip()]] = False
+            yield pa.record_batch(list(columns.values()), names=docs_names).filter(pa.array(keep))
+
+    return rows.mapInArrow(cut, docs.schema)

@@ -94,25 +94,41 @@ def test_repeated_passages_are_cut_once(spark, docs, empty):
     changed = passage.replace("p59", "other")
     data = [(1, f"first own line\n{passage}", "s"), (2, f"{changed}\nsecond own line", "s"), (3, passage, "s"), (4, "short\nline", "s"), (5, "short\nline", "s"), (6, None, "s")]
     frame = spark.createDataFrame([(*r, None if r[1] is None else len(r[1])) for r in data], "doc_id long, text string, source string, n_chars long")
-    got = {(r.id, r.line, r.first_id, r.removed) for r in repeated_passages(frame).collect()}
-    assert got == {(1, 1, 1, False), (2, 0, 1, True), (3, 0, 1, True)}
+    got = {(r.id, r.first_word, r.last_word, r.first_id, r.removed) for r in repeated_passages(frame).collect()}
+    assert got == {(1, 3, 62, 1, False), (2, 0, 59, 1, True), (3, 0, 59, 1, True)}
     kept = {r.doc_id: (r.text, r.n_chars) for r in cut_repeats(spark, frame, "").collect()}
     assert kept == {1: (data[0][1], len(data[0][1])), 2: ("second own line", 15), 4: ("short\nline", 10), 5: ("short\nline", 10), 6: (None, None)}
     assert repeated_passages(empty).count() == 0
 
 
-def test_passages_within_lines_are_found(spark):
-    """The passage stands between other words of one line; one document comes twice."""
-    from ledgerline.llm.paragraphs import cut_repeats, repeated_passages
-
-    passage = " ".join(" ".join(f"s{k}w{i}" for i in range(9)) + "." for k in range(6))
-    own = lambda c: " ".join(f"{c}{i}" for i in range(50))
-    data = [(1, f"{own('a')}. {passage} {own('b')}"), (2, f"\n{own('c')} {passage} {own('d')}"), (2, f"\n{own('c')} {passage} {own('d')}"), (3, f"{own('e')}. s0w1. {own('f')}")]
-    frame = spark.createDataFrame([(i, t, len(t)) for i, t in data], "doc_id long, text string, n_chars long")
-    got = sorted((r.id, r.sentence, r.line, r.first_id, r.removed) for r in repeated_passages(frame).collect())
-    assert got == [(1, k, 0, 1, False) for k in range(2, 7)] + [(2, k, 1, 1, True) for k in range(2, 7)]
-    kept = {r.doc_id: r.text for r in cut_repeats(spark, frame, "").collect()}
-    assert kept == {1: data[0][1], 2: f"\n{own('c')} {passage[: passage.index('.')]}. {own('d')}", 3: data[3][1]}
+def test_passages_within_lines_equal_a_search_of_all_windows(spark):
+    """Texts without full stops or line breaks share passages of 20 to 90 words; some rows come twice."""
+    from ledgerline.llm.paragraphs import NEXT, cut_repeats, repeated_passages
+
+    rng = random.Random(9)
+    passages = [[f"p{k}w{i}" for i in range(rng.randint(20, 90))] for k in range(25)]
+    texts = []
+    for i in range(60):
+        words = [f"t{i}w{k}" for k in range(rng.randint(5, 200))]
+        for passage in rng.sample(passages, rng.randint(0, 2)):
+            at = rng.randint(0, len(words))
+            words[at:at] = passage
+        texts.append(words)
+    seen = collections.defaultdict(set)
+    for i, words in enumerate(texts):
+        for k in range(len(words) - 49):
+            seen[tuple(words[k : k + 50])].add(i)
+    windows = [(i, k) for i, words in enumerate(texts) for k in range(len(words) - 49) if len(seen[tuple(words[k : k + 50])]) > 1]
+    inner = {(i, k + j) for i, k in windows for j in range(NEXT - 1, 50 - NEXT + 1)}  # ends may lack some words
+    data = [(i, " ".join(w), len(" ".join(w))) for i, w in enumerate(texts)]
+    frame = spark.createDataFrame(data + data[:9], "doc_id long, text string, n_chars long")
+    found = repeated_passages(frame).collect()
+    covered = {(r.id, w) for r in found for w in range(r.first_word, r.last_word + 1)}
+    assert inner and inner <= covered and all(texts[i][w].startswith("p") for i, w in covered)
+    assert all(r.last_word - r.first_word + 1 == r.n_words and (r.n_words >= 36 or not r.removed) for r in found)
+    cut = {r.doc_id: r.text.split() for r in cut_repeats(spark, frame, "").collect()}
+    gone = {(r.id, w) for r in found if r.removed for w in range(r.first_word, r.last_word + 1)}
+    assert cut == {i: left for i, words in enumerate(texts) if (left := [x for k, x in enumerate(words) if (i, k) not in gone])}
 
 
 def test_a_list_is_found_with_and_without_bullets(spark):
@@ -121,8 +137,8 @@ def test_a_list_is_found_with_and_without_bullets(spark):
     for size in (8, 10):
         lines = [" ".join(f"l{k}w{i}" for i in range(size)) for k in range(7)]
         data = [(1, "\n".join(lines)), (2, "\n".join(f"- {x}" for x in lines))]
-        got = {(r.id, r.line, r.removed) for r in repeated_passages(spark.createDataFrame(data, "id long, text string")).collect()}
-        assert got == {(i, k, i == 2) for i in (1, 2) for k in range(7)}
+        got = {(r.id, r.n_words, r.removed) for r in repeated_passages(spark.createDataFrame(data, "id long, text string")).collect()}
+        assert got == {(1, 7 * size, False), (2, 7 * size + 7, True)}
 
 
 def test_quality_counts_equal_plain_counts(docs, rows, empty, tokenizers):
