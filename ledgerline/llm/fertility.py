@@ -51,10 +51,14 @@ SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 
 
 @lru_cache(1)
-def _pieces(path: str) -> tuple[SegmentEncoder, np.ndarray]:
-    """One encoder per Python worker, so that tasks share what it has seen."""
+def _model(path: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    single = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
+    return model, np.array([model.is_byte(i) for i in range(model.get_piece_size())])
+
+
+def _pieces(path: str) -> tuple[SegmentEncoder, np.ndarray]:
+    """An encoder for one task, which forgets what it has seen when the task ends, and which ids are single bytes."""
+    model, single = _model(path)
     # The tokenizer puts a word mark before all that it gets. A line break keeps that mark, which no piece joins to it, apart from the segment.
     return SegmentEncoder(lambda xs: [ids[2:] for ids in model.encode(["\n" + x for x in xs], num_threads=1)], _starts), single
 
@@ -131,9 +135,8 @@ def _repeated_lines(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -
 SCHEMA = "id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, chars_per_token double, byte_share double, entropy_share double, script string, kept boolean"
 
 
-def _judge(texts: pa.Array, model_path: str, bands: dict) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+def _judge(texts: pa.Array, encode: SegmentEncoder, single: np.ndarray, bands: dict) -> Iterator[tuple[int, int, list[np.ndarray]]]:
     """(first row, row after the last, measures in the order of ``SCHEMA``, the verdict last) for slices of a column of texts."""
-    encode, single = _pieces(model_path)
     for low, high, data, offsets in ta.slices(texts):
         w = ta.words(data, offsets, lower=False)
         letter = (data & 0xC0) != 0x80
@@ -167,8 +170,9 @@ def text_quality(docs: DataFrame, model_path: str, bands: dict = BANDS) -> DataF
     """
 
     def measure(batches):
+        tools = _pieces(model_path)
         for batch in batches:
-            for low, high, columns in _judge(batch.column(1), model_path, bands):
+            for low, high, columns in _judge(batch.column(1), *tools, bands):
                 yield pa.record_batch([batch.column(0)[low:high], *map(pa.array, columns)], names=[x.split()[0] for x in SCHEMA.split(", ")])
 
     return docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text")).mapInArrow(measure, SCHEMA)
@@ -179,8 +183,9 @@ def good_texts(docs: DataFrame, model_path: str, text: str = "text", bands: dict
     at = docs.columns.index(text)
 
     def keep(batches):
+        tools = _pieces(model_path)
         for batch in batches:
-            for low, high, columns in _judge(batch.column(at), model_path, bands):
+            for low, high, columns in _judge(batch.column(at), *tools, bands):
                 yield batch.slice(low, high - low).filter(pa.array(columns[-1]))
 
     return docs.mapInArrow(keep, docs.schema)

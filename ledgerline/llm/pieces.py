@@ -28,6 +28,7 @@ from ledgerline.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
+MOST_PAIRS = 1_000_000  # pairs of pieces kept once they are checked; beyond it the store starts afresh
 
 
 class PieceCodec:
@@ -74,25 +75,32 @@ class PieceCodec:
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether merging by rank makes these two pieces, or one if ``left`` is empty, of their characters."""
-        if (left, right) not in self.fits:
-            parts = list(left + right)
-            while True:
-                ranks = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-                if not ranks or max(ranks) == -np.inf:
-                    break
-                at = ranks.index(max(ranks))
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            self.fits[left, right] = parts == [x for x in (left, right) if x]
+        parts, none = list(left + right), -np.inf
+        while len(parts) > 1:
+            ranks = [self.scores.get(a + b, none) for a, b in zip(parts, parts[1:])]
+            best = max(ranks)
+            if best == none:
+                break
+            at = ranks.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        if len(self.fits) == MOST_PAIRS:
+            self.fits.clear()
+        self.fits[left, right] = parts == [x for x in (left, right) if x]
         return self.fits[left, right]
 
     def _best(self, text: str) -> list[int]:
-        score, back = [0.0] + [-np.inf] * len(text), [("", 0)] * (len(text) + 1)
+        score, back = [None] * (len(text) + 1), [("", 0)] * (len(text) + 1)
+        score[0], fits = 0.0, self.fits
         for end, (piece, own, i) in self.automaton.iter(text.replace(" ", MARK)):
-            start = end + 1 - len(piece)
+            end += 1
+            start = end - len(piece)
+            if score[start] is None:
+                continue
             if self.ranked:
-                own = 0.0 if score[start] == 0 and score[end + 1] < 0 and self._apart(back[start][0], piece) else -np.inf
-            if score[start] + own > score[end + 1]:
-                score[end + 1], back[end + 1] = score[start] + own, (piece, i)
+                if score[end] is None and (fits.get(pair := (back[start][0], piece)) or (pair not in fits and self._apart(*pair))):
+                    score[end], back[end] = 0.0, (piece, i)
+            elif score[end] is None or score[start] + own > score[end]:
+                score[end], back[end] = score[start] + own, (piece, i)
         out, at = [], len(text)
         while at:
             piece, i = back[at]

@@ -17,7 +17,7 @@ LETTER = ta.byte_set((0x41, 0x5A), (0x61, 0x7A))
 #: Last bytes of non-ASCII white space in UTF-8, after which a run of white space does not begin.
 TAILS = np.isin(np.arange(256), [*range(0x80, 0x8B), 0x85, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 STOP = np.isin(np.arange(256), [ord(c) for c in ".,!?;:"])
-MOST_KEPT = 1 << 23  # ids kept for segments seen before; beyond it the store starts afresh
+MOST_KEPT = 1 << 22  # ids kept for segments seen before; beyond it the store starts afresh
 
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

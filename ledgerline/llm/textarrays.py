@@ -2,8 +2,8 @@
 
 A text column is one UTF-8 buffer, so finding and hashing the words of many documents
 takes a few array operations instead of a Python loop per word. Separators are ASCII,
-hence bytes above 0x7F always belong to words. Texts are handled in slices of a few
-megabytes, which bounds memory whatever the size of an Arrow batch.
+hence bytes above 0x7F always belong to words. Texts are handled in slices of about a
+megabyte, which bounds memory whatever the size of an Arrow batch.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 HASH_BITS, VALUE_BITS = 45, 50  # of a shingle, and of a shingle with its place in an order
 _RUNS = 1 << (64 - VALUE_BITS)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
