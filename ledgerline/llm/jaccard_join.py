@@ -4,7 +4,8 @@ All shingles stand in one global order, rare ones first. Two sets with a similar
 t share one of their first ``n - ceil(t * n) + 1`` shingles in any fixed order, so these first
 shingles find every pair, and the rare-first order keeps common passages out of them. The
 order is then cut into fragments of equal weight; overlaps are counted in each fragment
-apart and summed for each pair.
+apart and summed for each pair. Before that, a sketch of each set rules out most pairs that
+only have some common passages, so that whole sets move for likely pairs only.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import textarrays as ta
-from ledgerline.llm.links import linked_groups, maybe_in, overlap_links, slot_filter, written
+from ledgerline.llm.links import linked_groups, maybe_in, overlap_links, parity_sketches, possible_links, slot_filter, written
 from ledgerline.sources.tables import read_table
 
 SLOTS = 1 << 22  # counters for the global order; their number is fixed, so they can go to every task
@@ -82,22 +83,26 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     """
     docs = docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text"))
 
+    columns = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("sketch", pa.list_(pa.int64())), ("chunk", pa.int32()), ("part", pa.int32()), ("counts", pa.binary())])
+
+    def rows_of(n: int, **given) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(given[c.name], c.type) if c.name in given else pa.nulls(n, c.type) for c in columns], columns)
+
     def profile(batches):
         counts, part = np.zeros(SLOTS, np.uint32), None
         for batch in batches:
             for rows, values, begins, sets in _sets(batch, size):
                 np.add(counts, np.bincount(_slot(values), minlength=SLOTS), out=counts, casting="unsafe")
-                ids, n = batch.column(0)[rows], np.diff(begins)
                 part = int(sets[0]) % 256 if part is None else part
-                blank = pa.nulls(len(n))
-                yield pa.record_batch([ids, pa.array(n), pa.array(sets), blank.cast(pa.int32()), blank.cast(pa.int32()), blank.cast(pa.binary())], names=["id", "n_shingles", "set_id", "chunk", "part", "counts"])
+                yield rows_of(len(sets), id=batch.column(0)[rows], n_shingles=np.diff(begins), set_id=sets, sketch=parity_sketches(values, begins))
         if part is not None:
             for chunk, own in enumerate(np.split(counts, CHUNKS)):
-                yield pa.record_batch([pa.array([x], t) for x, t in ((None, pa.int64()), (None, pa.int64()), (None, pa.int64()), (chunk, pa.int32()), (part, pa.int32()), (zlib.compress(own, 1), pa.binary()))], names=["id", "n_shingles", "set_id", "chunk", "part", "counts"])
+                yield rows_of(1, chunk=[chunk], part=[part], counts=[zlib.compress(own, 1)])
 
-    seen = written(docs.mapInArrow(profile, "id long, n_shingles long, set_id long, chunk int, part int, counts binary"), "shingle_profile")
+    seen = written(docs.mapInArrow(profile, "id long, n_shingles long, set_id long, sketch array<long>, chunk int, part int, counts binary"), "shingle_profile")
     order = GlobalOrder(shingle_counts(seen.where("chunk is not null")))
     known = seen.where("chunk is null").select("id", "n_shingles", "set_id")
+    sketches = seen.where("n_shingles > 0").select(F.col("set_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")
 
     def first_shingles(wanted: np.ndarray | None) -> DataFrame:
         def cut(batches):
@@ -115,6 +120,10 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
         return docs.mapInArrow(cut, "key long, id long, n long, place long")
 
     def link(pairs: DataFrame) -> DataFrame:
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        pairs = written(possible_links(pairs, sketches.join(ids, "id", "left_semi").dropDuplicates(["id"]), percent), "possible_links")
+        if pairs.isEmpty():
+            return pairs
         wanted = slot_filter(pairs.select("a").union(pairs.select("b")))
 
         def cut(batches):
@@ -129,7 +138,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
                     yield pa.record_batch([pa.array(sets[owner[starts]]), pa.array((run[starts] % FRAGMENTS).astype(np.int32)), pa.array(n[owner[starts]]), items], names=["id", "fragment", "n", "items"])
 
         pieces = docs.mapInArrow(cut, "id long, fragment int, n long, items array<long>")
-        return overlap_links(pairs, pieces.groupBy("id", "fragment").agg(F.first("n").alias("n"), F.first("items").alias("items")), percent)
+        pieces = pieces.groupBy("id", "fragment").agg(F.first("n").alias("n"), F.first("items").alias("items"))
+        return overlap_links(pairs, written(pieces, "compared_sets"), percent)
 
     groups = linked_groups(first_shingles, link, percent)
     named = known.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")

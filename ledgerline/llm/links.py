@@ -138,6 +138,35 @@ def _pairs(df: DataFrame) -> DataFrame:
     return df.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
 
 
+def parity_sketches(hashes: np.ndarray, begins: np.ndarray) -> pa.ListArray:
+    """For each run of distinct hashes at least as many bits as it has hashes, as 64-bit numbers.
+
+    A bit tells whether an odd number of hashes falls on it.
+    """
+    n = np.diff(begins)
+    size = 1 << np.ceil(np.log2(np.maximum(n, 64) / 64)).astype(np.int64)
+    ends = np.concatenate(([0], np.cumsum(size)))
+    at = (hashes & np.repeat(64 * size - 1, n).astype(np.uint64)).astype(np.int64) + np.repeat(64 * ends[:-1], n)
+    odd = np.bincount(at, minlength=64 * ends[-1]) & 1
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.packbits(odd.astype(bool), bitorder="little").view(np.int64)))
+
+
+def possible_links(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose sketches show that their sets are too different; ``sketches``: (id, n, sketch).
+
+    Each bit in which two sketches differ stands for another item that only one of both sets has, so no similar pair
+    is lost. Most pairs that merely share a few items end here, and their sets need not be moved.
+    """
+    side = lambda s: sketches.select(F.col("id").alias(s), F.struct("n", "sketch").alias(f"of_{s}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    both = both.select("a", "b", F.expr("of_a.n + of_b.n").alias("n"), F.greatest("of_a", "of_b").sketch.alias("long"), F.least("of_a", "of_b").sketch.alias("short"))
+    # A sketch of twice the size folds onto the shorter one. Sets of sizes still further apart are left to the exact count.
+    folded = "zip_with(slice(long, 1, size(short)), slice(long, size(short) + 1, size(short)), (x, y) -> x ^ y)"
+    same = f"case when size(long) = size(short) then long when size(long) = 2 * size(short) then {folded} else short end"
+    differ = F.expr(f"aggregate(zip_with({same}, short, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x)")
+    return both.where((100 + percent) * (F.col("n") - differ) >= 2 * percent * F.col("n")).select("a", "b")
+
+
 def overlap_links(pairs: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sets have a Jaccard similarity of at least ``percent`` / 100.
 

@@ -67,6 +67,44 @@ def test_jaccard_components_equal_all_pairs(docs, rows, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_sets_that_share_only_a_passage_are_not_moved(spark, monkeypatch):
+    """Made-up texts: in each four, two share only a passage and two are near copies."""
+    from ledgerline.llm import jaccard_join, links
+
+    words = lambda k, n: " ".join(f"w{k}x{i}" for i in range(n))
+    texts = []
+    for k in range(20):
+        passage, copied = words(f"p{k}", 60), words(f"c{k}", 160)
+        texts += [f"{passage} {words(f'a{k}', 100)}", f"{passage} {words(f'b{k}', 100)}", copied, f"{copied} end"]
+    compared = []
+
+    def count(pairs, pieces, percent):
+        compared.append(pairs.count())
+        return links.overlap_links(pairs, pieces, percent)
+
+    monkeypatch.setattr(jaccard_join, "overlap_links", count)
+    found = jaccard_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "id long, text string"))
+    assert {r.id: r.component_id for r in found.collect()} == {i: i - (i % 4 == 3) for i in range(80)}
+    assert sum(compared) == 20
+
+
+def test_sketches_keep_every_similar_pair(spark):
+    from ledgerline.llm import links
+
+    random = np.random.default_rng(3)
+    sets = [random.integers(0, 1 << 45, n) for n in (1, 60, 64, 65, 120, 130, 700)]
+    sets += [np.concatenate((s[: round(len(s) * share)], random.integers(0, 1 << 45, round(len(s) * more)))) for s in sets for share, more in ((1, 0.2), (0.9, 0), (0.5, 0.5), (0.2, 0))]
+    begins = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+    sketches = links.parity_sketches(np.concatenate(sets).astype(np.uint64), begins).to_pylist()
+    rows = spark.createDataFrame([(i, len(s), k) for i, (s, k) in enumerate(zip(sets, sketches))], "id long, n long, sketch array<long>")
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a)]
+    for percent in (20, 80):
+        left = {tuple(r) for r in links.possible_links(spark.createDataFrame(pairs, "a long, b long"), rows, percent).collect()}
+        common = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b in pairs}
+        similar = {p for p, c in common.items() if 100 * c >= percent * (len(sets[p[0]]) + len(sets[p[1]]) - c)}
+        assert similar and similar <= left and len(left) < len(pairs)
+
+
 def test_a_group_of_near_copies_stays_together(spark):
     """Each copy has its own changed word, so that two copies are less alike than each is to the original."""
     from ledgerline.llm.jaccard_join import similar_documents
