@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.storage import run_folder
 
-FILTER_SLOTS = 1 << 26
+FILTER_SLOTS = 1 << 26  # of a filter, up to four times as many if it holds many ids
 _BUCKET = 32768
 ONE_TASK = 500_000
 
@@ -29,26 +29,28 @@ def written(df: DataFrame, kind: str = "links") -> DataFrame:
 
 
 def slot_filter(ids: DataFrame) -> np.ndarray:
-    """One boolean per slot of a fixed-size table: false means that no id of the slot is in ``ids``.
+    """One bit per slot of a table: false means that no id of the slot is in ``ids``.
 
-    Its size does not depend on the number of ids, so it can go to every task. With very
+    It has about 16 slots for each id within fixed limits, so it can go to every task. With very
     many ids all slots fill up and it merely stops saving work.
     """
-    slot = F.pmod(F.col(ids.columns[0]), F.lit(FILTER_SLOTS))
+    slots, count = FILTER_SLOTS, ids.count()
+    while slots < min(16 * count, 4 * FILTER_SLOTS):
+        slots *= 2
+    slot = F.pmod(F.col(ids.columns[0]), F.lit(slots))
     rows = (
         ids.select(slot.alias("slot"))
         .groupBy((F.col("slot") / _BUCKET).cast("int").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.col("slot") % _BUCKET).alias("bits"))
-        .collect()
     )
-    out = np.zeros((FILTER_SLOTS // _BUCKET, _BUCKET), bool)
-    for r in rows:
-        out[r.bucket] = np.unpackbits(np.frombuffer(bytes(r.bits), np.uint8), bitorder="little")
-    return np.packbits(out.ravel(), bitorder="little")
+    out = np.zeros((slots // _BUCKET, _BUCKET // 8), np.uint8)
+    for r in rows.toLocalIterator():
+        out[r.bucket] = np.frombuffer(bytes(r.bits), np.uint8)
+    return out.ravel()
 
 
 def maybe_in(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    slot = ids.astype(np.int64) % FILTER_SLOTS
+    slot = ids.astype(np.int64) % (8 * len(bits))
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 

@@ -105,6 +105,16 @@ def test_sketches_keep_every_similar_pair(spark):
         assert similar and similar <= left and len(left) < len(pairs)
 
 
+def test_filters_grow_with_their_ids(spark, monkeypatch):
+    from ledgerline.llm import links
+
+    monkeypatch.setattr(links, "FILTER_SLOTS", 1 << 16)
+    ids = np.arange(12_000) * 7919
+    bits = links.slot_filter(spark.createDataFrame([(int(i),) for i in ids], "id long"))
+    assert links.maybe_in(bits, ids).all()
+    assert links.maybe_in(bits, ids + 1).mean() < 0.1
+
+
 def test_a_group_of_near_copies_stays_together(spark):
     """Each copy has its own changed word, so that two copies are less alike than each is to the original."""
     from ledgerline.llm.jaccard_join import similar_documents
