@@ -353,6 +353,22 @@ def test_class_model_beats_word_frequencies_on_held_out_texts(spark, docs, rows,
     assert score_texts(empty, "id > 0").count() == 0
 
 
+def test_rare_words_have_classes_of_their_own(spark, monkeypatch):
+    """Made-up words of four kinds that all end alike; most are too rare to start a class."""
+    from ledgerline.llm import class_model
+
+    rng = random.Random(6)
+    kinds = [[f"{c}{i}same" for i in range(500)] for c in "abcd"]
+    frame = spark.createDataFrame([(i, " ".join(rng.choices(kinds[i % 4], k=80))) for i in range(500)], "id long, text string").repartition(3)
+    results = []
+    for table in (1 << 18, 50):
+        monkeypatch.setattr(class_model, "TABLE", table)
+        results.append(sorted(class_model.score_texts(frame, "id % 5 <> 0").collect()))
+    assert sum(r.score - r.base_score for r in results[0] if r.held_out) > 0.4 * sum(r.n_tokens for r in results[0] if r.held_out)
+    for one, other in zip(*results):
+        assert one[:5] == other[:5] and math.isclose(one.score, other.score, rel_tol=1e-9)
+
+
 def test_lexicon_finds_disguised_words(spark, empty):
     from ledgerline.llm.toxicity import learn_lexicon, score_toxicity
 
