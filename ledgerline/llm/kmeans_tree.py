@@ -2,12 +2,14 @@
 
 The tree is fitted on a bounded sample; every vector then descends to its leaf. A query visits leaves best bin
 first: a priority queue holds the branches not taken, nearest centre first. The number of
-leaves to visit is widened until the sample's own neighbours are found again.
+leaves to visit is widened until the sample's own neighbours are found again. They are visited in a few
+steps, and each step returns only vectors at least as near as the neighbours found before it.
 """
 
 from __future__ import annotations
 
 import heapq
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ SAMPLE = 20_000  # vectors that the tree is fitted on
 BRANCHES = 8
 LEAF_ROWS = 1_000  # aimed-at vectors in a leaf
 BLOCK_ROWS = 4_000  # larger leaves and their queries are compared in blocks of about this size
+FIRST_LEAVES, WIDER = 4, 8  # leaves visited in the first step, and how many times as many after each further one
 TARGET = 0.985  # share of the sample's true neighbours that the visited leaves must hold
 
 
@@ -89,21 +92,21 @@ def leaves_to_visit(tree: KMeansTree, sample: np.ndarray, k: int, queries: int =
 
 
 def _best(block: pa.Table, k: int) -> pa.Table:
-    """The k nearest of a block's vectors for each of its queries, ties to the smaller id."""
+    """The k nearest of a block's vectors for each of its queries, none below the query's ``floor``; ties to the smaller id."""
     asked = block["asked"].to_numpy()
     ids = block["id"].to_numpy()
     x = np.array(block["vector"].combine_chunks().flatten()).reshape(len(ids), -1).astype(float)
-    q, v = x[asked], x[~asked]
+    q, v, floors = x[asked], x[~asked], block["floor"].to_numpy()[asked]
     order = np.argsort(ids[~asked], kind="stable")
     v, names = v[order], ids[~asked][order]
     out = [[], [], []]
     for low in range(0, len(q) if len(v) else 0, 256):
         own = ids[asked][low : low + 256]
-        for name, vector, near in zip(own, q[low : low + 256], np.round(q[low : low + 256] @ v.T, 12)):
+        for name, vector, floor, near in zip(own, q[low : low + 256], floors[low : low + 256], np.round(q[low : low + 256] @ v.T, 12)):
             near = np.where(names == name, -np.inf, near)
             at = np.flatnonzero(near >= np.partition(near, -k)[-k]) if len(near) > k else np.arange(len(near))
             at = at[np.lexsort((at, -near[at]))][:k]
-            at = at[near[at] > -np.inf]
+            at = at[(near[at] > -np.inf) & (near[at] >= floor)]
             for column, values in zip(out, (np.full(len(at), name), names[at], (v[at] * vector).sum(1))):
                 column.append(values)
     columns = [np.concatenate(c) if c else np.zeros(0) for c in out]
@@ -132,7 +135,7 @@ def nearest(vectors: DataFrame, asked: str, k: int = 20) -> DataFrame:
     share = np.bincount(tree.leaf_of(sample), minlength=tree.leaves) / len(sample)
     blocks = np.ceil((share * total + 1) / BLOCK_ROWS).astype(int)  # of a leaf's vectors, and of its queries
 
-    def deal(batches):
+    def deal(batches, done, most):
         for batch in batches:
             ids, wanted = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
             x = np.array(batch.column(1).flatten()).reshape(len(ids), -1)
@@ -142,17 +145,29 @@ def nearest(vectors: DataFrame, asked: str, k: int = 20) -> DataFrame:
                 n = int(blocks[leaf])
                 out += [(i, False, leaf, int(spread[i]) % n, b) for b in range(n)]
             for i in np.flatnonzero(wanted).tolist():
-                for leaf in tree.visit(x[i], visits):
+                for leaf in tree.visit(x[i], most)[done:]:
                     n = int(blocks[leaf])
                     out += [(i, True, leaf, b, int(spread[i]) % n) for b in range(n)]
             at, query, leaf, one, two = (np.array(c) for c in zip(*out)) if out else [np.zeros(0, int)] * 5
             for low in range(0, len(at), 20_000):
                 cut = slice(low, low + 20_000)
-                yield pa.record_batch([batch.column(0).take(pa.array(at[cut])), batch.column(1).take(pa.array(at[cut])), *map(pa.array, (query[cut].astype(bool), leaf[cut], one[cut], two[cut]))], names=["id", "vector", "asked", "leaf", "row_block", "query_block"])
+                yield pa.record_batch([batch.column(0).take(pa.array(at[cut])), batch.column(1).take(pa.array(at[cut])), batch.column(3).take(pa.array(at[cut])), *map(pa.array, (query[cut].astype(bool), leaf[cut], one[cut], two[cut]))], names=["id", "vector", "floor", "asked", "leaf", "row_block", "query_block"])
 
-    dealt = rows.mapInArrow(deal, "id long, vector array<double>, asked boolean, leaf long, row_block long, query_block long")
-    found = written(dealt.groupBy("leaf", "row_block", "query_block").applyInArrow(lambda t: _best(t, k), schema), "neighbours")
+    dealt = "id long, vector array<double>, floor double, asked boolean, leaf long, row_block long, query_block long"
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 12)), "vec_id"))
+    found, done, most = None, 0, FIRST_LEAVES
+    while done < visits:
+        most = min(most, visits)
+        if found is None:
+            step = rows.withColumn("floor", F.lit(float("-inf")))
+        else:
+            # A little below the last of the k found, as products are rounded.
+            last = found.withColumn("rank", rank).where(F.col("rank") == k).select(F.col("query_id").alias("id"), (F.col("score") - 1e-11).alias("floor"))
+            step = rows.join(last, "id", "left").select("id", "vector", "asked", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
+        step = step.mapInArrow(partial(deal, done=done, most=most), dealt).groupBy("leaf", "row_block", "query_block")
+        near = written(step.applyInArrow(lambda t: _best(t, k), schema), "neighbours")
+        found = near if found is None else found.unionByName(near)
+        done, most = most, most * WIDER
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

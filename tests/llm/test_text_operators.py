@@ -447,3 +447,26 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert got[q] == [i for i in np.lexsort((np.arange(300), -near)) if i != q][:5]
     assert set(got) == set(range(0, 300, 20))
     assert nearest(frame.limit(0), "true").count() == 0
+
+
+def test_later_leaves_return_only_nearer_vectors(spark, monkeypatch):
+    """Made-up vectors without any structure, for which most leaves must be visited."""
+    from ledgerline.llm import kmeans_tree
+
+    x = np.random.default_rng(8).normal(size=(3000, 16))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(kmeans_tree, "LEAF_ROWS", 40)
+    sizes, write = [], kmeans_tree.written
+
+    def count(df, kind):
+        out = write(df, kind)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(kmeans_tree, "written", count)
+    got = collections.defaultdict(set)
+    for r in kmeans_tree.nearest(frame, "vec_id % 100 = 0", 10).collect():
+        got[r.query_id].add(r.vec_id)
+    true = {q: set(np.argsort(-(x @ x[q]))[:11].tolist()) - {q} for q in range(0, 3000, 100)}
+    assert sum(len(got[q] & set(sorted(true[q], key=lambda i: -(x[i] @ x[q]))[:10])) for q in true) >= 0.9 * 300
+    assert len(sizes) > 1 and sum(sizes) < 30 * 10 * 12
