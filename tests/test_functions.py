@@ -97,3 +97,15 @@ def test_valid_month_rejects_trailing_newline(spark):
     assert one(spark, periods.is_valid_month, ["2024-02", "2024/02", "2024-13", "2024-02\n", None]) == [
         True, False, False, False, False,
     ]
+
+
+def test_counts_in_unusual_writing(spark):
+    from ledgerline.functions import parsing
+
+    # Made-up cell texts: the value, and whether it is an error.
+    cases = {
+        "12": (12, False), " 1,234 ": (1234, False), "007": (7, False), "+5": (5, False), "-0": (0, False), "3.0": (3, False), "3.5": (None, True),
+        "5\x01": (None, False), "": (None, False), "1e3": (None, False), "9223372036854775807": (2**63 - 1, False), "9223372036854775808": (None, False),
+    }
+    rows = spark.createDataFrame([(x,) for x in cases], "raw string").select("raw", parsing.parse_count("raw").alias("count")).collect()
+    assert {r.raw: tuple(r["count"]) for r in rows} == cases
