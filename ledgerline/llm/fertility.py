@@ -175,7 +175,7 @@ def text_quality(docs: DataFrame, model_path: str, bands: dict = BANDS) -> DataF
             for low, high, columns in _judge(batch.column(1), *tools, bands):
                 yield pa.record_batch([batch.column(0)[low:high], *map(pa.array, columns)], names=[x.split()[0] for x in SCHEMA.split(", ")])
 
-    return docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text")).mapInArrow(measure, SCHEMA)
+    return ta.in_small_batches(docs).select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text")).mapInArrow(measure, SCHEMA)
 
 
 def good_texts(docs: DataFrame, model_path: str, text: str = "text", bands: dict = BANDS) -> DataFrame:
@@ -188,7 +188,7 @@ def good_texts(docs: DataFrame, model_path: str, text: str = "text", bands: dict
             for low, high, columns in _judge(batch.column(at), *tools, bands):
                 yield batch.slice(low, high - low).filter(pa.array(columns[-1]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return ta.in_small_batches(docs).mapInArrow(keep, docs.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

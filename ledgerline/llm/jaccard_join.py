@@ -40,6 +40,11 @@ def _slot(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(ta.HASH_BITS - 22)).astype(np.int64)
 
 
+def count_slots(counts: np.ndarray, values: np.ndarray) -> None:
+    """Add shingles to the counters in place, without a second table of counters."""
+    np.add.at(counts, _slot(values), np.uint32(1))
+
+
 def shingle_counts(rows: DataFrame) -> np.ndarray:
     """Sum counters that tasks packed by chunk, in two steps so that no step gathers one row from every task."""
 
@@ -81,7 +86,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
     and blank texts have no shingles and are their own component. Equal sets stay one record
     throughout, so copies cost no pairs. Further columns are ignored.
     """
-    docs = docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text"))
+    docs = ta.in_small_batches(docs).select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text"))
 
     columns = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("sketch", pa.list_(pa.int64())), ("chunk", pa.int32()), ("part", pa.int32()), ("counts", pa.binary())])
 
@@ -92,7 +97,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> Data
         counts, part = np.zeros(SLOTS, np.uint32), None
         for batch in batches:
             for rows, values, begins, sets in _sets(batch, size):
-                np.add(counts, np.bincount(_slot(values), minlength=SLOTS), out=counts, casting="unsafe")
+                count_slots(counts, values)
                 part = int(sets[0]) % 256 if part is None else part
                 yield rows_of(len(sets), id=batch.column(0)[rows], n_shingles=np.diff(begins), set_id=sets, sketch=parity_sketches(values, begins))
         if part is not None:

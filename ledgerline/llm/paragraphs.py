@@ -63,7 +63,7 @@ def repeated_passages(docs: DataFrame, percent: int = 80, size: int = 5, least_w
     text. All passages of ``least_words`` words are found; their ends may lack up to ``NEXT - 1`` words each, so that passages a
     little shorter are reported too. Null, empty and blank texts have no passages. Rows with the same id count as one text.
     """
-    docs = docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text"))
+    docs = ta.in_small_batches(docs).select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text"))
 
     def prints(wanted: np.ndarray | None) -> DataFrame:
         """(key, id, start) of all fingerprints, or of those that may be in a filter."""

@@ -28,7 +28,7 @@ from ledgerline.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
-MOST_PAIRS = 1_000_000  # pairs of pieces kept once they are checked; beyond it the store starts afresh
+MOST_PAIRS = 300_000  # pairs of pieces kept once they are checked; beyond it the store starts afresh
 
 
 class PieceCodec:
@@ -57,7 +57,10 @@ class PieceCodec:
         self.lengths = np.array([len(x) for x in self.texts])
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(self.texts), np.uint8)
-        self.encoder = SegmentEncoder(lambda xs: [self.encode(x) for x in xs], piece_starts)
+
+    def encoder(self) -> SegmentEncoder:
+        """An encoder for one task, which forgets what it has seen when the task ends."""
+        return SegmentEncoder(lambda xs: [self.encode(x) for x in xs], piece_starts)
 
     def encode(self, text: str) -> list[int]:
         """Ids of the segmentation with the greatest sum of scores; spaces stand for the pieces' word mark."""
@@ -116,7 +119,7 @@ class PieceCodec:
 
 @lru_cache(1)
 def codec(path: str) -> PieceCodec:
-    """One codec per Python worker, so that tasks share what it has seen."""
+    """One codec per Python worker, so that tasks share the vocabulary."""
     return PieceCodec(path)
 
 
@@ -130,11 +133,12 @@ def encode_pieces(docs: DataFrame, model_path: str, keep: Sequence[str] = ()) ->
 
     def encode(batches):
         own = codec(model_path)
+        encoder = own.encoder()
         for batch in batches:
             text = pc.fill_null(batch.column(1), "")
             text = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise(" ", text, ""))
             for low, high, data, offsets in ta.slices(text):
-                ids, begins = own.encoder(data, offsets)
+                ids, begins = encoder(data, offsets)
                 back = own.decode(ids)
                 ends = np.concatenate(([0], np.cumsum(own.lengths[ids])))[begins]
                 if len(back) == len(data) and (back == data).all():
@@ -145,7 +149,7 @@ def encode_pieces(docs: DataFrame, model_path: str, keep: Sequence[str] = ()) ->
                 yield pa.record_batch([batch.column(0)[low:high], pa.array(np.diff(begins)), pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids)), pa.array(intact), *(c[low:high] for c in batch.columns[2:])], names=["id", "n_pieces", "ids", "intact", *keep])
 
     kept = docs.select(*keep).schema.fields
-    docs = docs.select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text"), *keep)
+    docs = ta.in_small_batches(docs).select(F.col(docs.columns[0]).cast("long").alias("id"), F.col(docs.columns[1]).alias("text"), *keep)
     schema = StructType.fromDDL("id long, n_pieces long, ids array<int>, intact boolean")
     return docs.mapInArrow(encode, StructType(schema.fields + kept))
 

@@ -115,6 +115,50 @@ def test_filters_grow_with_their_ids(spark, monkeypatch):
     assert links.maybe_in(bits, ids + 1).mean() < 0.1
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    import pyarrow as pa
+
+    from ledgerline.llm.fertility import good_texts
+
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, rows = spark.conf.get(key, None), spark.range(3000, numPartitions=1).selectExpr("id", "'some words' text")
+    sizes = lambda: [r.n for r in rows.mapInArrow(lambda batches: (pa.record_batch([pa.array([len(b)])], names=["n"]) for b in batches), "n long").collect()]
+    try:
+        spark.conf.unset(key)
+        good_texts(rows, "model")
+        assert sum(sizes()) == 3000 and max(sizes()) <= 1000
+        spark.conf.set(key, "1500")  # a limit that the user chose stays
+        good_texts(rows, "model")
+        assert sizes() == [1500, 1500]
+    finally:
+        spark.conf.set(key, before) if before else spark.conf.unset(key)
+
+
+def test_counting_shingles_takes_no_second_table():
+    import tracemalloc
+
+    from ledgerline.llm import jaccard_join
+
+    values = np.random.default_rng(3).integers(0, 1 << 45, 50_000).astype(np.uint64)
+    values[:20_000] = values[0]
+    counts = np.zeros(jaccard_join.SLOTS, np.uint32)
+    tracemalloc.start()
+    jaccard_join.count_slots(counts, values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (counts == np.bincount((values >> np.uint64(23)).astype(np.int64), minlength=len(counts))).all()
+    assert peak < 4 << 20
+
+
+def test_piece_encoders_forget_what_they_saw(tokenizers):
+    from ledgerline.llm.pieces import MODEL, PieceCodec
+
+    codec, text = PieceCodec(f"{tokenizers}/{MODEL}"), np.frombuffer(b" some words", np.uint8)
+    first = codec.encoder()
+    assert len(first(text, np.array([0, len(text)]))[0]) and len(first.ids)
+    assert not len(codec.encoder().ids)
+
+
 def test_a_group_of_near_copies_stays_together(spark):
     """Each copy has its own changed word, so that two copies are less alike than each is to the original."""
     from ledgerline.llm.jaccard_join import similar_documents
